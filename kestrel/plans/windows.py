@@ -107,14 +107,18 @@ FROM (SELECT id, timestamp - (((timestamp % 15) + 15) % 15) AS window_start,
       FROM readings GROUP BY 1, 2)
 """
 
+# ``nan`` is spelled through a text round trip so that DuckDB's column statistics, which
+# leave NaN out, cannot fold the test away.
 DAILY_WINDOW_STATS_SQL = """
+WITH r AS (SELECT id, timestamp, temperature, isnan(CAST(CAST(temperature AS VARCHAR) AS DOUBLE)) AS nan
+           FROM readings)
 SELECT id, CAST(to_timestamp(timestamp - (((timestamp % 86400) + 86400) % 86400)) AS DATE) AS day,
        count(*) AS readings,
-       count(*) FILTER (WHERE isnan(temperature)) AS nan_readings,
-       min(temperature) FILTER (WHERE NOT isnan(temperature)) AS min_temperature,
-       max(temperature) FILTER (WHERE NOT isnan(temperature)) AS max_temperature,
-       avg(temperature) FILTER (WHERE NOT isnan(temperature)) AS avg_temperature
-FROM readings GROUP BY 1, 2
+       sum(CASE WHEN nan THEN 1 ELSE 0 END) AS nan_readings,
+       min(CASE WHEN NOT nan THEN temperature END) AS min_temperature,
+       max(CASE WHEN NOT nan THEN temperature END) AS max_temperature,
+       avg(CASE WHEN NOT nan THEN temperature END) AS avg_temperature
+FROM r GROUP BY 1, 2
 """
 
 SLIDING_COUNT_SQL = """
