@@ -1,0 +1,221 @@
+"""Per-key state carried across micro-batches, one output row per input record.
+
+``keyed_fold`` runs a small ``Processor`` per key with ``applyInPandasWithState``: Spark
+groups each micro-batch by key, keeps every key's state in the state store (checkpointed
+with the query, so a restart resumes it), and hands the key's new rows to the processor,
+sorted by the arrival-order column. With a file sink the output is exactly once across
+stops and restarts.
+
+Arrival order across micro-batches is the source's job: a file source reads landing
+files in modification-time order, so later files must hold later arrival positions.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from kestrel.operators.alerts import RISE_INITIAL_LAST
+
+
+class Processor:
+    """Per-key logic: ``initial()`` state, and ``step(key, row, state) -> (outputs, state)``.
+
+    ``state`` is a tuple matching ``state_schema``; outputs are tuples matching
+    ``output_schema``. ``step`` sees one row (a dict) at a time, in arrival order.
+    """
+
+    state_schema: str
+    output_schema: str
+    columns: list[str]
+
+    def initial(self) -> tuple:
+        raise NotImplementedError
+
+    def step(self, key, row: dict, state: tuple) -> tuple[list[tuple], tuple]:
+        raise NotImplementedError
+
+
+def keyed_fold(stream: DataFrame, key: str, order: str | list[str], processor: Processor) -> DataFrame:
+    """Apply ``processor`` to each key's rows in ``order``, keeping its state across batches."""
+    order = [order] if isinstance(order, str) else list(order)
+    columns = list(dict.fromkeys([key, *order, *processor.columns]))
+    schema = T._parse_datatype_string(processor.output_schema)
+    names = schema.names
+    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+
+    def fold(group_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        current = tuple(state.get) if state.exists else processor.initial()
+        out: list[tuple] = []
+        for record in rows.to_dict("records"):
+            emitted, current = processor.step(group_key[0], record, current)
+            out.extend(emitted)
+        state.update(current)
+        yield keep_nan(pd.DataFrame.from_records(out, columns=names), doubles)
+
+    return stream.select(*columns).groupBy(key).applyInPandasWithState(
+        fold, processor.output_schema, processor.state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def keep_nan(frame: pd.DataFrame, doubles: list[str]) -> pd.DataFrame:
+    """Mark only missing values as null in double columns, so NaN reaches Spark as NaN.
+
+    Spark's pandas-to-Arrow conversion treats every ``isnull()`` value as null, and plain
+    float columns report NaN as null; a nullable float array with an explicit mask does not.
+    """
+    for name in doubles:
+        values = frame[name].tolist()
+        missing = np.array([v is None for v in values], dtype=bool)
+        data = np.array([0.0 if v is None else v for v in values], dtype="float64")
+        frame[name] = pd.arrays.FloatingArray(data, missing)
+    return frame
+
+
+class KeyedCount(Processor):
+    """Readings of the key so far: ``<order>, id, count``."""
+
+    state_schema = "count long"
+    columns: list[str] = []
+
+    def __init__(self, order: str = "line_id"):
+        self.order = order
+        self.output_schema = f"{order} long, id string, count long"
+
+    def initial(self):
+        return (0,)
+
+    def step(self, key, row, state):
+        n = state[0] + 1
+        return [(row[self.order], key, n)], (n,)
+
+
+class JumpAlert(Processor):
+    """Consecutive readings ``threshold`` or more apart: ``<order>, id, last_temperature, temperature``."""
+
+    state_schema = "last double, seen boolean"
+    columns = ["temperature"]
+
+    def __init__(self, threshold: float = 10.0, order: str = "line_id"):
+        self.threshold = threshold
+        self.order = order
+        self.output_schema = f"{order} long, id string, last_temperature double, temperature double"
+
+    def initial(self):
+        return (0.0, False)
+
+    def step(self, key, row, state):
+        last, seen = state
+        t = row["temperature"]
+        out = []
+        if seen and not math.isnan(t) and not math.isnan(last) and abs(t - last) >= self.threshold:
+            out.append((row[self.order], key, last, t))
+        return out, (t, True)
+
+
+class RiseAlert(Processor):
+    """Rise deadlines fired by later readings of the key: ``set_order, id, alert_at``.
+
+    ``clock`` is a numeric column; a deadline at or before a reading's clock fires before
+    the reading is applied. Deadlines still pending stay in the state.
+    """
+
+    state_schema = "last double, deadline long, setter long"
+
+    def __init__(self, clock: str, interval: int, order: str = "line_id", initial_last: float = RISE_INITIAL_LAST):
+        self.clock = clock
+        self.interval = interval
+        self.order = order
+        self.initial_last = initial_last
+        self.columns = ["temperature", clock]
+        self.output_schema = "set_order long, id string, alert_at long"
+
+    def initial(self):
+        return (self.initial_last, None, None)
+
+    def step(self, key, row, state):
+        last, deadline, setter = state
+        if deadline is not None and isinstance(deadline, float) and math.isnan(deadline):
+            deadline = None
+        now, t = int(row[self.clock]), row["temperature"]
+        out = []
+        if deadline is not None and deadline <= now:
+            out.append((setter, key, deadline))
+            deadline, setter = None, None
+        rise = not (math.isnan(t) or math.isnan(last)) and t > last
+        fall = not (math.isnan(t) or math.isnan(last)) and t < last
+        if rise and deadline is None:
+            deadline, setter = now + self.interval, row[self.order]
+        elif fall and deadline is not None:
+            deadline, setter = None, None
+        return out, (t, deadline, setter)
+
+
+class RollingMax(Processor):
+    """The key's hottest reading so far (earliest wins ties, NaN hottest)."""
+
+    state_schema = "best_order long, best_ts long, best_temp double, seen boolean"
+    columns = ["timestamp", "temperature"]
+
+    def __init__(self, order: str = "line_id"):
+        self.order = order
+        self.output_schema = f"{order} long, id string, max_{order} long, timestamp long, temperature double"
+
+    def initial(self):
+        return (0, 0, 0.0, False)
+
+    @staticmethod
+    def _rank(t):
+        return (1, 0.0) if math.isnan(t) else (0, t)
+
+    def step(self, key, row, state):
+        best_order, best_ts, best_temp, seen = state
+        t = row["temperature"]
+        if not seen or self._rank(t) > self._rank(best_temp):
+            best_order, best_ts, best_temp = row[self.order], row["timestamp"], t
+        return [(row[self.order], key, best_order, best_ts, best_temp)], (best_order, best_ts, best_temp, True)
+
+
+class CountWindowAverage(Processor):
+    """At every ``slide``-th reading, the mean of the key's last ``size`` readings."""
+
+    state_schema = "seen long, recent array<double>"
+    columns = ["temperature"]
+
+    def __init__(self, size: int = 10, slide: int = 2, order: str = "line_id"):
+        self.size, self.slide, self.order = size, slide, order
+        self.output_schema = f"{order} long, id string, readings int, avg_temperature double"
+
+    def initial(self):
+        return (0, [])
+
+    def step(self, key, row, state):
+        seen, recent = state
+        recent = (list(recent) + [row["temperature"]])[-self.size :]
+        seen += 1
+        out = []
+        if seen % self.slide == 0:
+            out.append((row[self.order], key, len(recent), sum(recent) / len(recent)))
+        return out, (seen, recent)
+
+
+class RunningWordCount(Processor):
+    """Occurrences of the word so far, at each occurrence: ``line_id, pos, word, count``."""
+
+    state_schema = "count long"
+    columns = ["line_id", "pos"]
+    output_schema = "line_id long, pos int, word string, count long"
+
+    def initial(self):
+        return (0,)
+
+    def step(self, key, row, state):
+        n = state[0] + 1
+        return [(row["line_id"], row["pos"], key, n)], (n,)
