@@ -18,7 +18,7 @@ is what the original jobs' parsers rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_keep_inner, strip_control
@@ -50,3 +50,28 @@ def reading_fields(value: Column) -> dict[str, Column]:
         .when(temp.isNull(), F.lit("temperature"))
     )
     return {"id": f_id, "timestamp": ts, "temperature": temp, "reason": reason}
+
+
+def with_reading_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``id, timestamp, temperature, reason`` (as ``reading_fields``) to every line.
+
+    The split is projected once and the fields read from it in a second projection;
+    Spark keeps the two projections apart because the split is not cheap, so each line
+    is split only once.
+    """
+    split = lines.select("*", split_keep_inner(F.col(value), ",").alias("_fields"))
+    texts = split.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        F.get(F.col("_fields"), 1).alias("_ts_text"),
+        strip_control(F.get(F.col("_fields"), 2)).alias("_temp_text"),
+    )
+    ts = F.when(F.col("_ts_text").rlike(TIMESTAMP_PATTERN), F.col("_ts_text").try_cast("bigint"))
+    temp = F.when(F.col("_temp_text").rlike(TEMPERATURE_PATTERN), F.col("_temp_text").try_cast("double"))
+    typed = texts.select("*", F.get(F.col("_fields"), 0).alias("id"), ts.alias("timestamp"), temp.alias("temperature"))
+    reason = (
+        F.when(F.col("_n") < 3, F.lit("fields"))
+        .when(F.col("timestamp").isNull(), F.lit("timestamp"))
+        .when(F.col("temperature").isNull(), F.lit("temperature"))
+    )
+    return typed.select(*lines.columns, "id", "timestamp", "temperature", reason.alias("reason"))

@@ -35,9 +35,13 @@ def utf16_length(value: Column) -> Column:
     return (F.octet_length(F.encode(value, "UTF-16BE")) / F.lit(2)).cast("int")
 
 
+# The characters U+0000 to U+0020, which a JVM ``String.trim`` removes from both ends.
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def strip_control(value: Column) -> Column:
     """Remove leading and trailing characters up to U+0020 (spaces and controls)."""
-    return F.regexp_replace(value, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(value, F.lit(CONTROL_AND_SPACE))
 
 
 def double_text(value: Column) -> Column:

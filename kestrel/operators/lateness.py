@@ -20,7 +20,7 @@ these classes are computed from the data instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.scan import Running, running
@@ -79,34 +79,49 @@ def coldest_with_lateness(classified: DataFrame, order: str = "line_id", key: st
     ``late`` rows: each late reading itself. Coldest means lowest temperature, NaN above
     numbers, ties to the earlier reading. Columns: ``tag, id, window_start, trigger,
     <order>, timestamp, temperature``.
+
+    One window pass per key and event-time window computes all three kinds of rows, so
+    the classified input is read once; a window group holds one key's readings of one
+    window span.
     """
     shown = F.struct(F.col("temperature").alias("t"), F.col(order).alias("o"), F.col("timestamp").alias("ts"))
+    cls = F.col("class")
+    group = Window.partitionBy(key, "window_start")
+    so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scored = classified.select(
+        key,
+        "window_start",
+        order,
+        "class",
+        shown.alias("own"),
+        F.min(F.when(cls == ON_TIME, shown)).over(group).alias("fired"),
+        F.min(F.when(cls == ON_TIME, F.col(order))).over(group).alias("first_on_time"),
+        F.min(F.when(cls != LATE, shown)).over(so_far).alias("best_so_far"),
+    )
 
-    def result(frame: DataFrame, tag: str, trigger, best: str) -> DataFrame:
-        return frame.select(
+    def out(tag: str, trigger, best: str):
+        return F.struct(
             F.lit(tag).alias("tag"),
-            key,
-            "window_start",
             trigger.cast("bigint").alias("trigger"),
-            F.col(f"{best}.o").alias(order),
-            F.col(f"{best}.ts").alias("timestamp"),
-            F.col(f"{best}.t").alias("temperature"),
+            F.col(best).alias("best"),
         )
 
-    fired = (
-        classified.where(F.col("class") == ON_TIME)
-        .groupBy(key, "window_start")
-        .agg(F.min(shown).alias("best"))
+    emitted = F.concat(
+        F.when(F.col(order) == F.col("first_on_time"), F.array(out("minTemp", F.lit(None), "fired"))).otherwise(
+            F.array()
+        ),
+        F.when(cls == REFIRE, F.array(out("minTemp", F.col(order), "best_so_far")))
+        .when(cls == LATE, F.array(out("late", F.col(order), "own")))
+        .otherwise(F.array()),
     )
-    kept = classified.where(F.col("class") != LATE).select(key, "window_start", order, "timestamp", "temperature", "class")
-    refired = running(kept, [key, "window_start"], order, [Running("best", shown, "min")]).where(
-        F.col("class") == REFIRE
-    )
-    late = classified.where(F.col("class") == LATE).withColumn("best", shown)
-    return (
-        result(fired, "minTemp", F.lit(None), "best")
-        .unionByName(result(refired, "minTemp", F.col(order), "best"))
-        .unionByName(result(late, "late", F.col(order), "best"))
+    return scored.select(key, "window_start", F.explode(emitted).alias("e")).select(
+        "e.tag",
+        key,
+        "window_start",
+        "e.trigger",
+        F.col("e.best.o").alias(order),
+        F.col("e.best.ts").alias("timestamp"),
+        F.col("e.best.t").alias("temperature"),
     )
 
 

@@ -10,15 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.readings import reading_fields
+from kestrel.functions.readings import with_reading_fields
 
 READING_COLUMNS = ["id", "timestamp", "temperature"]
 
 
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``id, timestamp, temperature, reason`` to every line; ``reason`` is null when valid."""
-    fields = reading_fields(F.col(value))
-    return lines.select("*", *[expr.alias(name) for name, expr in fields.items()])
+    return with_reading_fields(lines, value)
+
+
+def rows_where(parsed: DataFrame, condition: F.Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows of ``parsed`` where ``condition`` holds.
+
+    The rows pass through a zero-or-one-element array (``inline``) instead of a
+    ``where``: Spark would push a plain filter on ``reason`` below the parse projection
+    and split every line once for the filter and again for the fields. A generator's
+    input is evaluated above the projection, so each line is split once.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return parsed.select(F.inline(packed))
 
 
 def valid_readings(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -28,31 +39,31 @@ def valid_readings(parsed: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     if keep is None:
         keep = [c for c in parsed.columns if c not in ("value", "reason", *READING_COLUMNS)]
-    return parsed.where(F.col("reason").isNull()).select(*keep, *READING_COLUMNS)
+    return rows_where(parsed, F.col("reason").isNull(), [*keep, *READING_COLUMNS])
 
 
 def rejected_lines(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The lines of ``parse_lines`` output that failed, with their ``reason``."""
     if keep is None:
         keep = [c for c in parsed.columns if c not in ("reason", *READING_COLUMNS)]
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return rows_where(parsed, F.col("reason").isNotNull(), [*keep, "reason"])
 
 
 def require_valid(parsed: DataFrame, label: str = "line_id") -> DataFrame:
     """Strict mode: fail the job at the first line that does not parse."""
-    check = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(
-            F.concat(F.lit("unparseable sensor line "), F.col(label).cast("string"), F.lit(": "), F.col("reason"))
-        ),
+    failure = F.raise_error(
+        F.concat(F.lit("unparseable sensor line "), F.col(label).cast("string"), F.lit(": "), F.col("reason"))
+    )
+    checked = F.when(F.col("reason").isNull(), F.array(F.struct(*[F.col(c) for c in parsed.columns]))).otherwise(
+        failure
     )
-    return parsed.where(check.isNull()).select(*parsed.columns)
+    return parsed.select(F.inline(checked))
 
 
 def reject_counts(parsed: DataFrame, by: str = "source") -> DataFrame:
     """Number of failing lines per ``by`` value and reason: ``<by>, reason, lines``."""
     return (
-        parsed.where(F.col("reason").isNotNull())
+        rejected_lines(parsed, keep=[by])
         .groupBy(by, "reason")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -32,11 +32,12 @@ def document_lines(docs: DataFrame, text: str = "text", keep: list[str] | None =
     return docs.select(*keep, F.explode(lines_of(F.col(text))).alias("value"))
 
 
-def approx_distinct_words(lines: DataFrame, value: str = "value", relative_sd: float = 0.005) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, value: str = "value", relative_sd: float = 0.007) -> DataFrame:
     """An estimate of the number of distinct words (HyperLogLog++), one row ``distinct_words``.
 
-    ``relative_sd`` is the sketch's relative standard deviation; the default keeps the
-    estimate within 2% of the exact number with a wide margin. Repeated lines do not
+    ``relative_sd`` sets the sketch size; the default gives 2^15 registers, a standard
+    error of about 0.6%, so 2% is about 3.5 standard errors. The sketch is one small
+    mergeable buffer per task, so there is no shuffle of words. Repeated lines do not
     change the target.
     """
     return tokens(lines, value).agg(

@@ -8,7 +8,7 @@ row per task and window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,7 +50,7 @@ def tumbling_sum(
     )
 
 
-WindowFunction = Callable[[str, int, int, Sequence[dict]], list[tuple]]
+WindowFunction = Callable[[str, int, int, dict], list[tuple]]
 
 
 def apply_window_function(
@@ -62,40 +62,44 @@ def apply_window_function(
     size: str = "15 seconds",
     key: str = "id",
 ) -> DataFrame:
-    """Hand each key's complete window to ``fn(key, start_ms, end_ms, records)``.
-
-    ``records`` holds one mapping of ``columns`` per row of the window, and the window
-    bounds are epoch milliseconds. ``fn`` returns the output rows for that window, as
-    tuples matching ``output_schema`` (a DDL string). The window's rows are gathered
-    JVM-side with ``collect_list``; many windows then travel to Python in one Arrow batch,
-    so there is no per-window task or pandas group. A window holds only the rows of one
-    key within its time span.
+    """Hand each key's complete window to ``fn(key, start_ms, end_ms, window)``.
+
+    ``window`` maps each of ``columns`` to a numpy array holding that column for all rows
+    of the window, in arrival order of the gathered list; the bounds are epoch
+    milliseconds. ``fn`` returns the window's output rows as tuples matching
+    ``output_schema`` (a DDL string). Rows are gathered per window JVM-side with one
+    ``collect_list`` per column, and many windows travel to Python in one Arrow batch as
+    flat arrays, so there is no per-window task, pandas frame or Python object per row.
+    A window holds only the rows of one key within its time span.
     """
     gathered = rows.groupBy(key, F.window(clock, size).alias("w")).agg(
-        F.collect_list(F.struct(*columns)).alias("records")
+        *[F.collect_list(c).alias(c) for c in columns]
     ).select(
-        F.col(key).alias("key"),
-        F.unix_millis(F.col("w.start")).alias("start_ms"),
-        F.unix_millis(F.col("w.end")).alias("end_ms"),
-        "records",
+        F.col(key).alias("_key"),
+        F.unix_millis(F.col("w.start")).alias("_start_ms"),
+        F.unix_millis(F.col("w.end")).alias("_end_ms"),
+        *columns,
     )
     names = [field.name for field in T._parse_datatype_string(output_schema).fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[tuple] = []
-            for k, start_ms, end_ms, records in zip(
-                batch["key"], batch["start_ms"], batch["end_ms"], batch["records"]
+            lists = [batch[c].tolist() for c in columns]
+            for i, (k, start_ms, end_ms) in enumerate(
+                zip(batch["_key"].tolist(), batch["_start_ms"].tolist(), batch["_end_ms"].tolist())
             ):
-                out.extend(fn(k, int(start_ms), int(end_ms), records))
+                window = {c: values[i] for c, values in zip(columns, lists)}
+                out.extend(fn(k, start_ms, end_ms, window))
             yield pd.DataFrame.from_records(out, columns=names)
 
     return gathered.mapInPandas(run, output_schema)
 
 
-def count_rows_window_function(key, start_ms, end_ms, records):
+def count_rows_window_function(key, start_ms, end_ms, window):
     """The example window function: ``(key, window end in ms, number of rows)``."""
-    return [(key, end_ms, len(records))]
+    first = next(iter(window.values()))
+    return [(key, end_ms, len(first))]
 
 
 def sliding_count(

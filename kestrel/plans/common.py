@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import sources
 from kestrel.operators.parse import parse_lines, valid_readings
-from kestrel.operators.scan import with_order_buckets
+from kestrel.operators.scan import BUCKET, with_order_buckets
 
 
 def parsed_lines(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
@@ -20,9 +20,17 @@ def parsed_lines(spark: SparkSession, data_dir: str, ordered: bool = False) -> D
     return parse_lines(lines)
 
 
-def valid_lines(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
-    """The valid readings of the sensor lines: ``line_id, source, arrived_at, id, timestamp, temperature``."""
-    return valid_readings(parsed_lines(spark, data_dir, ordered))
+def valid_lines(
+    spark: SparkSession, data_dir: str, ordered: bool = False, keep: tuple[str, ...] = ("line_id",)
+) -> DataFrame:
+    """The valid readings of the sensor lines: the ``keep`` columns, then ``id, timestamp, temperature``.
+
+    Only the columns asked for are read from storage. With ``ordered`` the arrival
+    bucket is kept too.
+    """
+    parsed = parsed_lines(spark, data_dir, ordered)
+    columns = list(keep) + ([BUCKET] if BUCKET in parsed.columns else [])
+    return valid_readings(parsed, keep=columns)
 
 
 def ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,19 @@ from kestrel.plans.common import ordered_readings, valid_lines
 
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings per sensor per 15 s of arrival time."""
-    return windows.tumbling_count(valid_lines(spark, data_dir), clock="arrived_at", size="15 seconds")
+    rows = valid_lines(spark, data_dir, keep=("arrived_at",))
+    return windows.tumbling_count(rows, clock="arrived_at", size="15 seconds")
 
 
 def tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature sum per sensor per 15 s of arrival time, timestamp of the first arrival."""
-    return windows.tumbling_sum(valid_lines(spark, data_dir), clock="arrived_at", size="15 seconds")
+    rows = valid_lines(spark, data_dir, keep=("line_id", "arrived_at"))
+    return windows.tumbling_sum(rows, clock="arrived_at", size="15 seconds")
 
 
 def tumbling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole-window function per sensor and 15 s of arrival time: ``id, window_end_ms, count``."""
-    rows = valid_lines(spark, data_dir).select("id", "arrived_at", "line_id", "timestamp", "temperature")
+    rows = valid_lines(spark, data_dir, keep=("line_id", "arrived_at"))
     return windows.apply_window_function(
         rows,
         windows.count_rows_window_function,
@@ -79,7 +81,8 @@ def lateness_class_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lateness.classify_lateness(valid_lines(spark, data_dir, ordered=True), "line_id", 15, 2000, 60_000)
+    return lateness.classify_lateness(
+        valid_lines(spark, data_dir, ordered=True, keep=("line_id", "source")), "line_id", 15, 2000, 60_000)
 
 
 def event_window_min_late(spark: SparkSession, data_dir: str) -> DataFrame:
