@@ -113,17 +113,22 @@ def running(
         )
 
     columns = df.columns
-    local_window = (
-        Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
-    )
+    within = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    inclusive = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_window = within.rowsBetween(Window.unboundedPreceding, frame_end)
     local = df.select(
         "*",
-        *[a.value.alias(f"_v_{a.name}") for a in aggregates],
         *[_AGGREGATE[a.how](a.value).over(local_window).alias(f"_l_{a.name}") for a in aggregates],
+        *[_AGGREGATE[a.how](a.value).over(inclusive).alias(f"_i_{a.name}") for a in aggregates if exclusive],
     )
-    # One summary row per (key, bucket); the input is already clustered that way.
+    # A bucket's summary is the inclusive running value at its last row. Taking it from the
+    # scanned rows keeps one shuffle of the input, read by both branches, and one scan of
+    # the source; the summary has one row per (key, bucket).
     summary = local.groupBy(*keys, BUCKET).agg(
-        *[_AGGREGATE[a.how](F.col(f"_v_{a.name}")).alias(f"_s_{a.name}") for a in aggregates]
+        *[
+            F.max_by(F.col(f"_i_{a.name}" if exclusive else f"_l_{a.name}"), F.col(order)).alias(f"_s_{a.name}")
+            for a in aggregates
+        ]
     )
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
@@ -131,7 +136,7 @@ def running(
         F.col(BUCKET).alias("_kb"),
         *[_AGGREGATE[a.how](F.col(f"_s_{a.name}")).over(earlier).alias(f"_p_{a.name}") for a in aggregates],
     )
-    condition = [local[BUCKET] == prefix["_kb"]] + [
+    condition = [local[BUCKET].eqNullSafe(prefix["_kb"])] + [
         local[k].eqNullSafe(prefix[f"_k{i}"]) for i, k in enumerate(keys)
     ]
     joined = local.join(prefix, condition, "inner")
