@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import ensure_importable
+
 
 def rich_map(
     rows: DataFrame,
@@ -40,6 +42,7 @@ def rich_map(
         finally:
             teardown(resource)
 
+    ensure_importable(rows.sparkSession)
     return rows.mapInPandas(run, schema)
 
 
@@ -76,6 +79,7 @@ def mergeable_aggregate(
         out["acc"] = [pickle.dumps(a) for a in accs.values()]
         yield pd.DataFrame(out)
 
+    ensure_importable(rows.sparkSession)
     partials = rows.select(*keys, *[c for c in columns if c not in keys]).mapInPandas(
         partial, f"{key_schema}, acc binary"
     )

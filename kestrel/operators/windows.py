@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import ensure_importable
+
 
 def _epoch_window(ts: str, size: int) -> tuple[F.Column, F.Column]:
     start = F.col(ts) - F.pmod(F.col(ts), F.lit(size))
@@ -93,6 +95,7 @@ def apply_window_function(
                 out.extend(fn(k, start_ms, end_ms, window))
             yield pd.DataFrame.from_records(out, columns=names)
 
+    ensure_importable(rows.sparkSession)
     return gathered.mapInPandas(run, output_schema)
 
 

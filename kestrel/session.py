@@ -47,3 +47,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package for the Python steps of a job.
+
+    Adds the folder holding ``kestrel`` to the ``PYTHONPATH`` that Spark passes to the
+    Python workers it starts for pandas steps. On a cluster the package is shipped with
+    ``--py-files`` or installed on the executors, and this path is only a harmless extra.
+    """
+    import os
+
+    import kestrel
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(kestrel.__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join([root, *parts])

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators.alerts import RISE_INITIAL_LAST
+from kestrel.session import ensure_importable
 
 
 class Processor:
@@ -60,6 +61,7 @@ def keyed_fold(stream: DataFrame, key: str, order: str | list[str], processor: P
         state.update(current)
         yield keep_nan(pd.DataFrame.from_records(out, columns=names), doubles)
 
+    ensure_importable(stream.sparkSession)
     return stream.select(*columns).groupBy(key).applyInPandasWithState(
         fold, processor.output_schema, processor.state_schema, "append", GroupStateTimeout.NoTimeout
     )
