@@ -16,6 +16,8 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
+from kestrel.session import ensure_importable
+
 
 class HashClient(Protocol):
     def hset_many(self, name: str, mapping: dict[str, str]) -> None: ...
@@ -57,6 +59,7 @@ def write_hash(
         finally:
             client.close()
 
+    ensure_importable(fields.sparkSession)
     fields.select("field", "value").foreachPartition(run)
 
 
@@ -85,6 +88,7 @@ def write_documents(
         finally:
             client.close()
 
+    ensure_importable(docs.sparkSession)
     docs.select("doc_id", "id", "ts", "temperature").foreachPartition(run)
 
 

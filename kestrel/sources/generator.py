@@ -1,0 +1,58 @@
+"""A seeded, distributed generator of sensor readings for load and soak tests.
+
+Each sensor does a Gaussian random walk: it starts at ``60 + 20 * N(0, 1)`` and takes
+one ``N(0, 1)`` step before every reading, one reading per tick. The draws come from
+Box-Muller on hashes of ``(seed, sensor, tick)``, so any row can be computed on any
+executor and the same seed always gives the same table; the walk itself is a running sum
+per sensor (``kestrel.operators.scan``), which spreads long walks over many tasks.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.operators.scan import Running, running, with_order_buckets
+
+
+def _uniform(*parts: Column) -> Column:
+    """A uniform draw in (0, 1] from a 64-bit hash of ``parts``."""
+    h = F.xxhash64(*parts)
+    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
+
+
+def _normal(seed: int, sensor: Column, tick: Column, stream: int) -> Column:
+    u1 = _uniform(F.lit(seed), sensor, tick, F.lit(stream), F.lit(1))
+    u2 = _uniform(F.lit(seed), sensor, tick, F.lit(stream), F.lit(2))
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def generate_readings(
+    spark: SparkSession,
+    sensors: int = 10,
+    ticks: int = 3600,
+    seed: int = 0,
+    start: int = 1_772_323_200,
+    tick_seconds: int = 1,
+) -> DataFrame:
+    """``sensors * ticks`` readings ``seq, id, timestamp, temperature``.
+
+    ``id`` is ``sensor_1`` ... ``sensor_<sensors>``; ``timestamp`` is ``start + tick *
+    tick_seconds`` (epoch seconds); ``seq`` numbers rows tick by tick, sensors in order.
+    """
+    grid = spark.range(sensors * ticks).select(
+        (F.col("id") % sensors + 1).alias("sensor"),
+        F.floor(F.col("id") / sensors).alias("tick"),
+        F.col("id").alias("seq"),
+    )
+    steps = grid.withColumn("step", _normal(seed, F.col("sensor"), F.col("tick"), 0))
+    walked = running(with_order_buckets(steps, "seq"), ["sensor"], "seq", [Running("walk", F.col("step"), "sum")])
+    base = F.lit(60.0) + F.lit(20.0) * _normal(seed, F.col("sensor"), F.lit(-1).cast("bigint"), 1)
+    return walked.select(
+        "seq",
+        F.concat(F.lit("sensor_"), F.col("sensor").cast("string")).alias("id"),
+        (F.lit(start) + F.col("tick") * F.lit(tick_seconds)).cast("bigint").alias("timestamp"),
+        (base + F.col("walk")).alias("temperature"),
+    )
