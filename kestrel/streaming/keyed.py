@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -43,13 +44,88 @@ class Processor:
         raise NotImplementedError
 
 
+def keep_nan(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    """Mark only missing values as null in double columns, so NaN reaches Spark as NaN.
+
+    Spark's pandas-to-Arrow conversion treats every ``isnull()`` value as null, and plain
+    float columns report NaN as null; a nullable float array with an explicit mask does not.
+    """
+    for field in schema.fields:
+        if isinstance(field.dataType, T.DoubleType):
+            values = frame[field.name].tolist()
+            missing = np.array([v is None for v in values], dtype=bool)
+            data = np.array([0.0 if v is None else v for v in values], dtype="float64")
+            frame[field.name] = pd.arrays.FloatingArray(data, missing)
+    return frame
+
+
+def _is_nan(v) -> bool:
+    return isinstance(v, float) and math.isnan(v)
+
+
+def _masked_schema(schema: T.StructType) -> tuple[T.StructType, list[str]]:
+    """The fold's wire schema: every array or map of doubles gets a NaN mask column."""
+    fields, masked = [], []
+    for field in schema.fields:
+        kind = field.dataType
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.DoubleType):
+            fields.append(T.StructField(field.name, T.ArrayType(T.DoubleType(), True)))
+            fields.append(T.StructField(f"{field.name}__nan", T.ArrayType(T.BooleanType(), True)))
+            masked.append(field.name)
+        elif isinstance(kind, T.MapType) and isinstance(kind.valueType, T.DoubleType):
+            fields.append(T.StructField(field.name, T.MapType(kind.keyType, T.DoubleType(), True)))
+            fields.append(T.StructField(f"{field.name}__nan", T.MapType(kind.keyType, T.BooleanType(), True)))
+            masked.append(field.name)
+        else:
+            fields.append(field)
+    return T.StructType(fields), masked
+
+
+def _with_masks(records: list[tuple], schema: T.StructType, wire: T.StructType) -> pd.DataFrame:
+    frame = pd.DataFrame.from_records(records, columns=schema.names)
+    for field in schema.fields:
+        if f"{field.name}__nan" not in wire.names:
+            continue
+        values = frame[field.name].tolist()
+        # NaN positions carry 0.0 on the wire and are restored from the mask.
+        if isinstance(field.dataType, T.ArrayType):
+            frame[f"{field.name}__nan"] = [None if v is None else [_is_nan(x) for x in v] for v in values]
+            frame[field.name] = [None if v is None else [0.0 if _is_nan(x) else x for x in v] for v in values]
+        else:
+            frame[f"{field.name}__nan"] = [None if v is None else {k: _is_nan(x) for k, x in v.items()} for v in values]
+            frame[field.name] = [None if v is None else {k: 0.0 if _is_nan(x) else x for k, x in v.items()} for v in values]
+    return keep_nan(frame[wire.names], wire)
+
+
+def _unmask(frame: DataFrame, schema: T.StructType, masked: list[str]) -> DataFrame:
+    nan = F.lit(float("nan"))
+    columns = []
+    for field in schema.fields:
+        if field.name not in masked:
+            columns.append(F.col(field.name))
+        elif isinstance(field.dataType, T.ArrayType):
+            columns.append(
+                F.zip_with(field.name, f"{field.name}__nan", lambda v, m: F.when(m, nan).otherwise(v)).alias(field.name)
+            )
+        else:
+            columns.append(
+                F.map_zip_with(field.name, f"{field.name}__nan", lambda k, v, m: F.when(m, nan).otherwise(v)).alias(
+                    field.name
+                )
+            )
+    return frame.select(*columns)
+
+
 def keyed_fold(stream: DataFrame, key: str, order: str | list[str], processor: Processor) -> DataFrame:
-    """Apply ``processor`` to each key's rows in ``order``, keeping its state across batches."""
+    """Apply ``processor`` to each key's rows in ``order``, keeping its state across batches.
+
+    NaN values survive the trip back from Python: doubles through masked float arrays,
+    and arrays or maps of doubles through a NaN mask rebuilt JVM-side.
+    """
     order = [order] if isinstance(order, str) else list(order)
     columns = list(dict.fromkeys([key, *order, *processor.columns]))
     schema = T._parse_datatype_string(processor.output_schema)
-    names = schema.names
-    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    wire, masked = _masked_schema(schema)
 
     def fold(group_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
@@ -59,26 +135,13 @@ def keyed_fold(stream: DataFrame, key: str, order: str | list[str], processor: P
             emitted, current = processor.step(group_key[0], record, current)
             out.extend(emitted)
         state.update(current)
-        yield keep_nan(pd.DataFrame.from_records(out, columns=names), doubles)
+        yield _with_masks(out, schema, wire)
 
     ensure_importable(stream.sparkSession)
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        fold, processor.output_schema, processor.state_schema, "append", GroupStateTimeout.NoTimeout
+    folded = stream.select(*columns).groupBy(key).applyInPandasWithState(
+        fold, wire, processor.state_schema, "append", GroupStateTimeout.NoTimeout
     )
-
-
-def keep_nan(frame: pd.DataFrame, doubles: list[str]) -> pd.DataFrame:
-    """Mark only missing values as null in double columns, so NaN reaches Spark as NaN.
-
-    Spark's pandas-to-Arrow conversion treats every ``isnull()`` value as null, and plain
-    float columns report NaN as null; a nullable float array with an explicit mask does not.
-    """
-    for name in doubles:
-        values = frame[name].tolist()
-        missing = np.array([v is None for v in values], dtype=bool)
-        data = np.array([0.0 if v is None else v for v in values], dtype="float64")
-        frame[name] = pd.arrays.FloatingArray(data, missing)
-    return frame
+    return _unmask(folded, schema, masked) if masked else folded
 
 
 class KeyedCount(Processor):
@@ -221,3 +284,81 @@ class RunningWordCount(Processor):
     def step(self, key, row, state):
         n = state[0] + 1
         return [(row["line_id"], row["pos"], key, n)], (n,)
+
+
+class RollingReduce(Processor):
+    """The current timestamp with the key's highest temperature so far (NaN sticks)."""
+
+    state_schema = "top double, seen boolean"
+    columns = ["timestamp", "temperature"]
+
+    def __init__(self, order: str = "line_id"):
+        self.order = order
+        self.output_schema = f"{order} long, id string, timestamp long, temperature double"
+
+    def initial(self):
+        return (0.0, False)
+
+    def step(self, key, row, state):
+        top, seen = state
+        t = row["temperature"]
+        top = t if not seen else (math.nan if math.isnan(top) or math.isnan(t) else max(top, t))
+        return [(row[self.order], key, row["timestamp"], top)], (top, True)
+
+
+class ReducingSum(Processor):
+    """The running sum of the key's temperatures with the current timestamp."""
+
+    state_schema = "total double"
+    columns = ["timestamp", "temperature"]
+
+    def __init__(self, order: str = "seq"):
+        self.order = order
+        self.output_schema = f"{order} long, id string, timestamp long, temperature_sum double"
+
+    def initial(self):
+        return (0.0,)
+
+    def step(self, key, row, state):
+        total = state[0] + row["temperature"]
+        return [(row[self.order], key, row["timestamp"], total)], (total,)
+
+
+class ListHistory(Processor):
+    """The key's last ``max_items`` earlier temperatures, before the current one is added."""
+
+    state_schema = "recent array<double>"
+    columns = ["temperature"]
+
+    def __init__(self, max_items: int = 10, order: str = "seq"):
+        self.max_items = max_items
+        self.order = order
+        self.output_schema = f"{order} long, id string, history array<double>"
+
+    def initial(self):
+        return ([],)
+
+    def step(self, key, row, state):
+        recent = list(state[0])
+        out = [(row[self.order], key, list(recent))]
+        recent = (recent + [row["temperature"]])[-self.max_items :]
+        return out, (recent,)
+
+
+class MapLatest(Processor):
+    """The key's map state after each reading: entry ``id -> temperature`` of the latest one."""
+
+    state_schema = "latest map<string,double>"
+    columns = ["temperature"]
+
+    def __init__(self, order: str = "seq"):
+        self.order = order
+        self.output_schema = f"{order} long, id string, latest map<string,double>"
+
+    def initial(self):
+        return ({},)
+
+    def step(self, key, row, state):
+        latest = dict(state[0] or {})
+        latest[key] = row["temperature"]
+        return [(row[self.order], key, dict(latest))], (latest,)
