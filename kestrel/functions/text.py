@@ -60,11 +60,18 @@ def lines_of(text: Column) -> Column:
     One carriage return at the end of a line is removed, and a text ending in a line
     feed has no extra empty line after it. An empty text is one empty line.
     """
-    parts = F.split(_strip_final_lf(text), "\n", -1)
-    return F.transform(parts, lambda line: F.regexp_replace(line, r"\r\z", ""))
+    parts = F.split(strip_final_lf(text), "\n", -1)
+    return F.transform(parts, strip_final_cr)
 
 
-def _strip_final_lf(text: Column) -> Column:
+def strip_final_cr(line: Column) -> Column:
+    """Remove one carriage return at the end of a line."""
+    return F.when(
+        F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - F.lit(1))
+    ).otherwise(line)
+
+
+def strip_final_lf(text: Column) -> Column:
     return F.when(
         F.endswith(text, F.lit("\n")), F.substring(text, F.lit(1), F.length(text) - F.lit(1))
     ).otherwise(text)

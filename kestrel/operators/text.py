@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import lines_of, split_keep_inner, utf16_length
+from kestrel.functions.text import strip_final_lf
+from kestrel.functions.text import split_keep_inner, strip_final_cr, utf16_length
 from kestrel.operators.scan import Running, running
 
 
@@ -29,7 +30,8 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
 def document_lines(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Cut each document into lines (``lines_of``): the ``keep`` columns and ``value``."""
     keep = keep or []
-    return docs.select(*keep, F.explode(lines_of(F.col(text))).alias("value"))
+    raw = docs.select(*keep, F.explode(F.split(strip_final_lf(F.col(text)), "\n", -1)).alias("value"))
+    return raw.select(*keep, strip_final_cr(F.col("value")).alias("value"))
 
 
 def approx_distinct_words(lines: DataFrame, value: str = "value", relative_sd: float = 0.007) -> DataFrame:

@@ -153,3 +153,61 @@ def test_generator_is_seeded_and_walks(spark):
         steps += [y - x for x, y in zip(walk, walk[1:])]
     assert abs(statistics.mean(steps)) < 0.15 and 0.85 < statistics.pstdev(steps) < 1.15
     assert all(math.isfinite(r["temperature"]) for r in rows)
+
+
+def test_text_sources_keep_lines_and_order(spark, sf001, scratch_dir):
+    import pyarrow.parquet as pq
+
+    from kestrel.operators.text import word_count
+    from kestrel.sources import read_text_lines, stream_text_lines
+
+    lines = [r["value"] for r in sorted(pq.read_table(f"{sf001}/word_lines.parquet").to_pylist(), key=lambda r: r["line_id"])]
+    lines = [v for v in lines if "\r" not in v and "\n" not in v]
+    folder = os.path.join(scratch_dir, "text")
+    os.makedirs(folder)
+    half = len(lines) // 2
+    for name, part in (("a.txt", lines[:half]), ("b.txt", lines[half:])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(part) + "\n")
+    read = read_text_lines(spark, folder)
+    ordered = [r["value"] for r in read.orderBy("file", "split_start", "position").collect()]
+    assert ordered == lines
+    expected = word_count(spark.createDataFrame([(v,) for v in lines], "value string"))
+    same_rows(word_count(read).collect(), expected.collect())
+
+    stream = stream_text_lines(spark, folder, max_files_per_trigger=1)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+        .trigger(availableNow=True)
+        .start(os.path.join(scratch_dir, "lines"))
+    )
+    assert query.awaitTermination(120)
+    query.stop()
+    streamed = spark.read.parquet(os.path.join(scratch_dir, "lines"))
+    assert sorted(r["value"] for r in streamed.collect()) == sorted(lines)
+
+
+def test_strict_parse_stops_at_bad_line(spark):
+    from kestrel.operators.parse import parse_lines, require_valid
+
+    # Made-up sensor lines for the test; the second one is deliberately broken.
+    good = spark.createDataFrame([(1, "s,1,2.0"), (2, "s,2,3.5")], "line_id long, value string")
+    assert require_valid(parse_lines(good)).count() == 2
+    bad = spark.createDataFrame([(1, "s,1,2.0"), (2, "s,x,3.5")], "line_id long, value string")
+    with pytest.raises(Exception, match="unparseable sensor line 2"):
+        require_valid(parse_lines(bad)).collect()
+
+
+def test_split_selections_and_connected_stream(spark, sf001):
+    from kestrel.operators import routing
+
+    labelled = routing.split_labels(valid_lines(spark, sf001))
+    high = routing.select_labels(labelled, "high")
+    low = routing.select_labels(labelled, "low")
+    both = routing.select_labels(labelled, "high", "low")
+    assert high.count() + low.count() == both.count() == valid_lines(spark, sf001).count()
+    merged = routing.warning_stream(high, low)
+    one_pass = routing.status_column(both).select("line_id", "id", "temperature", "status")
+    same_rows(merged.collect(), one_pass.collect())
+    same_rows(routing.union_all(high, low).collect(), both.collect())
