@@ -66,35 +66,35 @@ def line_views(lines: DataFrame, sensor: str, order: str = "line_id", value: str
     ``length``: one row per line, ``n`` = its length in UTF-16 code units. ``field``: one
     row per comma-separated field (``split_keep_inner``), ``pos`` and ``text``. ``filter``:
     the lines whose first field equals ``sensor`` exactly, ``text`` = the whole line.
-    Columns: ``branch, <order>, pos, text, n``. Every output row is generated from one
-    array per line, so the input is read once.
+    Columns: ``branch, <order>, pos, text, n``.
+
+    All rows come from one generator per line: the line's fields with one slot before
+    them (the length row) and one after them (the filter row), so the input is read once
+    and every step stays in generated code.
     """
-    fields = split_keep_inner(F.col(value), ",")
-    null_int = F.lit(None).cast("int")
-    null_str = F.lit(None).cast("string")
-    length_row = F.array(
-        F.struct(
-            F.lit("length").alias("branch"),
-            null_int.alias("pos"),
-            null_str.alias("text"),
-            utf16_length(F.col(value)).alias("n"),
-        )
+    split = lines.select(order, value, split_keep_inner(F.col(value), ",").alias("_fields"))
+    slots = F.concat(F.array(F.lit(None).cast("string")), F.col("_fields"), F.array(F.lit(None).cast("string")))
+    exploded = split.select(
+        order,
+        value,
+        F.size("_fields").alias("_k"),
+        F.get(F.col("_fields"), 0).alias("_first"),
+        F.posexplode(slots).alias("_slot", "_text"),
     )
-    field_rows = F.transform(
-        fields,
-        lambda f, i: F.struct(
-            F.lit("field").alias("branch"), i.cast("int").alias("pos"), f.alias("text"), null_int.alias("n")
-        ),
+    slot, k = F.col("_slot"), F.col("_k")
+    branch = (
+        F.when(slot == 0, F.lit("length"))
+        .when(slot <= k, F.lit("field"))
+        .when(F.col("_first") == F.lit(sensor), F.lit("filter"))
     )
-    filter_row = F.when(
-        F.get(fields, 0) == F.lit(sensor),
-        F.array(
-            F.struct(
-                F.lit("filter").alias("branch"), null_int.alias("pos"), F.col(value).alias("text"), null_int.alias("n")
-            )
-        ),
-    ).otherwise(F.array().cast("array<struct<branch:string,pos:int,text:string,n:int>>"))
-    rows = F.concat(length_row, field_rows, filter_row)
-    return lines.select(F.col(order), F.explode(rows).alias("r")).select(
-        "r.branch", order, "r.pos", "r.text", "r.n"
+    rows = exploded.select(
+        branch.alias("branch"),
+        order,
+        F.when((slot >= 1) & (slot <= k), slot - 1).cast("int").alias("pos"),
+        F.when(slot == 0, F.lit(None).cast("string"))
+        .when(slot <= k, F.col("_text"))
+        .otherwise(F.col(value))
+        .alias("text"),
+        F.when(slot == 0, utf16_length(F.col(value))).alias("n"),
     )
+    return rows.where(F.col("branch").isNotNull())

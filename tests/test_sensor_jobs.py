@@ -133,11 +133,15 @@ def test_routing_and_views(spark, data_dir, valid):
     status = {r["line_id"]: r["status"] for r in keyed.split_connect_union(spark, data_dir).collect()}
     assert len(status) == len(valid)
     assert all((status[r["line_id"]] == "high temp warning") == models.gt(r["temperature"], 30.0) for r in valid)
-    views = Counter(r["branch"] for r in ingest.sensor_text_basics(spark, data_dir).collect())
-    lines = models.load_lines(data_dir)
-    assert views["length"] == len(lines)
-    assert views["field"] == sum(len(models.split_keep_inner(r["value"], ",")) for r in lines)
-    assert views["filter"] == sum(models.split_keep_inner(r["value"], ",")[:1] == ["sensor_1"] for r in lines)
+    expected = []
+    for r in models.load_lines(data_dir):
+        v = r["value"]
+        fields = models.split_keep_inner(v, ",")
+        expected.append(("length", r["line_id"], None, None, len(v.encode("utf-16-le")) // 2))
+        expected += [("field", r["line_id"], i, f, None) for i, f in enumerate(fields)]
+        if fields[:1] == ["sensor_1"]:
+            expected.append(("filter", r["line_id"], None, v, None))
+    same_rows(ingest.sensor_text_basics(spark, data_dir).collect(), expected)
 
 
 def test_timers_and_rich_map(spark, data_dir, valid):
