@@ -105,6 +105,51 @@ def count_rows_window_function(key, start_ms, end_ms, window):
     return [(key, end_ms, len(first))]
 
 
+def apply_window_batches(
+    rows: DataFrame,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    output_schema: str,
+    columns: list[str],
+    clock: str = "arrived_at",
+    size: str = "15 seconds",
+    key: str = "id",
+) -> DataFrame:
+    """Whole-window functions applied to many windows at once.
+
+    ``fn`` receives a pandas frame with one row per complete window: ``key``,
+    ``start_ms``, ``end_ms`` and, per name in ``columns``, the list of that column's
+    values over the window's rows. It returns the output rows of all those windows. The
+    gathering is the same as in ``apply_window_function``; only the Python call is per
+    batch of windows instead of per window.
+    """
+    gathered = rows.groupBy(key, F.window(clock, size).alias("w")).agg(
+        *[F.collect_list(c).alias(c) for c in columns]
+    ).select(
+        F.col(key).alias("key"),
+        F.unix_millis(F.col("w.start")).alias("start_ms"),
+        F.unix_millis(F.col("w.end")).alias("end_ms"),
+        *columns,
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch)
+
+    ensure_importable(rows.sparkSession)
+    return gathered.mapInPandas(run, output_schema)
+
+
+def count_rows_per_window(windows: pd.DataFrame) -> pd.DataFrame:
+    """The example window function over a batch of windows: ``id, window_end_ms, count``."""
+    return pd.DataFrame(
+        {
+            "id": windows["key"],
+            "window_end_ms": windows["end_ms"].astype("int64"),
+            "count": windows["line_id"].map(len).astype("int32"),
+        }
+    )
+
+
 def sliding_count(
     rows: DataFrame, size: int = 15, slide: int = 5, ts: str = "timestamp", key: str = "id"
 ) -> DataFrame:
