@@ -211,3 +211,16 @@ def test_split_selections_and_connected_stream(spark, sf001):
     one_pass = routing.status_column(both).select("line_id", "id", "temperature", "status")
     same_rows(merged.collect(), one_pass.collect())
     same_rows(routing.union_all(high, low).collect(), both.collect())
+
+
+def test_per_window_function_sees_whole_windows(spark, sf001):
+    from kestrel.operators.windows import apply_window_function, count_rows_window_function, tumbling_count
+
+    rows = valid_lines(spark, sf001, keep=("line_id", "arrived_at"))
+    applied = apply_window_function(
+        rows, count_rows_window_function, "id string, window_end_ms bigint, count int", columns=["line_id"]
+    )
+    expected = tumbling_count(rows).select(
+        "id", F.unix_millis("window_end").alias("window_end_ms"), F.col("count").cast("int")
+    )
+    same_rows(applied.collect(), expected.collect())
