@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,21 @@ from pyspark.sql import types as T
 from kestrel.session import ensure_importable
 
 
+def keep_nan(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    """Mark only missing values as null in double columns, so NaN reaches Spark as NaN.
+
+    Spark's pandas-to-Arrow conversion treats every ``isnull()`` value as null, and plain
+    float columns report NaN as null; a nullable float array with an explicit mask does not.
+    """
+    for field in schema.fields:
+        if isinstance(field.dataType, T.DoubleType):
+            values = frame[field.name].tolist()
+            missing = np.array([v is None for v in values], dtype=bool)
+            data = np.array([0.0 if v is None else v for v in values], dtype="float64")
+            frame[field.name] = pd.arrays.FloatingArray(data, missing)
+    return frame
+
+
 def rich_map(
     rows: DataFrame,
     fn: Callable[[pd.DataFrame, Any], pd.DataFrame],
@@ -63,37 +79,46 @@ def mergeable_aggregate(
     """Apply ``agg`` per group of ``keys``; one row per group: ``keys`` and ``result``.
 
     Phase one folds each task's rows into one pickled accumulator per key (a partial
-    aggregate, like Spark's own map-side combine); phase two shuffles only these
-    accumulators by key and merges them.
+    aggregate, like Spark's own map-side combine). Phase two shuffles only these
+    accumulators by key, gathers them per key (at most one per input task) and merges
+    them, many keys per Arrow batch, so no key's rows are ever gathered in one place.
     """
     key_schema = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
 
+    names = list(dict.fromkeys([*keys, *columns]))
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for batch in batches:
-            for record in batch.to_dict("records"):
-                k = tuple(record[c] for c in keys)
+            for values in zip(*[batch[c].tolist() for c in names]):
+                record = dict(zip(names, values))
+                k = values[: len(keys)]
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, record)
         out = {c: [k[i] for k in accs] for i, c in enumerate(keys)}
         out["acc"] = [pickle.dumps(a) for a in accs.values()]
-        yield pd.DataFrame(out)
+        yield pd.DataFrame(out, columns=[*keys, "acc"])
 
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            results = []
+            for blobs in batch["accs"]:
+                acc = None
+                for blob in blobs:
+                    part = pickle.loads(blob)
+                    acc = part if acc is None else agg.merge(acc, part)
+                results.append(agg.result(acc))
+            out = batch[keys].copy()
+            out["result"] = results
+            yield keep_nan(out, T.StructType([T.StructField("result", result_schema)]))
+
+    result_schema = T._parse_datatype_string(result_type)
     ensure_importable(rows.sparkSession)
     partials = rows.select(*keys, *[c for c in columns if c not in keys]).mapInPandas(
         partial, f"{key_schema}, acc binary"
     )
-
-    def final(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in pdf["acc"]:
-            part = pickle.loads(blob)
-            acc = part if acc is None else agg.merge(acc, part)
-        out = {c: [key[i]] for i, c in enumerate(keys)}
-        out["result"] = [agg.result(acc)]
-        return pd.DataFrame(out)
-
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_schema}, result {result_type}")
+    gathered = partials.groupBy(*keys).agg(F.collect_list("acc").alias("accs"))
+    return gathered.mapInPandas(final, f"{key_schema}, result {result_type}")
 
 
 def average_aggregate(column: str) -> Aggregate:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel import sources
 from kestrel.operators import lateness, windows
 from kestrel.operators.delivery import tagged_lines
+from kestrel.operators.udf import average_aggregate, mergeable_aggregate
 from kestrel.plans.common import ordered_readings, valid_lines
 
 
@@ -35,6 +37,24 @@ def tumbling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def window_avg_user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per sensor and 15 s of arrival time through a user aggregate.
+
+    The mean is computed by a user-defined mergeable aggregate (create, add, merge,
+    result), the way a custom aggregate function runs per key and window: partial
+    accumulators per task, merged per sensor and window. NaN readings make the mean NaN.
+    Columns: ``id, window_start, window_end, avg_temperature``.
+    """
+    rows = valid_lines(spark, data_dir, keep=("arrived_at",)).select(
+        "id", F.window("arrived_at", "15 seconds").alias("w"), "temperature"
+    )
+    rows = rows.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "temperature")
+    means = mergeable_aggregate(
+        rows, ["id", "window_start", "window_end"], ["temperature"], average_aggregate("temperature"), "double"
+    )
+    return means.withColumnRenamed("result", "avg_temperature")
+
+
 def sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in 15 s event-time windows sliding by 5 s."""
     return windows.sliding_count(sources.readings(spark, data_dir), size=15, slide=5)

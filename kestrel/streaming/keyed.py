@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators.alerts import RISE_INITIAL_LAST
+from kestrel.operators.udf import keep_nan
 from kestrel.session import ensure_importable
 
 
@@ -44,21 +44,6 @@ class Processor:
         raise NotImplementedError
 
 
-def keep_nan(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
-    """Mark only missing values as null in double columns, so NaN reaches Spark as NaN.
-
-    Spark's pandas-to-Arrow conversion treats every ``isnull()`` value as null, and plain
-    float columns report NaN as null; a nullable float array with an explicit mask does not.
-    """
-    for field in schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
-            values = frame[field.name].tolist()
-            missing = np.array([v is None for v in values], dtype=bool)
-            data = np.array([0.0 if v is None else v for v in values], dtype="float64")
-            frame[field.name] = pd.arrays.FloatingArray(data, missing)
-    return frame
-
-
 def _is_nan(v) -> bool:
     return isinstance(v, float) and math.isnan(v)
 

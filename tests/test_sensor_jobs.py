@@ -172,3 +172,13 @@ def test_delivery_shapes(spark, data_dir, valid):
     for k, v in latest.items():
         table[k] = None if math.isnan(v) else v
     same_rows(delivery.upsert_latest_temp_sql(spark, data_dir).collect(), list(table.items()))
+
+
+def test_user_aggregate_window_mean(spark, data_dir, valid):
+    groups = defaultdict(list)
+    for r in valid:
+        us = micros(r["arrived_at"])
+        groups[(r["id"], us - us % 15_000_000)].append(r["temperature"])
+    got = [(i, micros(s), micros(e), m) for i, s, e, m in windows.window_avg_user_aggregate(spark, data_dir).collect()]
+    expected = [(k[0], k[1], k[1] + 15_000_000, sum(v) / len(v)) for k, v in groups.items()]
+    close_rows(got, expected)
