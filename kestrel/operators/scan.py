@@ -9,8 +9,8 @@ an unpartitioned window moves everything to a single task.
 The operators here use a two-level scan instead:
 
 1. ``with_order_buckets`` cuts the rows into ranges of the order column (arrival
-   buckets) from approximate quantiles, so each bucket holds about ``rows_per_bucket``
-   rows. Small inputs get no buckets and use the plain window.
+   buckets) sized from a count per coarse range, so each bucket holds about
+   ``rows_per_bucket`` rows. Small inputs get no buckets and use the plain window.
 2. ``running`` computes each aggregate within ``(key, bucket)`` groups, which spreads
    a hot key over many tasks; it aggregates each group to one summary row, takes the
    prefix over earlier buckets of the key on that small table, and adds it back.
@@ -59,33 +59,38 @@ def _combine(how: str, before: Column, local: Column) -> Column:
     return F.least(before, local)
 
 
+COARSE_RANGES = 1024
+
+
 def with_order_buckets(df: DataFrame, order: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``BUCKET``, a range bucket of ``order`` that never decreases with it.
 
-    The bucket bounds are approximate quantiles of ``order``, so buckets hold about
-    ``rows_per_bucket`` rows whatever the gaps between order values. When the whole input
-    fits in one bucket, the frame is returned unchanged and the scans use plain windows.
-    Two small jobs run here: a row count and the quantile sketch; only the bucket bounds,
-    whose number is proportional to the row count over ``rows_per_bucket``, reach the
-    Spark driver.
+    Buckets hold about ``rows_per_bucket`` rows whatever the gaps between order values:
+    the order range is cut into ``COARSE_RANGES`` equal-width ranges and each range's rows
+    are counted; a row's approximate position in the whole order is the count of earlier
+    ranges plus its share of its own range, and buckets cut that position every
+    ``rows_per_bucket`` rows. When the whole input fits in one bucket, the frame is
+    returned unchanged and the scans use plain windows. Two small jobs run here (min/max/count, and a count per
+    coarse range); at most ``COARSE_RANGES`` rows reach the Spark driver.
     """
     limit = rows_per_bucket or session.rows_per_bucket(df.sparkSession)
-    rows = df.count()
-    buckets = math.ceil(rows / limit) if rows else 0
-    if buckets <= 1:
+    rows, lo, hi = df.agg(F.count(F.lit(1)), F.min(order), F.max(order)).first()
+    if not rows or math.ceil(rows / limit) <= 1:
         return df
-    from pyspark.ml.feature import Bucketizer
-
-    probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(order, probabilities, 1.0 / (4 * buckets))
-    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
-    as_double = "_order_as_double"
-    bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET)
-    return (
-        bucketizer.transform(df.withColumn(as_double, F.col(order).cast("double")))
-        .withColumn(BUCKET, F.col(BUCKET).cast("int"))
-        .drop(as_double)
-    )
+    span = float(hi - lo + 1)
+    position = (F.col(order) - F.lit(lo)).cast("double") * F.lit(COARSE_RANGES / span)
+    coarse = F.least(F.floor(position).cast("int"), F.lit(COARSE_RANGES - 1))
+    counts = dict(df.groupBy(coarse.alias("c")).count().collect())
+    before, total = [], 0
+    for c in range(COARSE_RANGES):
+        before.append(total)
+        total += counts.get(c, 0)
+    starts = F.element_at(F.array(*[F.lit(float(v)) for v in before]), coarse + 1)
+    sizes = F.element_at(F.array(*[F.lit(float(counts.get(c, 0))) for c in range(COARSE_RANGES)]), coarse + 1)
+    # Approximate cumulative row position: rows of earlier ranges plus this row's share of
+    # its own range, assuming even spacing inside one coarse range.
+    rank = starts + (position - coarse) * sizes
+    return df.withColumn(BUCKET, F.floor(rank / F.lit(float(limit))).cast("int"))
 
 
 def has_buckets(df: DataFrame) -> bool:
