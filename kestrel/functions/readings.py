@@ -12,8 +12,7 @@ split on commas with trailing empty fields dropped (``split_keep_inner``). It is
   optional sign (else reason ``temperature``). Hexadecimal forms are rejected.
 
 Further fields are ignored. Field 1 is the sensor id, kept exactly (case, spaces, Unicode).
-These are the inputs the JVM's ``Long.parseLong`` and ``Double.parseDouble`` accept, which
-is what the original jobs' parsers rely on.
+These are the inputs the JVM's ``Long.parseLong`` and ``Double.parseDouble`` accept.
 """
 
 from __future__ import annotations

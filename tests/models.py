@@ -1,7 +1,7 @@
 """Independent per-record models of the jobs, written with plain Python loops.
 
 They process rows one at a time in arrival order, the way a keyed stream processor
-does, and serve as the brute-force reference for the Spark jobs.
+does, and serve as the brute-force check of the Spark jobs.
 """
 
 from __future__ import annotations
