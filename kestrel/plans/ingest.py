@@ -32,21 +32,21 @@ def rich_map_id_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return rich_map(rows, id_length_batch, "line_id bigint, id string, id_length int")
 
 
-# DuckDB statement of the parse rule, over the raw table ``sensor_lines``; it states what
-# ``parse_sensor_lines`` returns.
-PARSED_SENSOR_LINES_SQL = r"""
+# DuckDB statement of the parse rule over the raw table ``sensor_lines``: the valid readings
+# with their arrival columns. Other statements over valid readings start from it.
+VALID_SENSOR_LINES_SQL = r"""
 WITH f AS (
-  SELECT line_id,
+  SELECT line_id, source, arrived_at,
          CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(value, ','), ',') END AS fields
   FROM sensor_lines
 ), p AS (
-  SELECT line_id, fields[1] AS id, fields[2] AS ts_text,
+  SELECT line_id, source, arrived_at, fields[1] AS id, fields[2] AS ts_text,
          regexp_replace(fields[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS temp_text,
          len(fields) AS n
   FROM f
 )
-SELECT line_id, id, CAST(ts_text AS BIGINT) AS timestamp,
+SELECT line_id, source, arrived_at, id, CAST(ts_text AS BIGINT) AS timestamp,
        CAST(regexp_replace(temp_text, '[fFdD]$', '') AS DOUBLE) AS temperature
 FROM p
 WHERE n >= 3
@@ -55,8 +55,12 @@ WHERE n >= 3
   AND regexp_full_match(temp_text, '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)')
 """
 
+# What ``parse_sensor_lines`` returns.
+PARSED_SENSOR_LINES_SQL = f"SELECT line_id, id, timestamp, temperature FROM ({VALID_SENSOR_LINES_SQL})"
+
 __all__ = [
     "PARSED_SENSOR_LINES_SQL",
+    "VALID_SENSOR_LINES_SQL",
     "parse_sensor_lines",
     "reject_line_report",
     "rich_map_id_length",

@@ -10,6 +10,7 @@ from kestrel.operators import keyed, routing
 from kestrel.operators.partitioning import by_key, single_task, spread_random
 from kestrel.operators.scan import Running, running
 from kestrel.plans.common import ordered_readings, valid_lines
+from kestrel.plans.ingest import VALID_SENSOR_LINES_SQL
 
 
 def rolling_max_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,46 @@ def repartition_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.union_all(*tagged).select("mode", "seq", "id", "timestamp", "temperature")
 
 
-# DuckDB statements over ``readings``; each states what the job of the same name returns.
+# DuckDB statements; each states what the job of the same name returns. NaN is tested
+# through a text round trip, which DuckDB's column statistics cannot fold away.
+KEYED_COUNT_SQL = f"""
+SELECT line_id, id, count(*) OVER (PARTITION BY id ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS count
+FROM ({VALID_SENSOR_LINES_SQL})
+"""
+
+ROLLING_REDUCE_READING_SQL = f"""
+SELECT line_id, id, timestamp,
+       max(temperature) OVER (PARTITION BY id ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS temperature
+FROM ({VALID_SENSOR_LINES_SQL})
+"""
+
+ROLLING_MAX_READING_SQL = f"""
+SELECT line_id, id, best.o AS max_line_id, best.ts AS timestamp, best.t AS temperature FROM (
+  SELECT line_id, id,
+         max({{'t': temperature, 'neg': -line_id, 'o': line_id, 'ts': timestamp}})
+           OVER (PARTITION BY id ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS best
+  FROM ({VALID_SENSOR_LINES_SQL}))
+"""
+
+RUNNING_COUNT_SQL = f"""
+SELECT line_id, row_number() OVER (ORDER BY line_id) AS n FROM ({VALID_SENSOR_LINES_SQL})
+"""
+
+SIDE_OUTPUT_ROUTING_SQL = f"""
+SELECT line_id, id, timestamp, temperature,
+       CASE WHEN NOT isnan(CAST(CAST(temperature AS VARCHAR) AS DOUBLE)) AND temperature > 30.0
+            THEN 'high-temp' ELSE 'low-temp' END AS route
+FROM ({VALID_SENSOR_LINES_SQL})
+"""
+
+SPLIT_CONNECT_UNION_SQL = f"""
+SELECT line_id, id, temperature,
+       CASE WHEN NOT isnan(CAST(CAST(temperature AS VARCHAR) AS DOUBLE)) AND temperature > 30.0
+            THEN 'high temp warning' ELSE 'normal' END AS status
+FROM ({VALID_SENSOR_LINES_SQL})
+"""
+
+# DuckDB statements over ``readings``.
 KEYED_REDUCING_SUM_SQL = """
 SELECT seq, id, timestamp,
        sum(temperature) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

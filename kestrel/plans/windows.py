@@ -10,6 +10,7 @@ from kestrel.operators import lateness, windows
 from kestrel.operators.delivery import tagged_lines
 from kestrel.operators.udf import average_aggregate, mergeable_aggregate
 from kestrel.plans.common import ordered_readings, valid_lines
+from kestrel.plans.ingest import VALID_SENSOR_LINES_SQL
 
 
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +173,10 @@ FROM (
   FROM readings)
 """
 
+
+WATERMARK_ASSIGN_SQL = f"""
+SELECT line_id, id, timestamp * 1000 AS event_time_ms,
+       max(timestamp * 1000) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000
+         AS watermark_ms
+FROM ({VALID_SENSOR_LINES_SQL})
+"""
