@@ -86,6 +86,11 @@ def coldest_with_lateness(classified: DataFrame, order: str = "line_id", key: st
     """
     shown = F.struct(F.col("temperature").alias("t"), F.col(order).alias("o"), F.col("timestamp").alias("ts"))
     cls = F.col("class")
+    # The window pass needs rows clustered by (key, window). Asking for that exchange
+    # explicitly keeps the pass parallel even when the classified input arrives as a
+    # single partition (a small input's watermark scan); otherwise it is the same
+    # exchange the window would add.
+    classified = classified.repartition(key, "window_start")
     group = Window.partitionBy(key, "window_start")
     so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scored = classified.select(
