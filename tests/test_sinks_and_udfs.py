@@ -224,3 +224,22 @@ def test_per_window_function_sees_whole_windows(spark, sf001):
         "id", F.unix_millis("window_end").alias("window_end_ms"), F.col("count").cast("int")
     )
     same_rows(applied.collect(), expected.collect())
+
+
+def test_redistribution_placement_laws(spark, sf001):
+    from kestrel.operators.partitioning import by_key, single_task, spread_random, with_task
+
+    rows = spark.read.parquet(f"{sf001}/readings.parquet")
+    total = rows.count()
+    keyed_rows = with_task(by_key(rows, "id", partitions=8)).groupBy("id").agg(F.countDistinct("task").alias("tasks"))
+    assert keyed_rows.where(F.col("tasks") != 1).count() == 0
+    one = with_task(single_task(rows))
+    assert one.select("task").distinct().count() == 1 and one.count() == total
+    spread = with_task(spread_random(rows, 8)).groupBy("task").count().collect()
+    assert len(spread) == 8 and sum(r["count"] for r in spread) == total
+    assert max(r["count"] for r in spread) - min(r["count"] for r in spread) <= 1
+    from kestrel.plans.keyed import repartition_readings
+
+    modes = repartition_readings(spark, sf001)
+    for mode in ("random", "by_key", "global"):
+        same_rows(modes.where(F.col("mode") == mode).drop("mode").collect(), rows.collect())
