@@ -97,6 +97,7 @@ def count_window_avg(
         size - 1,
         {"readings": F.count(F.lit(1)), "avg_temperature": F.avg("temperature")},
     )
+    # The window fires at every ``slide``-th reading of its key.
     return framed.where(F.col("_rank") % slide == 0).select(
         order, key, F.col("readings").cast("int").alias("readings"), "avg_temperature"
     )

@@ -188,9 +188,9 @@ def sliding_frame(
         raise ValueError("block_rows must exceed lookback")
     columns = [c for c in df.columns if c != BUCKET]
     base = df.select(*columns).withColumn("_block", F.floor((F.col(rank) - 1) / size))
-    halo = base.where((F.col(rank) - 1) % size >= size - lookback).withColumn(
-        "_block", F.col("_block") + 1
-    )
+    # The last ``lookback`` ranks of each block are copied into the next block.
+    block_end = (F.col("_block") + 1) * size
+    halo = base.where(F.col(rank) > block_end - lookback).withColumn("_block", F.col("_block") + 1)
     framed = base.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
     window = Window.partitionBy(*keys, "_block").orderBy(rank).rowsBetween(-lookback, end)
     return (
