@@ -20,9 +20,11 @@ def rolling_max_reading(rows: DataFrame, key: str = "id", order: str = "line_id"
     NaN ranks above every number; on equal temperatures the earlier reading wins.
     Columns: ``<order>, <key>, max_<order>, timestamp, temperature`` (the winner's).
     """
+    # ``~order`` (that is ``-order - 1``) falls as ``order`` grows and cannot overflow, so the
+    # maximum prefers the earlier of two equal temperatures.
     best = F.struct(
         F.col("temperature").alias("t"),
-        (-F.col(order)).alias("neg_order"),
+        F.bitwise_not(F.col(order)).alias("earlier"),
         F.col(order).alias("o"),
         F.col("timestamp").alias("ts"),
     )

@@ -78,7 +78,9 @@ def with_order_buckets(df: DataFrame, order: str, rows_per_bucket: int | None =
     if not rows or math.ceil(rows / limit) <= 1:
         return df
     span = float(hi - lo + 1)
-    position = (F.col(order) - F.lit(lo)).cast("double") * F.lit(COARSE_RANGES / span)
+    # In doubles, so that order values spanning the whole bigint range cannot overflow;
+    # the position only needs to grow with the order value.
+    position = (F.col(order).cast("double") - F.lit(float(lo))) * F.lit(COARSE_RANGES / span)
     coarse = F.least(F.floor(position).cast("int"), F.lit(COARSE_RANGES - 1))
     counts = dict(df.groupBy(coarse.alias("c")).count().collect())
     before, total = [], 0

@@ -58,3 +58,18 @@ def test_buckets_follow_order(spark, sf001):
     order = sorted(lo)
     assert all(hi[a] < lo[b] for a, b in zip(order, order[1:]))
     assert max(b["count(1)"] for b in bounds) <= 2 * 5000
+
+
+def test_buckets_cover_extreme_order_values(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.scan import Running, running, with_order_buckets
+
+    # Made-up arrival positions at both ends of the bigint range, plus a dense middle.
+    values = [-(2**63), -(2**62), *range(-50, 50), 2**62, 2**63 - 1]
+    df = spark.createDataFrame([(v, "k" if v % 3 else "h") for v in values], "seq long, id string")
+    bucketed = with_order_buckets(df, "seq", rows_per_bucket=10)
+    assert BUCKET in bucketed.columns
+    got = running(bucketed, ["id"], "seq", [Running("n", F.lit(1).cast("bigint"), "sum")]).select("seq", "id", "n")
+    plain = running(df, ["id"], "seq", [Running("n", F.lit(1).cast("bigint"), "sum")]).select("seq", "id", "n")
+    close_rows(got.collect(), plain.collect())
