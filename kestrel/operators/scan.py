@@ -70,9 +70,10 @@ def with_order_buckets(df: DataFrame, order: str, rows_per_bucket: int | None =
     are counted; a row's approximate position in the whole order is the count of earlier
     ranges plus its share of its own range, and buckets cut that position every
     ``rows_per_bucket`` rows. When the whole input fits in one bucket, the frame is
-    returned unchanged and the scans use plain windows. Small jobs run here: a row count, and only when buckets are
-    needed the min/max and a count per coarse range; at most ``COARSE_RANGES`` rows reach
-    the Spark driver.
+    returned unchanged and the scans use plain windows.
+
+    Small jobs run here: a row count and, only when buckets are needed, the order range
+    and a count per coarse range. At most ``COARSE_RANGES`` rows reach the Spark driver.
     """
     limit = rows_per_bucket or session.rows_per_bucket(df.sparkSession)
     rows = df.count()
