@@ -78,7 +78,9 @@ def _with_masks(records: list[tuple], schema: T.StructType, wire: T.StructType)
             frame[field.name] = [None if v is None else [0.0 if _is_nan(x) else x for x in v] for v in values]
         else:
             frame[f"{field.name}__nan"] = [None if v is None else {k: _is_nan(x) for k, x in v.items()} for v in values]
-            frame[field.name] = [None if v is None else {k: 0.0 if _is_nan(x) else x for k, x in v.items()} for v in values]
+            frame[field.name] = [
+                None if v is None else {k: 0.0 if _is_nan(x) else x for k, x in v.items()} for v in values
+            ]
     return keep_nan(frame[wire.names], wire)
 
 
