@@ -109,3 +109,13 @@ def test_fixture_edge_cases(spark):
     _, df = frame(spark, [("s", 0, 10.0), ("s", 1, 20.0), ("s", 2, 29.5)])
     got = [(r["last_temperature"], r["temperature"]) for r in alerts.jump_alerts(df, 10.0, order="seq").collect()]
     assert got == [(10.0, 20.0)]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "a", "b"]), st.integers(0, 60), temperatures), min_size=1, max_size=30))
+def test_rise_alert_in_small_units_matches_model(spark, rows):
+    data, df = frame(spark, rows)
+    expected = models.rise_alerts(as_dicts(data), "seq", lambda r: r["timestamp"], 10)
+    for chunk_rows in (1, 2, 5):
+        got = alerts.rise_alerts(df, "timestamp", 10, order="seq", chunk_rows=chunk_rows).collect()
+        same_rows(got, expected)

@@ -73,3 +73,15 @@ def test_buckets_cover_extreme_order_values(spark):
     got = running(bucketed, ["id"], "seq", [Running("n", F.lit(1).cast("bigint"), "sum")]).select("seq", "id", "n")
     plain = running(df, ["id"], "seq", [Running("n", F.lit(1).cast("bigint"), "sum")]).select("seq", "id", "n")
     close_rows(got.collect(), plain.collect())
+
+
+def test_rise_alert_with_runs_split_over_units(spark, sf001):
+    from kestrel.operators.alerts import RISE_CHUNK_ROWS_CONF
+
+    plain = alerts.temp_rise_alert_event_time(spark, sf001).collect()
+    spark.conf.set(RISE_CHUNK_ROWS_CONF, "4")
+    try:
+        split = alerts.temp_rise_alert_event_time(spark, sf001).collect()
+    finally:
+        spark.conf.unset(RISE_CHUNK_ROWS_CONF)
+    close_rows(split, plain)
