@@ -31,7 +31,7 @@ def keep_nan(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
     """
     for field in schema.fields:
         if isinstance(field.dataType, T.DoubleType):
-            values = frame[field.name].tolist()
+            values = [None if v is None or v is pd.NA else v for v in frame[field.name].tolist()]
             missing = np.array([v is None for v in values], dtype=bool)
             data = np.array([0.0 if v is None else v for v in values], dtype="float64")
             frame[field.name] = pd.arrays.FloatingArray(data, missing)

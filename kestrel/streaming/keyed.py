@@ -67,7 +67,11 @@ def _masked_schema(schema: T.StructType) -> tuple[T.StructType, list[str]]:
 
 
 def _with_masks(records: list[tuple], schema: T.StructType, wire: T.StructType) -> pd.DataFrame:
-    frame = pd.DataFrame.from_records(records, columns=schema.names)
+    # Columns are built from the raw values: pandas would turn None in a float column into
+    # NaN, and null and NaN must stay apart.
+    frame = pd.DataFrame(
+        {name: pd.Series([r[i] for r in records], dtype=object) for i, name in enumerate(schema.names)}
+    )
     for field in schema.fields:
         if f"{field.name}__nan" not in wire.names:
             continue
@@ -150,15 +154,21 @@ class KeyedCount(Processor):
 
 
 class JumpAlert(Processor):
-    """Consecutive readings ``threshold`` or more apart: ``<order>, id, last_temperature, temperature``."""
+    """Consecutive readings ``threshold`` or more apart: ``<order>, id, last_temperature, temperature``.
+
+    ``carry`` names a bigint column of the reading to pass through as a last output column.
+    """
 
     state_schema = "last double, seen boolean"
-    columns = ["temperature"]
 
-    def __init__(self, threshold: float = 10.0, order: str = "line_id"):
+    def __init__(self, threshold: float = 10.0, order: str = "line_id", carry: str | None = None):
         self.threshold = threshold
         self.order = order
-        self.output_schema = f"{order} long, id string, last_temperature double, temperature double"
+        self.carry = carry
+        self.columns = ["temperature"] + ([carry] if carry else [])
+        self.output_schema = f"{order} long, id string, last_temperature double, temperature double" + (
+            f", {carry} long" if carry else ""
+        )
 
     def initial(self):
         return (0.0, False)
@@ -168,7 +178,8 @@ class JumpAlert(Processor):
         t = row["temperature"]
         out = []
         if seen and not math.isnan(t) and not math.isnan(last) and abs(t - last) >= self.threshold:
-            out.append((row[self.order], key, last, t))
+            extra = (int(row[self.carry]),) if self.carry else ()
+            out.append((row[self.order], key, last, t, *extra))
         return out, (t, True)
 
 
@@ -349,3 +360,50 @@ class MapLatest(Processor):
         latest = dict(state[0] or {})
         latest[key] = row["temperature"]
         return [(row[self.order], key, dict(latest))], (latest,)
+
+
+class AlertFeed(Processor):
+    """Jump and rise alerts of a sensor from one state: the alert feed.
+
+    Emits ``kind, ref, id, alert_at, last_temperature, temperature``: ``jump`` rows at the
+    reading (``alert_at`` its ``clock``), ``rise`` rows when a later reading passes the
+    deadline (``alert_at`` the deadline, ``ref`` the reading that set it). A streaming
+    query may hold one per-key state, so both alerts share it.
+    """
+
+    state_schema = "last double, seen boolean, deadline long, setter long"
+    output_schema = (
+        "kind string, ref long, id string, alert_at long, last_temperature double, temperature double"
+    )
+
+    def __init__(
+        self,
+        clock: str,
+        interval: int,
+        threshold: float = 10.0,
+        order: str = "line_id",
+        initial_last: float = RISE_INITIAL_LAST,
+    ):
+        self.clock, self.interval, self.threshold, self.order = clock, interval, threshold, order
+        self.initial_last = initial_last
+        self.columns = ["temperature", clock]
+
+    def initial(self):
+        return (0.0, False, None, None)
+
+    def step(self, key, row, state):
+        last, seen, deadline, setter = state
+        now, t = int(row[self.clock]), row["temperature"]
+        out = []
+        if seen and not math.isnan(t) and not math.isnan(last) and abs(t - last) >= self.threshold:
+            out.append(("jump", row[self.order], key, now, last, t))
+        if deadline is not None and deadline <= now:
+            out.append(("rise", setter, key, deadline, None, None))
+            deadline = setter = None
+        previous = last if seen else self.initial_last
+        comparable = not (math.isnan(t) or math.isnan(previous))
+        if comparable and t > previous and deadline is None:
+            deadline, setter = now + self.interval, row[self.order]
+        elif comparable and t < previous and deadline is not None:
+            deadline = setter = None
+        return out, (t, True, deadline, setter)
