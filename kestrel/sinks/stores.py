@@ -92,6 +92,15 @@ def write_documents(
     docs.select("doc_id", "id", "ts", "temperature").foreachPartition(run)
 
 
+def merge_statement(table: str, staging: str, key: str, value: str) -> str:
+    """The standard SQL ``MERGE`` that updates ``table`` by ``key`` from ``staging`` and inserts new keys."""
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+        f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
+        f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})"
+    )
+
+
 def upsert_jdbc(
     updates: DataFrame,
     url: str,
@@ -112,11 +121,7 @@ def upsert_jdbc(
     """
     staging = staging_table or f"{table}_staging"
     updates.select(key, value).write.jdbc(url, staging, mode="overwrite", properties=properties)
-    statement = merge_sql or (
-        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-        f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-        f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})"
-    )
+    statement = merge_sql or merge_statement(table, staging, key, value)
     jvm = updates.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():

@@ -243,3 +243,19 @@ def test_redistribution_placement_laws(spark, sf001):
     modes = repartition_readings(spark, sf001)
     for mode in ("random", "by_key", "global"):
         same_rows(modes.where(F.col("mode") == mode).drop("mode").collect(), rows.collect())
+
+
+def test_merge_statement_upserts_by_key():
+    import duckdb
+
+    sql = stores.merge_statement("sensor_temp", "sensor_temp_staging", "id", "temp")
+    con = duckdb.connect()
+    # Made-up table content for the test.
+    con.execute("CREATE TABLE sensor_temp (id VARCHAR PRIMARY KEY, temp DOUBLE)")
+    con.execute("INSERT INTO sensor_temp VALUES ('a', 1.0), ('b', NULL), ('c', 3.0)")
+    con.execute("CREATE TABLE sensor_temp_staging AS SELECT * FROM (VALUES ('a', 10.0), ('d', NULL)) v(id, temp)")
+    con.execute(sql)
+    con.execute(sql)
+    assert sorted(con.execute("SELECT * FROM sensor_temp").fetchall(), key=repr) == sorted(
+        [("a", 10.0), ("b", None), ("c", 3.0), ("d", None)], key=repr
+    )
