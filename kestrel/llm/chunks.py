@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.corpus import whole_text
+from kestrel.llm.corpus import in_slices, whole_text
 from kestrel.llm.rolling import PrefixHash
 from kestrel.session import ensure_importable
 
@@ -89,7 +89,7 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).join(cuts, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             kept = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 raw, at, parts = text.encode(), 0, []
@@ -104,7 +104,7 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "number", "start", "size", "digest"]
-    for batch in batches:
+    for batch in in_slices(batches, 1):
         ids, found = [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
             data = np.frombuffer(text.encode(), np.uint8)

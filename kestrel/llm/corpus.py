@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +40,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def durable(frame: DataFrame) -> DataFrame:
-    """The frame, computed once and stored in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """The frame, computed once and stored as Parquet in the shared folder.
+
+    It outlives any executor, and later steps read only the columns they need. The files stay until
+    the folder's owner clears it, since results that are not computed yet depend on them.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/step-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], text: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose column ``text`` holds about ``size`` bytes, one row at least.
+
+    A batch has a fixed number of rows, so long texts would otherwise need much memory at once.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, end - start)
+            start = end

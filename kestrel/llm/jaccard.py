@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.corpus import durable, whole_text
+from kestrel.llm.corpus import durable, in_slices, whole_text
 from kestrel.session import ensure_importable
 
 SHINGLE_WORDS = 5
@@ -121,7 +121,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
 def _sign(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """For each text an identifier of its shingle set and its prefix in each trie."""
     tree = np.arange(TREES, dtype=np.uint64)
-    for batch in batches:
+    for batch in in_slices(batches, 1):
         shingles, sizes = shingle_sets(batch.column(1).to_pylist())
         some = np.flatnonzero(sizes)
         ends = np.cumsum(sizes)
@@ -174,7 +174,7 @@ def _verified(texts: DataFrame, nodes: DataFrame, groups: DataFrame, threshold:
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 5):
         shingles, sizes = shingle_sets(batch.column(5).to_pylist())
         if not sizes.all():  # an empty text under an id that another text has too
             batch, sizes = batch.filter(pa.array(sizes > 0)), sizes[sizes > 0]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.corpus import whole_text
+from kestrel.llm.corpus import in_slices, whole_text
 from kestrel.session import ensure_importable
 
 #: Usual notices of public licences, by SPDX identifier.
@@ -113,7 +113,7 @@ def find_notices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = NoticeIndex(notices, similarity)
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 rows += [(doc_id, *x) for x in _found(text, index)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.corpus import whole_text
+from kestrel.llm.corpus import in_slices, whole_text
 from kestrel.session import ensure_importable
 
 SENTENCE_CUT = 6
@@ -67,7 +67,7 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024) -> DataF
         first = (context.partitionId() if context else 0) << 32
         held: list[tuple[int | None, np.ndarray]] = []
         size = 0
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             ids, texts = (batch.column(i).to_pylist() for i in (0, 1))
             for doc_id, tokens in zip(ids, encode(texts)):
                 held.append((doc_id, tokens))

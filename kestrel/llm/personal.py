@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.corpus import whole_text
+from kestrel.llm.corpus import in_slices, whole_text
 from kestrel.session import ensure_importable
 
 KINDS = ("email", "ip", "card", "phone")
@@ -158,7 +158,7 @@ def fit(documents: DataFrame) -> MentionField:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[tuple[str, int, int]] = Counter()
-        for batch in batches:
+        for batch in in_slices(batches, 0):
             for text in batch.column(0).to_pylist():
                 _, shapes, known, keys = mentions(text, pattern_spans(text))
                 labels = [max(0, k) for k in known]
@@ -189,7 +189,7 @@ def find_personal_data(documents: DataFrame, field: MentionField) -> DataFrame:
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             certain, every = [], []
             for text in batch.column(1).to_pylist():
                 spans = pattern_spans(text)

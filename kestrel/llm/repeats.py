@@ -11,8 +11,10 @@ Ranking every position would shuffle many times the input, so most are settled i
    inside it. Strings with the same anchor form a run. A run whose anchor is unique is unique.
 2. In the other runs the whole text that the run covers is ranked. If it occurs again, so does every
    string of the run.
-3. What is left lies at the edges of repeated passages. There, positions are ranked one by one at
-   ``threshold / 2`` bytes, and the ranks at this distance are paired to rank ``threshold`` bytes.
+3. What is left lies at the edges of repeated passages. There, runs are split into strips of
+   ``STRIP`` strings. A strip whose common part is unique is unique, and one whose cover occurs again
+   is repeated. In the others, each position is ranked at ``threshold / 2`` bytes and paired with the
+   rank at that distance.
 """
 
 from __future__ import annotations
@@ -24,19 +26,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.corpus import durable, whole_text
+from kestrel.llm.corpus import durable, in_slices, whole_text
 from kestrel.llm.rolling import PrefixHash, mixed
 from kestrel.session import ensure_importable
 
 #: Low bits of a key that hold a position; longer texts are taken in slices.
 _POSITION_BITS = 24
 _SLICE = 1 << 22
+#: Strings of a run that are looked at together at the edges of repeated passages.
+STRIP = 16
 
 
 def anchored_runs(data: np.ndarray, threshold: int) -> tuple[np.ndarray, ...]:
-    """Runs of the strings of ``threshold`` bytes with one anchor: first and last start, anchor, cover.
+    """Runs of the strings of ``threshold`` bytes with one anchor: first and last start, lead, anchor, cover.
 
-    ``anchor`` ranks the anchor's bytes; ``cover`` ranks all bytes of the run and where its anchor lies.
+    ``lead`` is the way from the first start to the anchor, whose bytes ``anchor`` ranks. ``cover`` ranks
+    all bytes of the run and where its anchor lies.
     """
     size = threshold // 4
     hashes = PrefixHash(data)
@@ -54,7 +59,7 @@ def anchored_runs(data: np.ndarray, threshold: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(anchors)) - 1
     at = anchors[first]
     cover = hashes.of(first, last + threshold)
-    return first, last, ranks[at], mixed(cover + (at - first).astype(np.uint64))
+    return first, last, at - first, ranks[at], mixed(cover + (at - first).astype(np.uint64))
 
 
 def remove_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
@@ -68,65 +73,104 @@ def remove_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
     """
     ensure_importable(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    runs = texts.mapInArrow(lambda b: _runs(b, threshold), "doc_id long, first int, last int, anchor long, cover long")
+    runs = texts.mapInArrow(lambda b: _runs(b, threshold), "doc_id long, first int, last int, lead int, anchor long, cover long")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
     runs = durable(runs.join(repeated, "anchor"))
-    covers = durable(
-        runs.groupBy("anchor", "cover").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "first", "last")).alias("run"))
-    )
+    covers = durable(_one_of_each(runs, "anchor", "first", "last", "lead"))
     # The edges, and one of each set of equal runs to hold them against.
-    edges = covers.where("uses = 1").select("anchor").distinct()
-    checked = covers.join(edges, "anchor").select("run.*", (F.col("uses") == 1).alias("edge"))
-    places = checked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "edge")).alias("runs"))
-    positions = durable(
-        texts.join(places, "doc_id").mapInArrow(lambda b: _ranked(b, threshold), "doc_id long, at int, edge boolean, rank long, next long")
+    places = _mixed_groups(covers, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "lead", "edge")).alias("runs"))
+    strips = durable(
+        texts.join(places, "doc_id").mapInArrow(
+            lambda b: _strips(b, threshold), "doc_id long, first int, last int, edge boolean, core long, cover long, ranks array<long>"
+        )
+    )
+    distinct = durable(_one_of_each(strips, "core", "first"))
+    open_strips = _mixed_groups(distinct, "core").select("doc_id", "first", "cover", (F.col("uses") == 1).alias("single"))
+    positions = strips.join(open_strips, ["doc_id", "first", "cover"]).select(
+        "doc_id", F.col("single").alias("edge"), F.col("first").alias("start"), F.posexplode("ranks").alias("step", "rank")
     )
-    again = positions.groupBy("rank", "next").agg(F.count("*").alias("uses")).where("uses > 1").select("rank", "next")
-    found = positions.where("edge").join(again, ["rank", "next"]).select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
-    whole = runs.join(covers.where("uses > 1").select("anchor", "cover"), ["anchor", "cover"]).select("doc_id", "first", "last")
+    again = positions.groupBy("rank").agg(F.count("*").alias("uses")).where("uses > 1").select("rank")
+    start = (F.col("start") + F.col("step")).alias("first")
+    found = positions.where("edge").join(again, "rank").select("doc_id", start, start.alias("last"))
+    in_runs = runs.join(covers.where("uses > 1").select("cover"), "cover").select("doc_id", "first", "last")
+    in_strips = strips.where("edge").join(distinct.where("uses > 1").select("cover"), "cover").select("doc_id", "first", "last")
+    whole = in_runs.union(in_strips)
     spans = whole.union(found).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         lambda b: _cut(b, threshold), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
+def _one_of_each(rows: DataFrame, part: str, *columns: str) -> DataFrame:
+    """Each ``cover`` with the part that all its strings share, its number of ``uses`` and one of them."""
+    one = F.min(F.struct("doc_id", *columns)).alias("one")
+    return rows.groupBy(part, "cover").agg(F.count("*").alias("uses"), one).select(part, "cover", "uses", "one.*")
+
+
+def _mixed_groups(covers: DataFrame, part: str) -> DataFrame:
+    """Covers whose part other covers have too, if one of them is an ``edge``: used only once."""
+    edge = F.max((F.col("uses") == 1).cast("int"))
+    mixed_parts = covers.groupBy(part).agg(F.count("*").alias("kinds"), edge.alias("edges")).where("kinds > 1 AND edges = 1").select(part)
+    return covers.join(mixed_parts, part).withColumn("edge", F.col("uses") == 1)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "first", "last", "anchor", "cover"]
-    for batch in batches:
+    names = ["doc_id", "first", "last", "lead", "anchor", "cover"]
+    for batch in in_slices(batches, 1):
         ids, found = [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
             data = np.frombuffer(text.encode(), np.uint8)
             for begin in range(0, len(data) - threshold + 1, _SLICE):
-                first, last, anchor, cover = anchored_runs(data[begin : begin + _SLICE + threshold - 1], threshold)
+                first, last, lead, anchor, cover = anchored_runs(data[begin : begin + _SLICE + threshold - 1], threshold)
                 ids.append(np.full(len(first), -1 if doc_id is None else doc_id))
-                found.append((first + begin, last + begin, anchor.view(np.int64), cover.view(np.int64), np.full(len(first), doc_id is None)))
+                unknown = np.full(len(first), doc_id is None)
+                found.append((first + begin, last + begin, lead, anchor.view(np.int64), cover.view(np.int64), unknown))
         if found:
-            first, last, anchor, cover, unknown = (np.concatenate(c) for c in zip(*found))
-            columns = [pa.array(np.concatenate(ids), mask=unknown), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
+            *places, anchor, cover, unknown = (np.concatenate(c) for c in zip(*found))
+            columns = [pa.array(np.concatenate(ids), mask=unknown), *(pa.array(p.astype(np.int32)) for p in places)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(anchor), pa.array(cover)], names=names)
 
 
-def _ranked(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    """Each position of the listed runs with its rank and the rank half a threshold further on."""
+def _strips(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """The strips of the listed runs. They are cut at fixed distances from the anchor.
+
+    ``core`` ranks the part that all strings of a whole strip share, ``cover`` what they cover of the text.
+    ``ranks`` holds the rank of each string of the run in the strip, made of the ranks of its halves.
+    """
     half = threshold // 2
-    for batch in batches:
-        held = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
-        for doc_id, text, runs in zip(held["doc_id"], held["text"], held["runs"]):
+    furthest = threshold - threshold // 4
+    for batch in in_slices(batches, 1):
+        for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
             hashes = PrefixHash(np.frombuffer(text.encode(), np.uint8))
+            # A row that repeats the doc_id with a shorter text has no such runs.
             runs = [r for r in runs if r["last"] + threshold < len(hashes)]
             if not runs:
                 continue
-            at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-            edge = np.repeat([r["edge"] for r in runs], [r["last"] - r["first"] + 1 for r in runs])
-            rank, following = hashes.of(at, at + half), hashes.of(at + half, at + threshold)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32)), pa.array(edge), pa.array(rank.view(np.int64)), pa.array(following.view(np.int64))],
-                names=["doc_id", "at", "edge", "rank", "next"],
-            )
+            first, last, lead, edge = (np.array([r[k] for r in runs]) for k in ("first", "last", "lead", "edge"))
+            nearest = (first + lead - last) // STRIP
+            number = lead // STRIP - nearest + 1
+            run = np.repeat(np.arange(len(runs)), number)
+            strip = np.arange(len(run)) - np.repeat(np.cumsum(number) - number, number) + nearest[run]
+            anchor, low = (first + lead)[run], strip * STRIP
+            high = np.minimum(low + STRIP - 1, furthest)
+            begin, end = np.maximum(first[run], anchor - high), np.minimum(last[run], anchor - low)
+            core = hashes.of(anchor - low, anchor - high + threshold)
+            left, right = np.maximum(0, anchor - high), np.minimum(len(hashes) - 1, anchor - low + threshold)
+            cover = hashes.of(left, right) + (anchor - left).astype(np.uint64)
+            size = end - begin + 1
+            stops = np.cumsum(size)
+            at = np.arange(stops[-1]) - np.repeat(stops - size, size) + np.repeat(begin, size)
+            ranks = mixed(hashes.of(at, at + half) * np.uint64(3) + hashes.of(at + half, at + threshold))
+            columns = [
+                pa.array(np.full(len(run), doc_id)), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(edge[run]),
+                pa.array(mixed(core + strip.astype(np.uint64)).view(np.int64)), pa.array(mixed(cover + strip.astype(np.uint64)).view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.append(0, stops).astype(np.int32)), pa.array(ranks.view(np.int64))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "last", "edge", "core", "cover", "ranks"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 1):
         rows = []
         for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
             data = np.frombuffer(text.encode(), np.uint8)

@@ -23,7 +23,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.corpus import durable, whole_text
+from kestrel.llm.corpus import durable, in_slices, whole_text
 from kestrel.session import ensure_importable
 
 #: Labelled documents that the model is fitted on, about; a seeded choice if there are more.
@@ -136,13 +136,13 @@ def _schema(first: str) -> str:
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch], lexicon: dict) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 0):
         folds = batch.column(2).to_pylist()
         yield _feature_batch([features(t, lexicon, f) for t, f in zip(batch.column(0).to_pylist(), folds)], batch.columns[1:], ["toxic", "fold"])
 
 
 def _scoring_rows(batches: Iterator[pa.RecordBatch], lexicon: dict) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 1):
         yield _feature_batch([features(t, lexicon) for t in batch.column(1).to_pylist()], [batch.column(0)], ["doc_id"])
 
 
