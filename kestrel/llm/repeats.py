@@ -78,9 +78,10 @@ def remove_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
     runs = durable(runs.join(repeated, "anchor"))
     covers = durable(_one_of_each(runs, "anchor", "first", "last", "lead"))
     # The edges, and one of each set of equal runs to hold them against.
+    packed = texts.mapInArrow(_compressed, "doc_id long, size int, packed binary")
     places = _mixed_groups(covers, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "lead", "edge")).alias("runs"))
     strips = durable(
-        texts.join(places, "doc_id").mapInArrow(
+        packed.join(places, "doc_id").mapInArrow(
             lambda b: _strips(b, threshold), "doc_id long, first int, last int, edge boolean, core long, cover long, ranks array<long>"
         )
     )
@@ -96,11 +97,26 @@ def remove_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
     in_strips = strips.where("edge").join(distinct.where("uses > 1").select("cover"), "cover").select("doc_id", "first", "last")
     whole = in_runs.union(in_strips)
     spans = whole.union(found).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return packed.join(spans, "doc_id", "left").mapInArrow(
         lambda b: _cut(b, threshold), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """UTF-8 texts in the form in which they are shuffled: much smaller than the shuffle's own codec makes them."""
+    for batch in in_slices(batches, 1):
+        raw = [t.encode() for t in batch.column(1).to_pylist()]
+        columns = [pa.array([len(r) for r in raw], pa.int32()), pa.array([pa.compress(r, "zstd", asbytes=True) for r in raw], pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "packed"])
+
+
+def _restored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
+    """Slices of documents with their bytes and a list column: ``doc_id``, bytes, list."""
+    for batch in in_slices(batches, 2, 1 << 20):
+        ids, sizes, packed, more = (c.to_pylist() for c in batch.columns)
+        yield ids, [np.frombuffer(pa.decompress(p, n, "zstd", asbytes=True), np.uint8) for p, n in zip(packed, sizes)], more
+
+
 def _one_of_each(rows: DataFrame, part: str, *columns: str) -> DataFrame:
     """Each ``cover`` with the part that all its strings share, its number of ``uses`` and one of them."""
     one = F.min(F.struct("doc_id", *columns)).alias("one")
@@ -139,9 +155,9 @@ def _strips(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
     """
     half = threshold // 2
     furthest = threshold - threshold // 4
-    for batch in in_slices(batches, 1):
-        for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes = PrefixHash(np.frombuffer(text.encode(), np.uint8))
+    for documents in _restored(batches):
+        for doc_id, data, runs in zip(*documents):
+            hashes = PrefixHash(data)
             # A row that repeats the doc_id with a shorter text has no such runs.
             runs = [r for r in runs if r["last"] + threshold < len(hashes)]
             if not runs:
@@ -170,10 +186,9 @@ def _strips(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
 
 
 def _cut(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, 1):
+    for documents in _restored(batches):
         rows = []
-        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            data = np.frombuffer(text.encode(), np.uint8)
+        for doc_id, data, spans in zip(*documents):
             change = np.zeros(len(data) + 1, np.int32)
             for span in spans or ():
                 change[min(span["first"], len(data))] += 1
