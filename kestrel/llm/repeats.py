@@ -82,17 +82,16 @@ def remove_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
     places = _mixed_groups(covers, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "lead", "edge")).alias("runs"))
     strips = durable(
         packed.join(places, "doc_id").mapInArrow(
-            lambda b: _strips(b, threshold), "doc_id long, first int, last int, edge boolean, core long, cover long, ranks array<long>"
+            lambda b: _strips(b, threshold), "doc_id long, first int, last int, edge boolean, core long, cover long"
         )
     )
-    distinct = durable(_one_of_each(strips, "core", "first"))
-    open_strips = _mixed_groups(distinct, "core").select("doc_id", "first", "cover", (F.col("uses") == 1).alias("single"))
-    positions = strips.join(open_strips, ["doc_id", "first", "cover"]).select(
-        "doc_id", F.col("single").alias("edge"), F.col("first").alias("start"), F.posexplode("ranks").alias("step", "rank")
+    distinct = durable(_one_of_each(strips, "core", "first", "last"))
+    places = _mixed_groups(distinct, "core").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "edge")).alias("strips"))
+    positions = durable(
+        packed.join(places, "doc_id").mapInArrow(lambda b: _ranked(b, threshold), "doc_id long, first int, edge boolean, rank long")
     )
     again = positions.groupBy("rank").agg(F.count("*").alias("uses")).where("uses > 1").select("rank")
-    start = (F.col("start") + F.col("step")).alias("first")
-    found = positions.where("edge").join(again, "rank").select("doc_id", start, start.alias("last"))
+    found = positions.where("edge").join(again, "rank").select("doc_id", "first", F.col("first").alias("last"))
     in_runs = runs.join(covers.where("uses > 1").select("cover"), "cover").select("doc_id", "first", "last")
     in_strips = strips.where("edge").join(distinct.where("uses > 1").select("cover"), "cover").select("doc_id", "first", "last")
     whole = in_runs.union(in_strips)
@@ -151,9 +150,7 @@ def _strips(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
     """The strips of the listed runs. They are cut at fixed distances from the anchor.
 
     ``core`` ranks the part that all strings of a whole strip share, ``cover`` what they cover of the text.
-    ``ranks`` holds the rank of each string of the run in the strip, made of the ranks of its halves.
     """
-    half = threshold // 2
     furthest = threshold - threshold // 4
     for documents in _restored(batches):
         for doc_id, data, runs in zip(*documents):
@@ -173,16 +170,27 @@ def _strips(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
             core = hashes.of(anchor - low, anchor - high + threshold)
             left, right = np.maximum(0, anchor - high), np.minimum(len(hashes) - 1, anchor - low + threshold)
             cover = hashes.of(left, right) + (anchor - left).astype(np.uint64)
-            size = end - begin + 1
-            stops = np.cumsum(size)
-            at = np.arange(stops[-1]) - np.repeat(stops - size, size) + np.repeat(begin, size)
-            ranks = mixed(hashes.of(at, at + half) * np.uint64(3) + hashes.of(at + half, at + threshold))
             columns = [
                 pa.array(np.full(len(run), doc_id)), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(edge[run]),
                 pa.array(mixed(core + strip.astype(np.uint64)).view(np.int64)), pa.array(mixed(cover + strip.astype(np.uint64)).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.append(0, stops).astype(np.int32)), pa.array(ranks.view(np.int64))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "last", "edge", "core", "cover", "ranks"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "last", "edge", "core", "cover"])
+
+
+def _ranked(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """Each position of the listed strips with its rank, made of the ranks of the two halves of its string."""
+    half = threshold // 2
+    for documents in _restored(batches):
+        for doc_id, data, strips in zip(*documents):
+            hashes = PrefixHash(data)
+            strips = [s for s in strips if s["last"] + threshold < len(hashes)]
+            if not strips:
+                continue
+            at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in strips])
+            edge = np.repeat([s["edge"] for s in strips], [s["last"] - s["first"] + 1 for s in strips])
+            ranks = mixed(hashes.of(at, at + half) * np.uint64(3) + hashes.of(at + half, at + threshold))
+            columns = [pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32)), pa.array(edge), pa.array(ranks.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "edge", "rank"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
