@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of the documents in training sequences, with their ids."""
-    return packing.pack(docs, jobs.tokenizer_file())
+    return packing.pack(docs, jobs.vocabulary_file())
 
 
 STAGES = [

@@ -16,9 +16,9 @@ LANGUAGE_SHARES = {"src/en": 0.6, "src/de": 0.14, "src/fr": 0.14, "src/es": 0.12
 QUERY_EVERY = 100
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names, as tokens by rank."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def batches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +41,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of at most 1,024 ids."""
-    pieces = packing.pack(documents(spark, data_dir), tokenizer_file())
+    pieces = packing.pack(documents(spark, data_dir), vocabulary_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -11,13 +11,16 @@ Sequences are padded to ``length``, except those whose own length is a power of
 
 from __future__ import annotations
 
-import os
+import base64
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +51,7 @@ PIECES = T.StructType(
 )
 
 
-def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024) -> DataFrame:
+def pack(documents: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
     """One row per piece of a document (``doc_id, text``) in a sequence of at most ``length`` ids.
 
     ``start`` counts the document's ids before the piece, ``offset`` those before it in its
@@ -61,8 +64,7 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024) -> DataF
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = PieceEncoder(tokenizer_file)
+        encode = encoder(ranks_file)
         context = TaskContext.get()
         first = (context.partitionId() if context else 0) << 32
         held: list[tuple[int | None, np.ndarray]] = []
@@ -85,44 +87,56 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024) -> DataF
 class PieceEncoder:
     """Ids of whole texts, each followed by ``END_ID``; words that were seen before are looked up.
 
-    Byte-level vocabularies never join a word with the blank behind it, so a text may be cut
-    before each blank that a visible character follows. Texts with runs of white space are
-    encoded in one go.
+    ``ranks_file`` lists the tokens of a byte-level vocabulary. Such a vocabulary never joins a word with
+    the blank behind it, so a text may be cut before each blank that a visible character follows.
+    Texts with runs of white space are encoded in one go.
     """
 
-    KNOWN_WORDS = 400_000
+    KNOWN_WORDS = 1_000_000
+    END_OF_TEXT = "<|endoftext|>"
+    #: How the vocabulary splits texts before it merges bytes.
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     _spaced = re.compile(r" (?=\s|\Z)")
 
-    def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, ranks_file: str) -> None:
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {self.END_OF_TEXT: len(ranks)}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._known: dict[str, bytes] = {}
-        size = self._tokenizer.get_vocab_size()
-        tokens = (self._tokenizer.id_to_token(i) or "" for i in range(size))
-        #: By id: whether the token closes a sentence or a line (``Ċ`` stands for a line break).
-        self.ends_sentence = np.array([t[-1:] in (".", "!", "?", "Ċ") for t in tokens])
+        #: By id: whether the token closes a sentence or a line.
+        self.ends_sentence = np.zeros(len(ranks) + 1, bool)
+        self.ends_sentence[[rank for token, rank in ranks.items() if token[-1:] in b".!?\n"]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        if self.END_OF_TEXT in text:
+            ids = self._encoding.encode(text, allowed_special="all")
+        else:
+            ids = self._encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        end = np.asarray([END_ID], dtype="<u4").tobytes()
+        end = array("I", [END_ID]).tobytes()
         if len(self._known) > self.KNOWN_WORDS:
             self._known.clear()
         known = self._known
         for text in texts:
             if self._spaced.search(text):
-                ids = self._encode([text])[0]
+                ids = self._encode(text)
             else:
                 head, *words = text.split(" ")
-                if new := [w for w in {*words} if w not in known]:
-                    known.update(zip(new, self._encode([f" {w}" for w in new])))
-                ids = (self._encode([head])[0] if head else b"") + b"".join(map(known.__getitem__, words))
+                for word in {*words} - known.keys():
+                    known[word] = self._encode(f" {word}")
+                ids = self._encode(head) + b"".join(map(known.__getitem__, words))
             yield np.frombuffer(ids + end, dtype="<u4")
 
 
+@cache
+def encoder(ranks_file: str) -> PieceEncoder:
+    """The encoder of a vocabulary, kept for the later tasks of a Python worker."""
+    return PieceEncoder(ranks_file)
+
+
 def cut_points(ends: np.ndarray, sentence: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where a stream may be cut, and what each cut costs.
 
