@@ -31,10 +31,19 @@ ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 def with_watermark_column(
     rows: DataFrame, order: str, delay_ms: int = 2000, ts: str = "timestamp", name: str = "watermark_ms"
 ) -> DataFrame:
-    """Add ``event_time_ms`` (``ts`` seconds * 1000) and the watermark before each row."""
-    with_time = rows.withColumn("event_time_ms", F.col(ts) * F.lit(1000))
-    out = running(with_time, [], order, [Running("_max_before", F.col("event_time_ms"), "max")], exclusive=True)
-    return out.withColumn(name, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
+    """Add ``event_time_ms`` (``ts`` seconds * 1000) and the watermark before each row.
+
+    Either is null where milliseconds do not fit a bigint.
+    """
+    out = _with_newest_before(rows, order, ts)
+    watermark = F.try_subtract(F.try_multiply("_newest_before", F.lit(1000)), F.lit(delay_ms))
+    with_time = out.withColumn("event_time_ms", F.try_multiply(ts, F.lit(1000)))
+    return with_time.withColumn(name, watermark).drop("_newest_before")
+
+
+def _with_newest_before(rows: DataFrame, order: str, ts: str) -> DataFrame:
+    """Add ``_newest_before``: the highest ``ts`` (s) of all earlier rows."""
+    return running(rows, [], order, [Running("_newest_before", F.col(ts), "max")], exclusive=True)
 
 
 def ascending_violations(rows: DataFrame, order: str = "seq", ts: str = "timestamp") -> DataFrame:
@@ -56,18 +65,27 @@ def classify_lateness(
     lateness_ms: int = 60_000,
     ts: str = "timestamp",
 ) -> DataFrame:
-    """Add ``window_start`` (s), ``watermark_ms`` and ``class`` to every reading."""
-    marked = with_watermark_column(rows, order, delay_ms, ts)
-    size_ms = size_s * 1000
-    start_ms = F.col("event_time_ms") - F.pmod(F.col("event_time_ms"), F.lit(size_ms))
-    end_ms = start_ms + F.lit(size_ms)
-    wm = F.col("watermark_ms")
+    """Add ``window_start`` (s), ``event_time_ms``, ``watermark_ms`` and ``class`` to every reading.
+
+    Times are compared as decimals, so any bigint timestamp has a class; a column is null where its
+    own value does not fit a bigint.
+    """
+    marked = _with_newest_before(rows, order, ts)
+    seconds = F.col(ts).cast("decimal(20,0)") - F.pmod(F.col(ts), F.lit(size_s))
+    last_ms = (seconds + F.lit(size_s)) * F.lit(1000) - F.lit(1)
+    wm = F.col("_newest_before").cast("decimal(20,0)") * F.lit(1000) - F.lit(delay_ms)
     cls = (
-        F.when(wm.isNull() | (wm < end_ms - 1), F.lit(ON_TIME))
-        .when(wm < end_ms - 1 + F.lit(lateness_ms), F.lit(REFIRE))
+        F.when(wm.isNull() | (wm < last_ms), F.lit(ON_TIME))
+        .when(wm < last_ms + F.lit(lateness_ms), F.lit(REFIRE))
         .otherwise(F.lit(LATE))
     )
-    return marked.withColumn("window_start", F.floor(start_ms / 1000).cast("bigint")).withColumn("class", cls)
+    return marked.select(
+        *rows.columns,
+        F.try_multiply(ts, F.lit(1000)).alias("event_time_ms"),
+        wm.try_cast("bigint").alias("watermark_ms"),
+        seconds.try_cast("bigint").alias("window_start"),
+        cls.alias("class"),
+    )
 
 
 def coldest_with_lateness(classified: DataFrame, order: str = "line_id", key: str = "id") -> DataFrame:
