@@ -125,7 +125,7 @@ class PieceEncoder:
                 ids = self._encode(text)
             else:
                 head, *words = text.split(" ")
-                for word in {*words} - known.keys():
+                for word in [w for w in {*words} if w not in known]:
                     known[word] = self._encode(f" {word}")
                 ids = self._encode(head) + b"".join(map(known.__getitem__, words))
             yield np.frombuffer(ids + end, dtype="<u4")
