@@ -8,9 +8,8 @@ an unpartitioned window moves everything to a single task.
 
 The operators here use a two-level scan instead:
 
-1. ``with_order_buckets`` cuts the rows into ranges of the order column (arrival
-   buckets) sized from a count per coarse range, so each bucket holds about
-   ``rows_per_bucket`` rows. Small inputs get no buckets and use the plain window.
+1. ``with_order_buckets`` cuts the rows at quantiles of the order column into arrival
+   buckets of about ``rows_per_bucket`` rows. A small input is one bucket.
 2. ``running`` computes each aggregate within ``(key, bucket)`` groups, which spreads
    a hot key over many tasks; it aggregates each group to one summary row, takes the
    prefix over earlier buckets of the key on that small table, and adds it back.
@@ -26,6 +25,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,43 +59,31 @@ def _combine(how: str, before: Column, local: Column) -> Column:
     return F.least(before, local)
 
 
-COARSE_RANGES = 1024
+#: Buckets grow beyond their usual size when an input would need more than this many.
+MAX_BUCKETS = 10_000
 
 
 def with_order_buckets(df: DataFrame, order: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``BUCKET``, a range bucket of ``order`` that never decreases with it.
 
-    Buckets hold about ``rows_per_bucket`` rows whatever the gaps between order values:
-    the order range is cut into ``COARSE_RANGES`` equal-width ranges and each range's rows
-    are counted; a row's approximate position in the whole order is the count of earlier
-    ranges plus its share of its own range, and buckets cut that position every
-    ``rows_per_bucket`` rows. When the whole input fits in one bucket, the frame is
-    returned unchanged and the scans use plain windows.
+    Buckets hold about ``rows_per_bucket`` rows, and at most half as many again, however the order
+    values are spread: they are cut at quantiles, whose rank error is a quarter of a bucket. Only
+    equal order values stay together in any number. Rows without an order value come first.
 
-    Small jobs run here: a row count and, only when buckets are needed, the order range
-    and a count per coarse range. At most ``COARSE_RANGES`` rows reach the Spark driver.
+    Two small jobs run here, a row count and the quantiles of the order column. The Spark driver
+    gets one number per bucket.
     """
     limit = rows_per_bucket or session.rows_per_bucket(df.sparkSession)
-    rows = df.count()
-    if not rows or math.ceil(rows / limit) <= 1:
-        return df
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    span = float(hi - lo + 1)
-    # In doubles, so that order values spanning the whole bigint range cannot overflow;
-    # the position only needs to grow with the order value.
-    position = (F.col(order).cast("double") - F.lit(float(lo))) * F.lit(COARSE_RANGES / span)
-    coarse = F.least(F.floor(position).cast("int"), F.lit(COARSE_RANGES - 1))
-    counts = dict(df.groupBy(coarse.alias("c")).count().collect())
-    before, total = [], 0
-    for c in range(COARSE_RANGES):
-        before.append(total)
-        total += counts.get(c, 0)
-    starts = F.element_at(F.array(*[F.lit(float(v)) for v in before]), coarse + 1)
-    sizes = F.element_at(F.array(*[F.lit(float(counts.get(c, 0))) for c in range(COARSE_RANGES)]), coarse + 1)
-    # Approximate cumulative row position: rows of earlier ranges plus this row's share of
-    # its own range, assuming even spacing inside one coarse range.
-    rank = starts + (position - coarse) * sizes
-    return df.withColumn(BUCKET, F.floor(rank / F.lit(float(limit))).cast("int"))
+    buckets = min(math.ceil(df.count() / limit), MAX_BUCKETS)
+    cuts = []
+    if buckets > 1:
+        shares = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(df.approxQuantile(order, shares, 1 / (4 * buckets))))
+    if not cuts:
+        return df.withColumn(BUCKET, F.lit(0))
+    splits = [-math.inf, *cuts, math.inf]
+    cut = Bucketizer(splits=splits, inputCol=order, outputCol=BUCKET, handleInvalid="keep").transform(df)
+    return cut.withColumn(BUCKET, F.coalesce(F.col(BUCKET).cast("int"), F.lit(-1)))
 
 
 def has_buckets(df: DataFrame) -> bool:
@@ -122,40 +110,24 @@ def running(
             "*", *[_AGGREGATE[a.how](a.value).over(window).alias(a.name) for a in aggregates]
         )
 
-    columns = df.columns
-    within = Window.partitionBy(*keys, BUCKET).orderBy(order)
-    inclusive = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_window = within.rowsBetween(Window.unboundedPreceding, frame_end)
-    local = df.select(
+    # Null-safe forms of the keys, so that the join can use the partitioning of the window.
+    parts = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))] + [BUCKET]
+    rows = df.select(
         "*",
-        *[_AGGREGATE[a.how](a.value).over(local_window).alias(f"_l_{a.name}") for a in aggregates],
-        *[_AGGREGATE[a.how](a.value).over(inclusive).alias(f"_i_{a.name}") for a in aggregates if exclusive],
+        *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_k{i}") for i, k in enumerate(keys)],
+        *[F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)],
     )
-    # A bucket's summary is the inclusive running value at its last row. Taking it from the
-    # scanned rows keeps one shuffle of the input, read by both branches, and one scan of
-    # the source; the summary has one row per (key, bucket).
-    summary = local.groupBy(*keys, BUCKET).agg(
-        *[
-            F.max_by(F.col(f"_i_{a.name}" if exclusive else f"_l_{a.name}"), F.col(order)).alias(f"_s_{a.name}")
-            for a in aggregates
-        ]
-    )
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per key and bucket, combined before it is shuffled.
+    summary = rows.groupBy(*parts).agg(*[_AGGREGATE[a.how](a.value).alias(f"_s_{a.name}") for a in aggregates])
+    earlier = Window.partitionBy(*parts[:-1]).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col(BUCKET).alias("_kb"),
-        *[_AGGREGATE[a.how](F.col(f"_s_{a.name}")).over(earlier).alias(f"_p_{a.name}") for a in aggregates],
+        *parts, *[_AGGREGATE[a.how](f"_s_{a.name}").over(earlier).alias(f"_p_{a.name}") for a in aggregates]
     )
-    condition = [local[BUCKET].eqNullSafe(prefix["_kb"])] + [
-        local[k].eqNullSafe(prefix[f"_k{i}"]) for i, k in enumerate(keys)
-    ]
-    joined = local.join(prefix, condition, "inner")
-    return joined.select(
-        *[local[c] for c in columns],
-        *[
-            _combine(a.how, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
-            for a in aggregates
-        ],
+    within = Window.partitionBy(*parts).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = rows.select("*", *[_AGGREGATE[a.how](a.value).over(within).alias(f"_l_{a.name}") for a in aggregates])
+    return local.join(prefix, parts).select(
+        *df.columns,
+        *[_combine(a.how, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in aggregates],
     )
 
 

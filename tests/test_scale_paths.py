@@ -75,6 +75,51 @@ def test_buckets_cover_extreme_order_values(spark):
     close_rows(got.collect(), plain.collect())
 
 
+@pytest.mark.parametrize(
+    "values",
+    [[*range(10_000), 2**60], [p * 2**40 + o for p in range(3) for o in range(10_000)]],
+    ids=["far outlier", "partition and offset"],
+)
+def test_buckets_stay_small_with_gaps_in_the_order(spark, values):
+    from kestrel.operators.scan import with_order_buckets
+
+    rows = spark.createDataFrame([(v,) for v in values], "seq long")
+    sizes = with_order_buckets(rows, "seq", rows_per_bucket=1000).groupBy(BUCKET).count().collect()
+    assert max(s["count"] for s in sizes) <= 2000
+
+
+def test_scan_shuffles_whole_rows_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kestrel import sources
+    from kestrel.operators.scan import Running, running, with_order_buckets
+
+    rows = with_order_buckets(sources.readings(spark, sf001), "seq", rows_per_bucket=5000)
+    hottest = Running("hottest", F.col("temperature"), "max")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = running(rows, ["id"], "seq", [hottest])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The rows, the partial summaries, the summaries of a key, and the prefixes to be joined.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) <= 4
+    joined = plan[plan.index("SortMergeJoin") :]
+    assert joined.index("Window") < joined.index("Exchange")
+
+
+def test_null_keys_are_one_key(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.scan import Running, running, with_order_buckets
+
+    rows = spark.createDataFrame([(i, None if i % 2 else "") for i in range(100)], "seq long, id string")
+    count = Running("n", F.lit(1).cast("bigint"), "sum")
+    got = running(with_order_buckets(rows, "seq", rows_per_bucket=10), ["id"], "seq", [count])
+    assert {r["seq"]: r["n"] for r in got.collect()} == {i: i // 2 + 1 for i in range(100)}
+
+
 def test_rise_alert_with_runs_split_over_units(spark, sf001):
     from kestrel.operators.alerts import RISE_CHUNK_ROWS_CONF
 
