@@ -1,4 +1,4 @@
-"""Redistribution of rows over tasks: random, by key, or into one task.
+"""Redistribution of rows over tasks: random or by key.
 
 Rows are never changed; only their placement is. ``task`` (``spark_partition_id``) can be
 attached to check the placement laws.
@@ -23,15 +23,6 @@ def by_key(rows: DataFrame, key: str = "id", partitions: int | None = None) -> D
     return rows.repartition(key)
 
 
-def single_task(rows: DataFrame) -> DataFrame:
-    """All rows in one task; the work before this step stays parallel.
-
-    ``repartition(1)`` shuffles into one task, where ``coalesce(1)`` would also pull the
-    upstream work into that task. Use it only on results small enough for one task.
-    """
-    return rows.repartition(1)
-
-
 def with_task(rows: DataFrame, name: str = "task") -> DataFrame:
     """Attach the id of the task holding each row."""
     return rows.withColumn(name, F.spark_partition_id())

@@ -52,60 +52,7 @@ def tumbling_sum(
     )
 
 
-WindowFunction = Callable[[str, int, int, dict], list[tuple]]
-
-
 def apply_window_function(
-    rows: DataFrame,
-    fn: WindowFunction,
-    output_schema: str,
-    columns: list[str],
-    clock: str = "arrived_at",
-    size: str = "15 seconds",
-    key: str = "id",
-) -> DataFrame:
-    """Hand each key's complete window to ``fn(key, start_ms, end_ms, window)``.
-
-    ``window`` maps each of ``columns`` to a numpy array holding that column for all rows
-    of the window, in arrival order of the gathered list; the bounds are epoch
-    milliseconds. ``fn`` returns the window's output rows as tuples matching
-    ``output_schema`` (a DDL string). Rows are gathered per window JVM-side with one
-    ``collect_list`` per column, and many windows travel to Python in one Arrow batch as
-    flat arrays, so there is no per-window task, pandas frame or Python object per row.
-    A window holds only the rows of one key within its time span.
-    """
-    gathered = rows.groupBy(key, F.window(clock, size).alias("w")).agg(
-        *[F.collect_list(c).alias(c) for c in columns]
-    ).select(
-        F.col(key).alias("_key"),
-        F.unix_millis(F.col("w.start")).alias("_start_ms"),
-        F.unix_millis(F.col("w.end")).alias("_end_ms"),
-        *columns,
-    )
-    names = [field.name for field in T._parse_datatype_string(output_schema).fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out: list[tuple] = []
-            lists = [batch[c].tolist() for c in columns]
-            for i, (k, start_ms, end_ms) in enumerate(
-                zip(batch["_key"].tolist(), batch["_start_ms"].tolist(), batch["_end_ms"].tolist())
-            ):
-                window = {c: values[i] for c, values in zip(columns, lists)}
-                out.extend(fn(k, start_ms, end_ms, window))
-            yield pd.DataFrame.from_records(out, columns=names)
-
-    ensure_importable(rows.sparkSession)
-    return gathered.mapInPandas(run, output_schema)
-
-
-def count_rows_window_function(key, start_ms, end_ms, window):
-    """The example window function: ``(key, window end in ms, number of rows)``."""
-    first = next(iter(window.values()))
-    return [(key, end_ms, len(first))]
-
-
-def apply_window_batches(
     rows: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     output_schema: str,
@@ -113,22 +60,26 @@ def apply_window_batches(
     clock: str = "arrived_at",
     size: str = "15 seconds",
     key: str = "id",
+    order: str = "line_id",
 ) -> DataFrame:
-    """Whole-window functions applied to many windows at once.
+    """Whole-window functions, applied to many windows at once.
 
-    ``fn`` receives a pandas frame with one row per complete window: ``key``,
-    ``start_ms``, ``end_ms`` and, per name in ``columns``, the list of that column's
-    values over the window's rows. It returns the output rows of all those windows. The
-    gathering is the same as in ``apply_window_function``; only the Python call is per
-    batch of windows instead of per window.
+    ``fn`` receives a pandas frame with one row per complete window: ``key``, ``start_ms``,
+    ``end_ms`` and, per name in ``columns``, the list of that column's values over the window's
+    rows. The lists of a window are equally long and follow ``order``; a null keeps its place (as
+    NaN among numbers). ``fn`` returns the output rows of all those windows. A window holds only
+    the rows of one key within its time span; name only the columns that ``fn`` uses.
     """
-    gathered = rows.groupBy(key, F.window(clock, size).alias("w")).agg(
-        *[F.collect_list(c).alias(c) for c in columns]
-    ).select(
-        F.col(key).alias("key"),
-        F.unix_millis(F.col("w.start")).alias("start_ms"),
-        F.unix_millis(F.col("w.end")).alias("end_ms"),
-        *columns,
+    row = F.struct(F.col(order).alias("_order"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)])
+    gathered = (
+        rows.groupBy(key, F.window(clock, size).alias("w"))
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .select(
+            F.col(key).alias("key"),
+            F.unix_millis(F.col("w.start")).alias("start_ms"),
+            F.unix_millis(F.col("w.end")).alias("end_ms"),
+            *[F.col(f"rows._{i}").alias(c) for i, c in enumerate(columns)],
+        )
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

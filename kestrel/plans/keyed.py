@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kestrel import sources
 from kestrel.operators import keyed, routing
-from kestrel.operators.partitioning import by_key, single_task, spread_random
 from kestrel.operators.scan import Running, running
 from kestrel.plans.common import ordered_readings, valid_lines
 from kestrel.plans.ingest import VALID_SENSOR_LINES_SQL
@@ -69,17 +68,6 @@ def side_output_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_by_temperature(rows)
 
 
-def repartition_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings redistributed three ways (random, by key, one task), tagged by ``mode``."""
-    rows = sources.readings(spark, data_dir)
-    tagged = [
-        spread_random(rows).withColumn("mode", F.lit("random")),
-        by_key(rows, "id").withColumn("mode", F.lit("by_key")),
-        single_task(rows).withColumn("mode", F.lit("global")),
-    ]
-    return routing.union_all(*tagged).select("mode", "seq", "id", "timestamp", "temperature")
-
-
 # DuckDB statements; each states what the job of the same name returns. NaN is tested
 # through a text round trip, which DuckDB's column statistics cannot fold away.
 KEYED_COUNT_SQL = f"""

@@ -28,11 +28,11 @@ def tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole-window function per sensor and 15 s of arrival time: ``id, window_end_ms, count``."""
     rows = valid_lines(spark, data_dir, keep=("line_id", "arrived_at"))
-    return windows.apply_window_batches(
+    return windows.apply_window_function(
         rows,
         windows.count_rows_per_window,
         "id string, window_end_ms bigint, count int",
-        columns=["line_id", "timestamp", "temperature"],
+        columns=["line_id"],
         clock="arrived_at",
         size="15 seconds",
     )

@@ -27,7 +27,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every word occurrence, in line order, the count of that word so far.
 
-    This is the batch form of the streaming job in ``kestrel.streaming.words``; both give
+    This is the batch form of the streaming job in ``kestrel.streaming.jobs``; both give
     ``line_id, pos, word, count``.
     """
     lines = with_order_buckets(sources.word_lines(spark, data_dir), "line_id")
@@ -37,7 +37,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-total table after all word lines: ``word, count``.
 
-    The streaming job in ``kestrel.streaming.words`` keeps this table up to date batch by
+    The streaming job in ``kestrel.streaming.jobs`` keeps this table up to date batch by
     batch; after the whole input it equals the batch word count.
     """
     return text.word_count(sources.word_lines(spark, data_dir))

@@ -3,7 +3,7 @@
 Each micro-batch runs in ``foreachBatch`` with the batch form's rules (see
 ``kestrel.operators.lateness``) and two pieces of state carried from earlier batches:
 
-* ``top``: the highest event time seen so far, from which every reading's watermark
+* ``top``: the highest event time (s) seen so far, from which every reading's watermark
   is the larger of it and the batch's own earlier readings, less the delay;
 * ``windows``: the open windows per sensor and window start: the coldest on-time
   reading, the coldest on-time or re-firing reading, and whether the window fired.
@@ -35,11 +35,15 @@ def _shown() -> F.Column:
     )
 
 
+def _millis(seconds: F.Column) -> F.Column:
+    return seconds.cast("decimal(21,0)") * F.lit(1000)
+
+
 def _rows(frame: DataFrame, tag: str, trigger: F.Column, best: str) -> DataFrame:
     return frame.select(
         F.lit(tag).alias("tag"),
         "id",
-        "window_start",
+        F.col("window_start").try_cast("bigint").alias("window_start"),
         trigger.cast("bigint").alias("trigger"),
         F.col(f"{best}.o").alias("line_id"),
         F.col(f"{best}.ts").alias("timestamp"),
@@ -60,7 +64,7 @@ class LatenessWindowBatches:
     ):
         self.output_dir = output_dir.rstrip("/")
         self.state_dir = state_dir.rstrip("/")
-        self.size_ms = size_s * 1000
+        self.size_s = size_s
         self.delay_ms = delay_ms
         self.lateness_ms = lateness_ms
 
@@ -79,7 +83,7 @@ class LatenessWindowBatches:
 
     def _empty_windows(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
-            [], f"id string, window_start bigint, best_on_time {SHOWN}, best_all {SHOWN}, fired boolean"
+            [], f"id string, window_start decimal(20,0), best_on_time {SHOWN}, best_all {SHOWN}, fired boolean"
         )
 
     # -- one micro-batch ---------------------------------------------------------------
@@ -89,18 +93,18 @@ class LatenessWindowBatches:
         if windows is None:
             windows = self._empty_windows(spark)
         rows = valid_readings(parse_lines(with_order_buckets(lines, "line_id")))
-        rows = rows.withColumn("event_time_ms", F.col("timestamp") * F.lit(1000))
-        marked = running(rows, [], "line_id", [Running("_before", F.col("event_time_ms"), "max")], exclusive=True)
+        marked = running(rows, [], "line_id", [Running("_before", F.col("timestamp"), "max")], exclusive=True)
         carried = F.lit(top).cast("bigint")
-        wm = F.greatest(F.col("_before"), carried) - F.lit(self.delay_ms)
-        start_ms = F.col("event_time_ms") - F.pmod(F.col("event_time_ms"), F.lit(self.size_ms))
-        end_ms = start_ms + F.lit(self.size_ms)
+        # Milliseconds are decimals, since those of a valid timestamp may not fit a bigint.
+        wm = _millis(F.greatest(F.col("_before"), carried)) - F.lit(self.delay_ms)
+        start = F.col("timestamp").cast("decimal(20,0)") - F.pmod(F.col("timestamp"), F.lit(self.size_s))
+        end_ms = _millis(start + F.lit(self.size_s))
         classified = marked.select(
             "line_id",
             "id",
             "timestamp",
             "temperature",
-            F.floor(start_ms / 1000).cast("bigint").alias("window_start"),
+            start.cast("decimal(20,0)").alias("window_start"),
             F.when(wm.isNull() | (wm < end_ms - 1), F.lit(ON_TIME))
             .when(wm < end_ms - 1 + F.lit(self.lateness_ms), F.lit(REFIRE))
             .otherwise(F.lit(LATE))
@@ -110,7 +114,7 @@ class LatenessWindowBatches:
         # copy is recomputed from the replayable source.
         classified.persist()
 
-        batch_top = rows.agg(F.max("event_time_ms")).collect()[0][0]
+        batch_top = rows.agg(F.max("timestamp")).collect()[0][0]
         seen = [v for v in (top, batch_top) if v is not None]
         new_top = max(seen) if seen else None
 
@@ -140,8 +144,8 @@ class LatenessWindowBatches:
             F.least("best_all", "all_batch").alias("best_all"),
             F.coalesce(F.col("fired"), F.lit(False)).alias("was_fired"),
         )
-        end_col = (F.col("window_start") * 1000) + F.lit(self.size_ms)
-        wm_after = F.lit(None if new_top is None else new_top - self.delay_ms).cast("bigint")
+        end_col = _millis(F.col("window_start") + F.lit(self.size_s))
+        wm_after = _millis(F.lit(new_top)) - F.lit(self.delay_ms)
         closes = wm_after.isNotNull() & (end_col - 1 <= wm_after)
         fired_now = merged.where(~F.col("was_fired") & closes & F.col("best_on_time").isNotNull())
         output = (

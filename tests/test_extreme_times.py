@@ -2,6 +2,8 @@
 
 from kestrel.operators.alerts import timer_rows
 from kestrel.operators.lateness import classify_lateness, coldest_with_lateness, with_watermark_column
+from kestrel.streaming.lateness import LatenessWindowBatches, read_output
+from tests.helpers import same_rows
 
 LOW, HIGH = -(2**63), 2**63 - 1
 
@@ -23,3 +25,12 @@ def test_timers(spark):
     rows = readings(spark).selectExpr("*", "timestamp'2026-03-01 00:00:00' AS arrived_at")
     fired = [r.fire_ms for r in timer_rows(rows).collect() if r.kind == "event_timer"]
     assert sorted(fired, key=str) == [110_000, 140_000, None]
+
+
+def test_lateness_stream_equals_batch(spark, tmp_path):
+    lines = readings(spark).selectExpr("line_id", "concat_ws(',', id, timestamp, temperature) AS value")
+    writer = LatenessWindowBatches(str(tmp_path / "out"), str(tmp_path / "state"))
+    writer(lines.where("line_id <= 2"), 0)
+    writer(lines.where("line_id > 2"), 1)
+    got = read_output(spark, writer.output_dir).unionByName(writer.flush(spark))
+    same_rows(got.collect(), coldest_with_lateness(classify_lateness(readings(spark), "line_id")).collect())

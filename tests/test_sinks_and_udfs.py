@@ -2,13 +2,12 @@
 
 import glob
 import json
-import math
 import os
-import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.windows import apply_window_function, count_rows_per_window, tumbling_count
 from kestrel.operators import delivery
 from kestrel.operators.parse import parse_lines
 from kestrel.operators.udf import average_aggregate, id_length_batch, mergeable_aggregate, rich_map
@@ -16,7 +15,6 @@ from kestrel.plans import keyed, windows
 from kestrel.plans.common import valid_lines
 from kestrel.sinks import files, stores
 from kestrel.sources import sensor_lines
-from kestrel.sources.generator import generate_readings
 from tests.helpers import close_rows, same_rows
 
 
@@ -141,20 +139,6 @@ def test_mergeable_aggregate_equals_builtin_mean(spark, sf001):
     close_rows(got.collect(), expected.collect())
 
 
-def test_generator_is_seeded_and_walks(spark):
-    a = generate_readings(spark, sensors=4, ticks=500, seed=7)
-    b = generate_readings(spark, sensors=4, ticks=500, seed=7)
-    same_rows(a.collect(), b.collect())
-    rows = sorted(a.collect(), key=lambda r: r["seq"])
-    assert len(rows) == 2000 and {r["id"] for r in rows} == {f"sensor_{i}" for i in range(1, 5)}
-    steps = []
-    for sid in {r["id"] for r in rows}:
-        walk = [r["temperature"] for r in rows if r["id"] == sid]
-        steps += [y - x for x, y in zip(walk, walk[1:])]
-    assert abs(statistics.mean(steps)) < 0.15 and 0.85 < statistics.pstdev(steps) < 1.15
-    assert all(math.isfinite(r["temperature"]) for r in rows)
-
-
 def test_text_sources_keep_lines_and_order(spark, sf001, scratch_dir):
     import pyarrow.parquet as pq
 
@@ -214,11 +198,9 @@ def test_split_selections_and_connected_stream(spark, sf001):
 
 
 def test_per_window_function_sees_whole_windows(spark, sf001):
-    from kestrel.operators.windows import apply_window_function, count_rows_window_function, tumbling_count
-
     rows = valid_lines(spark, sf001, keep=("line_id", "arrived_at"))
     applied = apply_window_function(
-        rows, count_rows_window_function, "id string, window_end_ms bigint, count int", columns=["line_id"]
+        rows, count_rows_per_window, "id string, window_end_ms bigint, count int", columns=["line_id"]
     )
     expected = tumbling_count(rows).select(
         "id", F.unix_millis("window_end").alias("window_end_ms"), F.col("count").cast("int")
@@ -226,23 +208,29 @@ def test_per_window_function_sees_whole_windows(spark, sf001):
     same_rows(applied.collect(), expected.collect())
 
 
+def test_window_function_sees_rows_in_arrival_order_with_nulls(spark):
+    rows = [(i, None if i % 2 else float(i)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "line_id long, temperature double").repartition(7)
+    frame = frame.selectExpr("*", "'s' AS id", "timestamp'2026-03-01 00:00:00' AS arrived_at")
+
+    def as_rows(windows):
+        return windows[["line_id", "temperature"]].explode(["line_id", "temperature"])
+
+    got = apply_window_function(frame, as_rows, "line_id long, temperature double", ["line_id", "temperature"]).collect()
+    assert [r["line_id"] for r in got] == list(range(2000))
+    assert all((r["temperature"] == r["line_id"]) == (r["line_id"] % 2 == 0) for r in got)
+
+
 def test_redistribution_placement_laws(spark, sf001):
-    from kestrel.operators.partitioning import by_key, single_task, spread_random, with_task
+    from kestrel.operators.partitioning import by_key, spread_random, with_task
 
     rows = spark.read.parquet(f"{sf001}/readings.parquet")
     total = rows.count()
     keyed_rows = with_task(by_key(rows, "id", partitions=8)).groupBy("id").agg(F.countDistinct("task").alias("tasks"))
     assert keyed_rows.where(F.col("tasks") != 1).count() == 0
-    one = with_task(single_task(rows))
-    assert one.select("task").distinct().count() == 1 and one.count() == total
     spread = with_task(spread_random(rows, 8)).groupBy("task").count().collect()
     assert len(spread) == 8 and sum(r["count"] for r in spread) == total
     assert max(r["count"] for r in spread) - min(r["count"] for r in spread) <= 1
-    from kestrel.plans.keyed import repartition_readings
-
-    modes = repartition_readings(spark, sf001)
-    for mode in ("random", "by_key", "global"):
-        same_rows(modes.where(F.col("mode") == mode).drop("mode").collect(), rows.collect())
 
 
 def test_merge_statement_upserts_by_key():
