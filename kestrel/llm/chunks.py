@@ -57,20 +57,20 @@ def repeated_passages(documents: DataFrame, passage_bytes: int = PASSAGE_BYTES)
     """
     ensure_importable(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    chunks = texts.mapInArrow(_chunks, "doc_id long, number int, start int, size int, digest long")
+    chunks = texts.mapInArrow(_chunks, "doc_id long, start int, size int, digest long")
     first = (
-        chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("uses"))
-        .where("uses > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.number").alias("first_number"))
+        chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("uses"))
+        .where("uses > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
     later = (
         chunks.join(first, "digest")
-        .where(~(F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("number") == F.col("first_number"))))
-        .dropDuplicates(["doc_id", "number"])
+        .where(~(F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("start") == F.col("first_start"))))
+        .dropDuplicates(["doc_id", "start"])
     )
-    # Chunks of one run have the same distance between their number and their rank among those found.
-    in_text = Window.partitionBy("doc_id").orderBy("number")
+    # Chunks of one run end equally far beyond the bytes found up to there.
+    in_text = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        later.withColumn("run", F.col("number") - F.row_number().over(in_text))
+        later.withColumn("run", F.col("start") + F.col("size") - F.sum("size").over(in_text))
         .groupBy("doc_id", "run", "first_doc_id")
         .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("size").alias("bytes"))
         .groupBy("doc_id", "run")
@@ -103,7 +103,7 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "number", "start", "size", "digest"]
+    names = ["doc_id", "start", "size", "digest"]
     for batch in in_slices(batches, 1):
         ids, found = [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -113,8 +113,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = boundaries(data)
             starts = np.append(0, ends[:-1])
             ids += [doc_id] * len(ends)
-            found.append((np.arange(len(ends)), starts, ends - starts, PrefixHash(data).of(starts, ends)))
-        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 4
-        kinds = (pa.int32(), pa.int32(), pa.int32())
-        arrays = [pa.array(c.astype(np.int32), k) for c, k in zip(columns[:3], kinds)]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *arrays, pa.array(columns[3].view(np.int64))], names=names)
+            found.append((starts, ends - starts, PrefixHash(data).of(starts, ends)))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
+        arrays = [pa.array(c.astype(np.int32)) for c in columns[:2]]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *arrays, pa.array(columns[2].view(np.int64))], names=names)
