@@ -6,16 +6,21 @@ caller passes, so no connection is opened on the Spark driver and any client lib
 can be used; connection details are arguments, never built in.
 
 Replays are safe: hash fields and upserted rows are keyed, search documents carry their
-own ids, and the SQL upsert runs as one statement in one transaction.
+own ids, the SQL upsert runs as one statement in one transaction, and topic records name
+their input row in headers. ``kestrel.streaming.deliveries`` runs the writers on streams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import Any, Protocol
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.operators.delivery import nan_as_null
 from kestrel.session import ensure_importable
 
 
@@ -108,20 +113,19 @@ def upsert_jdbc(
     key: str,
     value: str,
     properties: dict[str, str],
-    staging_table: str | None = None,
-    merge_sql: str | None = None,
+    merge: Callable[[str, str, str, str], str] = merge_statement,
 ) -> None:
-    """Merge one row per key into a SQL table atomically.
+    """Merge one row per key into a SQL table atomically; a NaN value is stored as null.
 
-    The rows go to a staging table with Spark's JDBC writer (in parallel, in bulk); one
-    ``MERGE`` then updates matching keys and inserts the others inside a single
+    The rows go to a staging table of this run's own with Spark's JDBC writer (in parallel, in
+    bulk); one ``MERGE`` then updates matching keys and inserts the others inside a single
     transaction on the database, so readers see the old or the new table, never a mix.
-    ``merge_sql`` overrides the statement for databases without ``MERGE`` (for example
-    MySQL's ``INSERT ... ON DUPLICATE KEY UPDATE``). Needs the JDBC driver on the classpath.
+    ``merge`` gives the statement for databases without ``MERGE`` (for example MySQL's
+    ``INSERT ... ON DUPLICATE KEY UPDATE``). Needs the JDBC driver on the classpath.
     """
-    staging = staging_table or f"{table}_staging"
-    updates.select(key, value).write.jdbc(url, staging, mode="overwrite", properties=properties)
-    statement = merge_sql or merge_statement(table, staging, key, value)
+    staging = staging_name(table)
+    stored = updates.select(key, nan_as_null(F.col(value)).alias(value))
+    stored.write.jdbc(url, staging, mode="error", properties=properties)
     jvm = updates.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -129,7 +133,9 @@ def upsert_jdbc(
     connection = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         connection.setAutoCommit(False)
-        connection.createStatement().executeUpdate(statement)
+        connection.createStatement().executeUpdate(merge(table, staging, key, value))
+        connection.commit()
+        connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
         connection.commit()
     except Exception:
         connection.rollback()
@@ -138,22 +144,39 @@ def upsert_jdbc(
         connection.close()
 
 
-def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Produce the ``value`` column to a Kafka topic with no key (needs ``spark-sql-kafka``)."""
+def staging_name(table: str) -> str:
+    """A name for a staging table that no other run uses."""
+    return f"{table}_staging_{uuid.uuid4().hex[:12]}"
+
+
+def topic_records(messages: DataFrame, position: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
+    """Kafka records without a key: ``value`` and ``headers`` that name the input row.
+
+    Kafka's sink may produce a record again after a failure. Both copies carry the same headers
+    ``source-<column>``, one for each column of ``position``, so consumers can tell a repeat from
+    a new message.
+    """
+    headers = [
+        F.struct(F.lit(f"source-{c}").alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+        for c in position
+    ]
+    return messages.select(F.col("value").cast("string").alias("value"), F.array(*headers).alias("headers"))
+
+
+def write_topic(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Produce ``topic_records`` to a Kafka topic (needs ``spark-sql-kafka``)."""
     (
-        messages.selectExpr("CAST(value AS STRING) AS value")
-        .write.format("kafka")
+        records.write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .save()
     )
 
 
-def stream_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> Any:
-    """Start a stream producing ``value`` to a Kafka topic; the checkpoint keeps progress."""
+def stream_to_topic(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream producing ``topic_records`` to a Kafka topic; the checkpoint keeps progress."""
     return (
-        messages.selectExpr("CAST(value AS STRING) AS value")
-        .writeStream.format("kafka")
+        records.writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
