@@ -113,9 +113,9 @@ def test_fixture_edge_cases(spark):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["a", "a", "b"]), st.integers(0, 60), temperatures), min_size=1, max_size=30))
-def test_rise_alert_in_small_units_matches_model(spark, rows):
+def test_rise_alert_in_small_buckets_matches_model(spark, rows):
     data, df = frame(spark, rows)
     expected = models.rise_alerts(as_dicts(data), "seq", lambda r: r["timestamp"], 10)
-    for chunk_rows in (1, 2, 5):
-        got = alerts.rise_alerts(df, "timestamp", 10, order="seq", chunk_rows=chunk_rows).collect()
-        same_rows(got, expected)
+    for size in (1, 2, 5):
+        buckets = with_order_buckets(df, "seq", rows_per_bucket=size)
+        same_rows(alerts.rise_alerts(buckets, "timestamp", 10, order="seq").collect(), expected)

@@ -120,13 +120,19 @@ def test_null_keys_are_one_key(spark):
     assert {r["seq"]: r["n"] for r in got.collect()} == {i: i // 2 + 1 for i in range(100)}
 
 
-def test_rise_alert_with_runs_split_over_units(spark, sf001):
-    from kestrel.operators.alerts import RISE_CHUNK_ROWS_CONF
+def test_rise_alert_of_a_sensor_that_never_falls(spark):
+    from kestrel.operators.alerts import rise_alerts
 
-    plain = alerts.temp_rise_alert_event_time(spark, sf001).collect()
-    spark.conf.set(RISE_CHUNK_ROWS_CONF, "4")
-    try:
-        split = alerts.temp_rise_alert_event_time(spark, sf001).collect()
-    finally:
-        spark.conf.unset(RISE_CHUNK_ROWS_CONF)
-    close_rows(split, plain)
+    # Made-up readings: the temperature rises once in 5,000 readings, one reading a second.
+    rows = spark.range(20_000).selectExpr("id AS seq", "'s' AS id", "id AS timestamp", "double(1 + id DIV 5000) AS temperature")
+    got = rise_alerts(rows, "timestamp", 10, order="seq")
+    assert sorted((r["set_order"], r["alert_at"]) for r in got.collect()) == [(n, n + 10) for n in range(0, 20_000, 5000)]
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rise_deadline_beyond_the_largest_time(spark):
+    from kestrel.operators.alerts import rise_alerts
+
+    # Made-up readings at the largest bigint time.
+    rows = spark.createDataFrame([(1, "s", 2**63 - 1, 5.0), (2, "s", 2**63 - 1, 6.0)], "seq long, id string, timestamp long, temperature double")
+    assert [tuple(r) for r in rise_alerts(rows, "timestamp", 10, order="seq").collect()] == [(1, "s", None)]
