@@ -1,9 +1,8 @@
 """Column-level helpers shared by the operators."""
 
-from kestrel.functions.readings import reading_fields
+from kestrel.functions.readings import with_reading_fields
 from kestrel.functions.text import (
     double_text,
-    lines_of,
     split_keep_inner,
     strip_control,
     utf16_length,
@@ -11,9 +10,8 @@ from kestrel.functions.text import (
 
 __all__ = [
     "double_text",
-    "lines_of",
-    "reading_fields",
     "split_keep_inner",
     "strip_control",
     "utf16_length",
+    "with_reading_fields",
 ]

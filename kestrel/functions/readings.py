@@ -17,7 +17,7 @@ These are the inputs the JVM's ``Long.parseLong`` and ``Double.parseDouble`` acc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_keep_inner, strip_control
@@ -30,29 +30,8 @@ TEMPERATURE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?
 REASONS = ("fields", "timestamp", "temperature")
 
 
-def reading_fields(value: Column) -> dict[str, Column]:
-    """Column expressions for one text line: parsed fields and the reject reason.
-
-    Returns ``id``, ``timestamp`` (bigint), ``temperature`` (double, NaN kept) and
-    ``reason`` (null for a valid line, else the first failing rule).
-    """
-    fields = split_keep_inner(value, ",")
-    n = F.size(fields)
-    f_id = F.get(fields, 0)
-    f_ts = F.get(fields, 1)
-    f_temp = strip_control(F.get(fields, 2))
-    ts = F.when(f_ts.rlike(TIMESTAMP_PATTERN), f_ts.try_cast("bigint"))
-    temp = F.when(f_temp.rlike(TEMPERATURE_PATTERN), f_temp.try_cast("double"))
-    reason = (
-        F.when(n < 3, F.lit("fields"))
-        .when(ts.isNull(), F.lit("timestamp"))
-        .when(temp.isNull(), F.lit("temperature"))
-    )
-    return {"id": f_id, "timestamp": ts, "temperature": temp, "reason": reason}
-
-
 def with_reading_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``id, timestamp, temperature, reason`` (as ``reading_fields``) to every line.
+    """Add ``id, timestamp, temperature, reason`` to every line; ``reason`` is null for a valid one.
 
     The split is projected once and the fields read from it in a second projection;
     Spark keeps the two projections apart because the split is not cheap, so each line

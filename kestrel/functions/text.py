@@ -54,16 +54,6 @@ def double_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def lines_of(text: Column) -> Column:
-    """Cut a text into lines at line feeds.
-
-    One carriage return at the end of a line is removed, and a text ending in a line
-    feed has no extra empty line after it. An empty text is one empty line.
-    """
-    parts = F.split(strip_final_lf(text), "\n", -1)
-    return F.transform(parts, strip_final_cr)
-
-
 def strip_final_cr(line: Column) -> Column:
     """Remove one carriage return at the end of a line."""
     return F.when(

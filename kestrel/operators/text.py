@@ -28,7 +28,11 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def document_lines(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Cut each document into lines (``lines_of``): the ``keep`` columns and ``value``."""
+    """Cut each document into lines at line feeds: the ``keep`` columns and ``value``.
+
+    One carriage return at the end of a line is removed, and a text ending in a line feed has no
+    extra empty line after it. An empty text is one empty line.
+    """
     keep = keep or []
     raw = docs.select(*keep, F.explode(F.split(strip_final_lf(F.col(text)), "\n", -1)).alias("value"))
     return raw.select(*keep, strip_final_cr(F.col("value")).alias("value"))

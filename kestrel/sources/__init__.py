@@ -10,7 +10,7 @@ from kestrel.sources.tables import (
     table,
     word_lines,
 )
-from kestrel.sources.text import read_text_lines, stream_parquet, stream_text_lines
+from kestrel.sources.text import read_text_lines, stream_text_lines
 from kestrel.sources.topic import distinct_messages, message_text, read_kafka_stream
 
 __all__ = [
@@ -24,7 +24,6 @@ __all__ = [
     "sensor_lines",
     "sensor_messages",
     "sensor_temp",
-    "stream_parquet",
     "stream_text_lines",
     "table",
     "word_lines",

@@ -38,13 +38,3 @@ def stream_text_lines(spark: SparkSession, landing_dir: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file"), "value")
-
-
-def stream_parquet(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """New Parquet files in ``landing_dir`` as a stream with a fixed ``schema``."""
-    reader = spark.readStream.format("parquet").schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing_dir)

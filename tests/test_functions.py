@@ -3,7 +3,8 @@ import math
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from kestrel.functions import double_text, lines_of, reading_fields, split_keep_inner, utf16_length
+from kestrel.functions import double_text, split_keep_inner, utf16_length, with_reading_fields
+from kestrel.operators.text import document_lines
 from tests.models import java_double_text, parse_line
 
 
@@ -19,9 +20,9 @@ def test_utf16_length_counts_surrogate_pairs(spark):
 
 
 def test_lines_of_documents(spark):
-    df = spark.createDataFrame([("a b\r\nc\n",), ("x",), ("",), ("p\n\nq\r\r",)], "text string")
-    got = [r[0] for r in df.select(lines_of(F.col("text"))).collect()]
-    assert got == [["a b", "c"], ["x"], [""], ["p", "", "q\r"]]
+    df = spark.createDataFrame([(1, "a b\r\nc\n"), (2, "x"), (3, ""), (4, "p\n\nq\r\r")], "doc_id long, text string")
+    got = [tuple(r) for r in document_lines(df, keep=["doc_id"]).collect()]
+    assert got == [(1, "a b"), (1, "c"), (2, "x"), (3, ""), (4, "p"), (4, ""), (4, "q\r")]
 
 
 def test_line_rule_edge_cases(spark):
@@ -47,8 +48,7 @@ def test_line_rule_edge_cases(spark):
         "a,1,1.5f",
     ]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    fields = reading_fields(F.col("value"))
-    got = df.select(*[e.alias(n) for n, e in fields.items()]).collect()
+    got = with_reading_fields(df).collect()
     for line, row in zip(lines, got):
         reason, sid, ts, temp = parse_line(line)
         assert row["reason"] == reason, line
@@ -61,10 +61,9 @@ def test_line_rule_matches_model_on_every_line(spark, odd_dir, sf001):
     for data_dir in (sf001, odd_dir):
         values = pq.read_table(f"{data_dir}/sensor_lines.parquet", columns=["value"]).column(0).to_pylist()
         df = spark.read.parquet(f"{data_dir}/sensor_lines.parquet").select("line_id", "value")
-        fields = reading_fields(F.col("value"))
         got = {
             r["value"]: (r["reason"], r["id"], r["timestamp"], r["temperature"])
-            for r in df.select("value", *[e.alias(n) for n, e in fields.items()]).collect()
+            for r in with_reading_fields(df).collect()
         }
         for v in set(values):
             reason, sid, ts, temp = parse_line(v)
