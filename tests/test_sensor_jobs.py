@@ -164,8 +164,10 @@ def test_delivery_shapes(spark, data_dir, valid):
         delivery.latest_temp_to_hash(spark, data_dir).collect(),
         [(k, models.java_double_text(v)) for k, v in latest.items()],
     )
-    docs = delivery.readings_to_search_index(spark, data_dir).collect()
-    assert len(docs) == len(valid) and len({d["doc_id"] for d in docs}) == len(valid)
+    same_rows(
+        delivery.readings_to_search_index(spark, data_dir).select("doc_id", "id", "ts", "temperature").collect(),
+        [(str(r["line_id"]), r["id"], str(r["timestamp"]), models.java_double_text(r["temperature"])) for r in valid],
+    )
     import pyarrow.parquet as pq
 
     table = {r["id"]: r["temp"] for r in pq.read_table(f"{data_dir}/sensor_temp.parquet").to_pylist()}
