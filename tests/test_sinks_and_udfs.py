@@ -1,4 +1,4 @@
-"""Writers, user functions and the reading generator."""
+"""Writers, user functions, text sources, routing and redistribution."""
 
 import glob
 import json

@@ -81,8 +81,9 @@ def test_topic_jobs(spark, data_dir):
     for sid, (_, t) in latest.items():
         table[sid] = None if math.isnan(t) else t
     same_rows(delivery.topic_latest_temp_upsert(spark, data_dir).collect(), list(table.items()))
-    union = delivery.union_line_and_topic_readings(spark, data_dir)
-    assert union.count() == len(parsed) + len(models.valid_readings(data_dir))
+    from_files = [("file", r["line_id"], r["id"], r["timestamp"], r["temperature"]) for r in models.valid_readings(data_dir)]
+    from_topic = [("topic", partition * 2**40 + offset, *v) for (_, partition, offset), v in parsed.items()]
+    same_rows(delivery.union_line_and_topic_readings(spark, data_dir).collect(), from_files + from_topic)
 
 
 def test_rise_alert_on_event_time(spark, data_dir):
