@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -178,6 +179,27 @@ def test_licence_notices(spark, docs):
     assert licences.find_notices(docs).count() == 0
 
 
+def test_licence_notices_inside_lines_and_whole_texts(spark):
+    # Documents made up for this test around notices and licence texts, which are wrapped anew as comments.
+    inside = "See below. Released under the MIT License. Copyright 2020 Foo"
+    header = """Some tool.\n\n# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.\n\nimport os"""
+    other = "This project is licensed under the terms of the Foo license"
+    whole = licences.licence_texts()
+    assert {"MIT", "BSD-3-Clause", "GPL-3.0", "Apache-2.0"} <= set(whole)
+    rows = [(name, "An intro to it. " + "\n# ".join(textwrap.wrap(text, 60)) + "\n\ndef main(): pass") for name, text in whole.items()]
+    rows += [("inside", inside), ("header", header), ("other", other), ("two", f"{inside} {inside}")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = defaultdict(list)
+    for r in sorted(licences.find_notices(docs).collect(), key=lambda r: (r.doc_id, r.start)):
+        found[rows[r.doc_id][0]].append((r.licence, rows[r.doc_id][1][r.start : r.end]))
+    assert {name: [licence for licence, _ in found[name]] for name in whole} == {name: [name] for name in whole}
+    assert found["inside"] == [("MIT", "Released under the MIT License")] and found["two"] == found["inside"] * 2
+    assert [licence for licence, _ in found["header"]] == ["GPL-3.0"] and "other" not in found
+
+
 def test_mix_follows_shares_and_passes_shortages_on(spark, nothing):
     sizes = {("en", "web1"): 600, ("en", "web2"): 30, ("de", "web1"): 100, ("fr", "book"): 70}
     rows = [(f"{lang}{source}{i}", lang, source) for (lang, source), n in sizes.items() for i in range(n)]
