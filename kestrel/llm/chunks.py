@@ -1,9 +1,9 @@
 """Find passages that repeat across documents, by content-defined chunking.
 
 A gear hash rolls over the bytes of each text and ends a chunk wherever it falls below a bound, so
-boundaries depend on the last 32 bytes alone and survive insertions elsewhere. Chunks are
-deduplicated by digest. A run of neighbouring chunks that all occurred before is a repeated passage
-if enough of it comes from one document; less is chance.
+boundaries depend on the last 32 bytes alone and survive insertions elsewhere. Neighbouring chunks are
+compared together, as many as make up the least length of a passage, by the digest of their bytes. So
+single chunks that also occur elsewhere by chance neither make a passage nor hide one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from kestrel.session import ensure_importable
 
 #: Bytes from one boundary to the next, on average.
 CHUNK_BYTES = 24
-#: Bytes of a run of repeated chunks from which it counts as a passage.
+#: Bytes of neighbouring chunks that must occur again together to count as a passage.
 PASSAGE_BYTES = 80
 
 _GEAR = np.random.default_rng(2).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -50,35 +50,35 @@ def boundaries(data: np.ndarray) -> np.ndarray:
 def repeated_passages(documents: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
     """One row per passage that occurred before: ``doc_id, start, end, first_doc_ids``.
 
-    Takes ``doc_id, text``. ``start`` and ``end`` are bytes of the UTF-8 text. Of repeated chunks the one
-    in the smallest document, and there the earliest, is the first occurrence and stays;
-    ``first_doc_ids`` lists the documents that hold ``passage_bytes`` or more of the passage so. Null and empty texts
-    have no passages; rows without ``doc_id`` come first; rows that repeat one are one document.
+    Takes ``doc_id, text``. ``start`` and ``end`` are bytes of the UTF-8 text. Of equal stretches of
+    ``passage_bytes`` or a little more, the one in the smallest document, and there the earliest, is the
+    first occurrence and stays; the others make up the passages. ``first_doc_ids`` lists the documents
+    with the first occurrences. Null and empty texts have no passages; rows without ``doc_id`` come first
+    and are not listed; rows that repeat one are one document.
     """
     ensure_importable(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    chunks = texts.mapInArrow(_chunks, "doc_id long, start int, size int, digest long")
+    stretches = texts.mapInArrow(lambda b: _stretches(b, passage_bytes), "doc_id long, start int, size int, digest long")
+    # Both sides of the join read this one shuffle, so they must use the same columns.
+    stretches = stretches.repartition("digest")
     first = (
-        chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("uses"))
+        stretches.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "size")).alias("first"), F.count("*").alias("uses"))
         .where("uses > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
     later = (
-        chunks.join(first, "digest")
+        stretches.join(first, "digest")
         .where(~(F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("start") == F.col("first_start"))))
-        .dropDuplicates(["doc_id", "start"])
+        .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "first_doc_id")
     )
-    # Chunks of one run end equally far beyond the bytes found up to there.
-    in_text = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= reached, 0).otherwise(1)
     return (
-        later.withColumn("run", F.col("start") + F.col("size") - F.sum("size").over(in_text))
-        .groupBy("doc_id", "run", "first_doc_id")
-        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("size").alias("bytes"))
-        .groupBy("doc_id", "run")
-        .agg(
-            F.min("start").alias("start"), F.max("end").alias("end"),
-            F.sort_array(F.collect_list(F.when(F.col("bytes") >= passage_bytes, F.col("first_doc_id")))).alias("first_doc_ids"),
-        )
-        .where(F.size("first_doc_ids") > 0).drop("run")
+        later.withColumn("opens", opens)
+        .withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"))
+        .drop("passage")
     )
 
 
@@ -102,18 +102,28 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text", "cuts").mapInArrow(cut, "doc_id long, text string")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The shortest stretches of whole chunks with ``least`` bytes: one from each start, and one to each end that none of those reaches.
+
+    Together they cover every part of a text that has ``least`` bytes and is bounded by chunks.
+    """
     names = ["doc_id", "start", "size", "digest"]
     for batch in in_slices(batches, 1):
         ids, found = [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
             data = np.frombuffer(text.encode(), np.uint8)
-            if not len(data):
+            if len(data) < least or not len(data):
                 continue
             ends = boundaries(data)
             starts = np.append(0, ends[:-1])
+            to = np.searchsorted(ends, starts + least)
+            to = to[to < len(ends)]
+            missed = ends >= least
+            missed[to] = False
+            from_start = starts[np.searchsorted(starts, ends[missed] - least, side="right") - 1]
+            starts, ends = np.append(starts[: len(to)], from_start), np.append(ends[to], ends[missed])
             ids += [doc_id] * len(ends)
             found.append((starts, ends - starts, PrefixHash(data).of(starts, ends)))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
         arrays = [pa.array(c.astype(np.int32)) for c in columns[:2]]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *arrays, pa.array(columns[2].view(np.int64))], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *arrays, pa.array(columns[2].astype(np.uint64).view(np.int64))], names=names)

@@ -145,6 +145,18 @@ def test_repeated_passages_are_found_and_cut(docs, texts, nothing):
     assert chunks.repeated_passages(nothing).count() == 0
 
 
+def test_passages_whose_chunks_also_occur_singly(spark):
+    passage = " ".join(words(81, 60)).encode("ascii", "ignore")
+    ends = chunks.boundaries(np.frombuffer(passage, np.uint8)).tolist()
+    # Each earlier text has one chunk of the passage, after the bytes on which its boundary depends.
+    pieces = [passage[max(0, a - 32) : b].decode() for a, b in zip([0, *ends], ends)]
+    rows = [(i, f"{' '.join(words(100 + i, 20))} {piece}") for i, piece in enumerate(pieces)]
+    rows += [(i, f"{' '.join(words(i, 20))} {passage.decode()} {' '.join(words(i + 10, 20))}") for i in (500, 600)]
+    found = [r for r in chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.doc_id == 600]
+    assert len(found) == 1 and 500 in found[0].first_doc_ids
+    assert found[0].end - found[0].start > len(passage) - 120
+
+
 def test_top_k_with_ties(spark, nothing):
     rng = random.Random(5)
     rows = [(i, [rng.randint(-3, 3) for _ in range(4)]) for i in range(60)] + [(i, [1, 1, 1, 1]) for i in range(60, 90)]
