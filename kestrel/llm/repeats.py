@@ -62,18 +62,36 @@ def anchored_runs(data: np.ndarray, threshold: int) -> tuple[np.ndarray, ...]:
     return first, last, at - first, ranks[at], mixed(cover + (at - first).astype(np.uint64))
 
 
-def remove_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
+def text_runs(data: np.ndarray, threshold: int, slice_bytes: int = _SLICE) -> tuple[np.ndarray, ...]:
+    """The ``anchored_runs`` of a text of any length, taken in slices. A run across their border stays one."""
+    parts = []
+    for begin in range(0, len(data) - threshold + 1, slice_bytes):
+        first, last, *others = anchored_runs(data[begin : begin + slice_bytes + threshold - 1], threshold)
+        parts.append((first + begin, last + begin, *others))
+    first, last, lead, anchor, cover = (np.concatenate(c) for c in zip(*parts))
+    at = first + lead
+    opening = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    closing = np.append(opening[1:], len(at)) - 1
+    first, last, lead, anchor, cover = first[opening], last[closing], lead[opening], anchor[opening], cover[opening]
+    for i in np.flatnonzero(closing > opening):
+        whole = PrefixHash(data[first[i] : last[i] + threshold])
+        cover[i] = mixed(whole.of(np.array([0]), np.array([len(whole) - 1])) + lead[i : i + 1].astype(np.uint64))[0]
+    return first, last, lead, anchor, cover
+
+
+def remove_repeats(documents: DataFrame, threshold: int = 200, slice_bytes: int = _SLICE) -> DataFrame:
     """One row per document (``doc_id, text``): ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
     Removed is each UTF-8 byte in a string of ``threshold`` bytes (a multiple of 4) that also starts
     elsewhere, in the same document or another; overlaps count and strings never span documents.
     ``kept`` holds the other bytes and ``n_spans`` counts the removed runs. Null and empty texts have
     no bytes. Rows that repeat a ``doc_id`` repeat each other's strings. The strings of rows without a
-    ``doc_id`` count for others, but nothing is removed from those rows.
+    ``doc_id`` count for others, but nothing is removed from those rows. Longer texts are ranked in slices
+    of ``slice_bytes``, 4 MiB at most, which bounds memory and changes no result.
     """
     ensure_importable(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    runs = texts.mapInArrow(lambda b: _runs(b, threshold), "doc_id long, first int, last int, lead int, anchor long, cover long")
+    runs = texts.mapInArrow(lambda b: _runs(b, threshold, slice_bytes), "doc_id long, first int, last int, lead int, anchor long, cover long")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
     runs = durable(runs.join(repeated, "anchor"))
     covers = durable(_one_of_each(runs, "anchor", "first", "last", "lead"))
@@ -129,17 +147,18 @@ def _mixed_groups(covers: DataFrame, part: str) -> DataFrame:
     return covers.join(mixed_parts, part).withColumn("edge", F.col("uses") == 1)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], threshold: int, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "first", "last", "lead", "anchor", "cover"]
     for batch in in_slices(batches, 1):
         ids, found = [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
             data = np.frombuffer(text.encode(), np.uint8)
-            for begin in range(0, len(data) - threshold + 1, _SLICE):
-                first, last, lead, anchor, cover = anchored_runs(data[begin : begin + _SLICE + threshold - 1], threshold)
-                ids.append(np.full(len(first), -1 if doc_id is None else doc_id))
-                unknown = np.full(len(first), doc_id is None)
-                found.append((first + begin, last + begin, lead, anchor.view(np.int64), cover.view(np.int64), unknown))
+            if len(data) < threshold:
+                continue
+            first, last, lead, anchor, cover = text_runs(data, threshold, slice_bytes)
+            ids.append(np.full(len(first), -1 if doc_id is None else doc_id))
+            unknown = np.full(len(first), doc_id is None)
+            found.append((first, last, lead, anchor.view(np.int64), cover.view(np.int64), unknown))
         if found:
             *places, anchor, cover, unknown = (np.concatenate(c) for c in zip(*found))
             columns = [pa.array(np.concatenate(ids), mask=unknown), *(pa.array(p.astype(np.int32)) for p in places)]

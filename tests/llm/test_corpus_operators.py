@@ -136,6 +136,14 @@ def test_repeated_strings(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_slices_of_long_texts_change_no_repeated_string(spark):
+    data = np.frombuffer(" ".join(words(7, 2000)).encode(), np.uint8)
+    for one, many in zip(repeats.text_runs(data, 80), repeats.text_runs(data, 80, slice_bytes=300)):
+        assert one.tolist() == many.tolist()
+    unique = spark.createDataFrame([(1, " ".join(words(7, 2000)))], "doc_id long, text string")
+    assert repeats.remove_repeats(unique, 80, slice_bytes=300).first().n_removed == 0
+
+
 def test_repeated_passages_are_found_and_cut(docs, texts, nothing):
     rows = chunks.repeated_passages(docs).collect()
     assert {r.doc_id for r in rows} >= {6, 7, 9, 10, 11}
