@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kestrel.llm import chunks, exact, jaccard, licences, mixing, packing, personal, repeats, search, toxicity
 from kestrel.llm.corpus import documents
 
-#: Shares of the training mix by language within a domain; other languages divide the rest.
-LANGUAGE_SHARES = {"src/en": 0.6, "src/de": 0.14, "src/fr": 0.14, "src/es": 0.12}
+#: Shares of the training mix by language within a domain; other and unknown languages divide the rest, a twentieth.
+LANGUAGE_SHARES = {"src/en": 0.57, "src/de": 0.133, "src/fr": 0.133, "src/es": 0.114}
 #: A query vector for every so many ids.
 QUERY_EVERY = 100
 

@@ -18,6 +18,10 @@ from kestrel.llm.corpus import durable, whole_text
 
 #: Children without a given share divide what is left in proportion to their tokens to this power.
 SMOOTHING = 0.7
+#: What they divide if nothing is left: so little that they only take up what their siblings cannot supply.
+SPARE_SHARE = 1e-18
+#: Tokens below which a budget is none.
+_LEAST_BUDGET = 1e-3
 #: Leaves whose budgets are sent to every executor; more are joined with a shuffle.
 BROADCAST_LEAVES = 10_000
 _HISTOGRAM_BITS = 10
@@ -45,7 +49,8 @@ def mix(
     """The documents (``doc_id, text, lang, source``, others pass through) with ``mix_copies``.
 
     ``mix_copies`` says how often the document is in the mix, 0 for those left out. ``shares`` gives
-    children, by path such as ``web/en`` or ``web/en/web3``, their share of their parent's budget.
+    children, by path such as ``web/en`` or ``web/en/web3``, their share of their parent's budget. If the
+    shares add up to 1, children without one only take up what the others cannot supply; a share of 0 leaves a child out.
     The whole budget is ``budget_share`` times the corpus's tokens, estimated as a quarter of the
     bytes and at least 1 a document; no document is taken more than ``max_epochs`` times. Rows with
     the same ``doc_id`` and leaf share their place in the order and are taken together.
@@ -75,7 +80,8 @@ def _leaf_budgets(sized: DataFrame, shares: Mapping[str, float], budget_share: f
         siblings = Window.partitionBy(*_LEVELS[:depth])
         share = given[F.col(_LEVELS[depth])] if shares else F.lit(None).cast("double")
         smooth = F.when(share.isNull(), F.pow(F.col("supply"), F.lit(SMOOTHING)))
-        left = F.greatest(F.lit(0.0), 1 - F.coalesce(F.sum(share).over(siblings), F.lit(0.0)))
+        left = 1 - F.coalesce(F.sum(share).over(siblings), F.lit(0.0))
+        left = F.when(left > 1e-9, left).otherwise(SPARE_SHARE)
         weight = F.coalesce(share, left * smooth / F.sum(smooth).over(siblings))
         level = below.withColumn("weight", weight).withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0))
         nodes[depth] = level
@@ -102,7 +108,7 @@ def _shared_out(children: DataFrame, depth: int) -> DataFrame:
     rest = F.col("budget") - F.coalesce(F.sum(F.when(F.col("full"), F.col("capacity"))).over(siblings), F.lit(0.0))
     open_weight = F.sum(F.when(~F.col("full"), F.col("weight"))).over(siblings)
     share = F.when(F.col("full"), F.col("capacity")).otherwise(F.col("weight") * rest / open_weight)
-    return flagged.withColumn("budget", share)
+    return flagged.withColumn("budget", F.when(share < _LEAST_BUDGET, 0.0).otherwise(share))
 
 
 def _cutoffs(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:

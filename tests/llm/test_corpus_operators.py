@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.llm import chunks, exact, fuse, jaccard, licences, mixing, packing, personal, repeats, search, toxicity
+from kestrel.llm import chunks, exact, fuse, jaccard, jobs, licences, mixing, packing, personal, repeats, search, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, kept boolean, node long, mix_copies int"
 
@@ -234,6 +234,22 @@ def test_mix_follows_shares_and_passes_shortages_on(spark, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mix_gives_unlisted_languages_the_rest(spark):
+    langs = ["en"] * 100 + ["de"] * 100 + [None] * 100 + ["it"] * 100 + ["no"] * 100
+    docs = spark.createDataFrame([(i, "x" * 40, lang, "web1") for i, lang in enumerate(langs)], "doc_id long, text string, lang string, source string")
+
+    def taken(budget_share):
+        mixed = mixing.mix(docs, {"web/en": 0.5, "web/de": 0.5, "web/no": 0.0}, budget_share, max_epochs=1)
+        return {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum("mix_copies").alias("n")).collect()}
+
+    assert taken(0.2) == {"en": 50, "de": 50, None: 0, "it": 0, "no": 0}
+    assert taken(0.6) == {"en": 100, "de": 100, None: 50, "it": 50, "no": 0}
+    by_domain = defaultdict(float)
+    for path, share in jobs.LANGUAGE_SHARES.items():
+        by_domain[path.split("/")[0]] += share
+    assert all(total < 0.99 for total in by_domain.values())
+
+
 def test_toxicity_on_held_out_labels(spark, nothing):
     rng = random.Random(9)
     plain = ["tree", "river", "stone", "cloud", "green", "table", "you", "seven"]
