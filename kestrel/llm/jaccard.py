@@ -1,8 +1,8 @@
 """Find near-duplicate documents: Jaccard similarity of their sets of five-word shingles.
 
-Documents with equal sets are one node. Each node's MinHash signature is cut into the tries of an LSH
-forest; nodes that share a prefix in some trie are linked. Prefixes start at full length and are
-shortened until pairs at the threshold meet with the wanted recall. Each connected group of
+Documents with equal sets are one node. Each node's MinHash signature is cut into bands; nodes that
+share a band are linked. All bands have the greatest length at which pairs at the threshold still
+meet with the wanted recall. Each connected group of
 candidates is then verified exactly. Groups are dealt into blocks, and one task compares one pair of
 blocks, so a group of any size spreads over many tasks and no list of all its pairs is ever made.
 """
