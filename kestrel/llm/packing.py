@@ -20,7 +20,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +32,8 @@ SENTENCE_CUT = 6
 OTHER_CUT = 24
 #: Inside long sentences a cut is possible at least every so many ids.
 CUT_EVERY = 32
-#: Ids searched for cuts at a time; each such block ends a sequence.
-BLOCK_IDS = 1 << 20
+#: Ids searched for cuts at a time; each such block ends a sequence, long documents go on in the next.
+BLOCK_IDS = 1 << 18
 #: Id that closes every document.
 END_ID = 0
 
@@ -51,7 +50,7 @@ PIECES = T.StructType(
 )
 
 
-def pack(documents: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
+def pack(documents: DataFrame, ranks_file: str, length: int = 1024, block_ids: int = BLOCK_IDS) -> DataFrame:
     """One row per piece of a document (``doc_id, text``) in a sequence of at most ``length`` ids.
 
     ``start`` counts the document's ids before the piece, ``offset`` those before it in its
@@ -67,68 +66,114 @@ def pack(documents: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame
         encode = encoder(ranks_file)
         context = TaskContext.get()
         first = (context.partitionId() if context else 0) << 32
-        held: list[tuple[int | None, np.ndarray]] = []
-        size = 0
-        for batch in in_slices(batches, 1):
-            ids, texts = (batch.column(i).to_pylist() for i in (0, 1))
-            for doc_id, tokens in zip(ids, encode(texts)):
-                held.append((doc_id, tokens))
-                size += len(tokens)
-                if size >= BLOCK_IDS:
-                    packed, first = _pack_block(held, encode.ends_sentence, length, first)
-                    yield packed
-                    held, size = [], 0
-        if held:
-            yield _pack_block(held, encode.ends_sentence, length, first)[0]
+        for block in _blocks(batches, encode, block_ids):
+            packed, first = _pack_block(block, encode.ends_sentence, length, first)
+            yield packed
 
     return rows.mapInArrow(run, PIECES)
 
 
+#: Part of a document in a block: its id, the ids before the part, all its ids' number, and the part's ids.
+Part = tuple[int | None, int, int, np.ndarray]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], encode: PieceEncoder, block_ids: int) -> Iterator[list[Part]]:
+    """The documents' ids in blocks of ``block_ids``, the last one smaller."""
+    held: list[Part] = []
+    room = block_ids
+    for batch in in_slices(batches, 1):
+        for doc_id, text in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
+            tokens = encode(text)
+            start = 0
+            while start < len(tokens):
+                part = tokens[start : start + room]
+                held.append((doc_id, start, len(tokens), part))
+                start += len(part)
+                room -= len(part)
+                if not room:
+                    yield held
+                    held, room = [], block_ids
+    if held:
+        yield held
+
+
 class PieceEncoder:
     """Ids of whole texts, each followed by ``END_ID``; words that were seen before are looked up.
 
     ``ranks_file`` lists the tokens of a byte-level vocabulary. Such a vocabulary never joins a word with
     the blank behind it, so a text may be cut before each blank that a visible character follows.
-    Texts with runs of white space are encoded in one go.
+    Stretches with runs of white space are encoded in one go.
     """
 
-    KNOWN_WORDS = 1_000_000
+    #: Memory for known words, about; they are forgotten beyond it.
+    KNOWN_BYTES = 48 << 20
+    #: Characters that are encoded at a time, about.
+    STRETCH = 1 << 18
     END_OF_TEXT = "<|endoftext|>"
-    #: How the vocabulary splits texts before it merges bytes.
+    #: How the vocabulary splits texts before it merges bytes. White space before a word leaves it the last blank.
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    _cut = re.compile(r" (?=\S)")
     _spaced = re.compile(r" (?=\s|\Z)")
+    #: White space as the vocabulary sees it, in runs too long for the expression above.
+    _long_space = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
     def __init__(self, ranks_file: str) -> None:
+        import tiktoken
+
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        special = {self.END_OF_TEXT: len(ranks)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._encoding = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self._end_of_text = array("I", [len(ranks)]).tobytes()
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
         #: By id: whether the token closes a sentence or a line.
         self.ends_sentence = np.zeros(len(ranks) + 1, bool)
         self.ends_sentence[[rank for token, rank in ranks.items() if token[-1:] in b".!?\n"]] = True
 
     def _encode(self, text: str) -> bytes:
-        if self.END_OF_TEXT in text:
-            ids = self._encoding.encode(text, allowed_special="all")
-        else:
-            ids = self._encoding.encode_ordinary(text)
-        return array("I", ids).tobytes()
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        end = array("I", [END_ID]).tobytes()
-        if len(self._known) > self.KNOWN_WORDS:
-            self._known.clear()
+        ids, start = array("I"), 0
+        for space in self._long_space.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids.extend(self._encoding.encode_ordinary(text[start : space.start()]))
+            ids.extend(self._space.encode_ordinary(text[space.start() : end]))
+            start = end
+        ids.extend(self._encoding.encode_ordinary(text[start:]))
+        return ids.tobytes()
+
+    def _words(self, words: list[str]) -> bytes:
+        """The ids of words that each follow a blank."""
         known = self._known
-        for text in texts:
-            if self._spaced.search(text):
-                ids = self._encode(text)
+        if self._known_bytes > self.KNOWN_BYTES:
+            known.clear()
+            self._known_bytes = 0
+        for word in [w for w in {*words} if w not in known]:
+            known[word] = ids = self._encode(f" {word}")
+            self._known_bytes += 200 + len(word) + len(ids)
+        return b"".join(map(known.__getitem__, words))
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        """The text in parts that begin where it may be cut."""
+        start = 0
+        while start < len(text):
+            cut = self._cut.search(text, start + self.STRETCH)
+            end = cut.start() if cut else len(text)
+            yield text[start:end]
+            start = end
+
+    def _section(self, text: str) -> bytes:
+        parts = []
+        for stretch in self._stretches(text):
+            if self._spaced.search(stretch):
+                parts.append(self._encode(stretch))
             else:
-                head, *words = text.split(" ")
-                for word in [w for w in {*words} if w not in known]:
-                    known[word] = self._encode(f" {word}")
-                ids = self._encode(head) + b"".join(map(known.__getitem__, words))
-            yield np.frombuffer(ids + end, dtype="<u4")
+                head, *words = stretch.split(" ")
+                parts += self._encode(head), self._words(words)
+        return b"".join(parts)
+
+    def __call__(self, text: str) -> np.ndarray:
+        ids = self._end_of_text.join(map(self._section, text.split(self.END_OF_TEXT)))
+        return np.frombuffer(ids + array("I", [END_ID]).tobytes(), dtype="<u4")
 
 
 @cache
@@ -185,11 +230,12 @@ def best_cuts(points: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
     return cuts[::-1]
 
 
-def _pack_block(held: list, ends_sentence: np.ndarray, length: int, first: int) -> tuple[pa.RecordBatch, int]:
+def _pack_block(held: list[Part], ends_sentence: np.ndarray, length: int, first: int) -> tuple[pa.RecordBatch, int]:
     """The pieces of a block of documents, and the number of the next sequence."""
-    sizes = np.array([len(tokens) for _, tokens in held])
+    ids, before, totals, tokens = zip(*held)
+    sizes = np.array([len(part) for part in tokens])
     ends = np.cumsum(sizes)
-    stream = np.concatenate([tokens for _, tokens in held])
+    stream = np.concatenate(tokens)
     cuts = np.array(best_cuts(*cut_points(ends, np.flatnonzero(ends_sentence[stream]) + 1, length), length))
     # A piece begins wherever a sequence or a document begins.
     begins = np.union1d(cuts[:-1], ends - sizes)
@@ -197,11 +243,11 @@ def _pack_block(held: list, ends_sentence: np.ndarray, length: int, first: int)
     doc = np.searchsorted(ends, begins, side="right")
     sequence = np.searchsorted(cuts, begins, side="right") - 1
     columns = [
-        pa.array([held[i][0] for i in doc.tolist()], pa.int64()),
-        pa.array(begins - (ends - sizes)[doc]),
+        pa.array([ids[i] for i in doc.tolist()], pa.int64()),
+        pa.array(begins - (ends - sizes)[doc] + np.array(before)[doc]),
         pa.array(stops - begins),
         pa.array([stream[a:b].tobytes() for a, b in zip(begins.tolist(), stops.tolist())], pa.binary()),
-        pa.array(sizes[doc]),
+        pa.array(np.array(totals)[doc]),
         pa.array(sequence + first),
         pa.array(begins - cuts[sequence]),
     ]

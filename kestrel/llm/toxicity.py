@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.llm.corpus import durable, in_slices, whole_text
 from kestrel.session import ensure_importable
@@ -119,16 +120,28 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for each document; null and empty texts are scored as texts without words."""
-    ensure_importable(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    scored = _scored(documents.select(F.col("doc_id").cast("long").alias("kept"), whole_text().alias("text")), model)
+    return scored.select(F.col("kept").alias("doc_id"), "score")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents whose score is below ``limit``, with all their columns and no shuffle."""
+    scored = _scored(documents.select(F.struct("*").alias("kept"), whole_text().alias("text")), model)
+    return scored.where(F.col("score") < limit).select("kept.*")
+
+
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``kept, score`` for rows of ``kept, text``."""
+    ensure_importable(texts.sparkSession)
     if model.trees is None:
-        return texts.select("doc_id", F.lit(model.base_rate).alias("score"))
+        return texts.select("kept", F.lit(model.base_rate).alias("score"))
     lexicon = model.lexicon
-    judged = model.trees.transform(texts.mapInArrow(lambda b: _scoring_rows(b, lexicon), _schema("doc_id long")))
+    schema = T.StructType([texts.schema["kept"], *(T.StructField(name, T.DoubleType()) for name in FEATURES)])
+    judged = model.trees.transform(texts.mapInArrow(lambda b: _scoring_rows(b, lexicon), schema))
     raw = vector_to_array("probability")[1]
     # The steps of the calibration hold many texts; the trees' own order is kept within a step.
     value = 0.98 * F.col("calibrated") + 0.02 * raw if "calibrated" in judged.columns else raw
-    return judged.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), value)).alias("score"))
+    return judged.select("kept", F.greatest(F.lit(0.0), F.least(F.lit(1.0), value)).alias("score"))
 
 
 def _schema(first: str) -> str:
@@ -143,7 +156,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch], lexicon: dict) -> Iterator
 
 def _scoring_rows(batches: Iterator[pa.RecordBatch], lexicon: dict) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 1):
-        yield _feature_batch([features(t, lexicon) for t in batch.column(1).to_pylist()], [batch.column(0)], ["doc_id"])
+        yield _feature_batch([features(t, lexicon) for t in batch.column(1).to_pylist()], [batch.column(0)], ["kept"])
 
 
 def _feature_batch(rows: list[list[float]], first: list[pa.Array], names: list[str]) -> pa.RecordBatch:

@@ -89,6 +89,22 @@ def test_packed_pieces_restore_every_document(docs, texts, nothing):
     assert packing.pack(nothing, f"{folder}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_packing_handles_long_white_space_and_long_documents(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    known = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    texts = [" " * 1_000_000, "a b" + "\n" * 300_000 + "c d", "x" + "\t \u3000" * 500, "a  <|endoftext|>  b", " ".join(words(4, 2000))]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{folder}/byte_bpe_50k.tiktoken", block_ids=5000)
+    pieces = defaultdict(dict)
+    for r in rows.collect():
+        assert r.doc_tokens >= r.start + r.length
+        pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4")
+    for i, text in enumerate(texts):
+        starts = sorted(pieces[i])
+        assert starts == np.cumsum([0, *(len(pieces[i][s]) for s in starts)])[:-1].tolist()
+        assert np.concatenate([pieces[i][s] for s in starts]).tolist() == [*known.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_best_cuts_cost_least():
     rng = random.Random(3)
     # Sequences of a power of two are free of padding among the last 16 places, where all cuts are possible.
