@@ -21,8 +21,7 @@ MIX_SHARE = 0.9
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = toxicity.score(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
