@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import chunks, exact, jaccard, licences, mixing, packing, personal, repeats, search, toxicity
-from kestrel.llm.corpus import documents
+from kestrel.llm import (
+    centroids, chunks, exact, filter_audit, jaccard, licences, mixing, packing, personal, repeats, search, toxicity, warc,
+)
+from kestrel.llm.corpus import documents, shared_folder
 
 #: Shares of the training mix by language within a domain; other and unknown languages divide the rest, a twentieth.
 LANGUAGE_SHARES = {"src/en": 0.57, "src/de": 0.133, "src/fr": 0.133, "src/es": 0.114}
@@ -94,3 +97,24 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     cut = repeats.remove_repeats(documents(spark, data_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, its distance to the centroid, and how well the clusters fit."""
+    found = centroids.cluster(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components.cast("binary"), 256).alias("centroid_sha256"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from the documents of a language, in every order of them."""
+    return filter_audit.audit(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all pages as read back from web archives, which are written first."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    archives = warc.write_archives(pages, f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}")
+    found = warc.read_archives(archives, payload=False)
+    page, first = (warc.page_id(F.col(c)).cast("long") for c in ("record_id", "refers_to"))
+    return found.select(page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", first.alias("refers_to"))
