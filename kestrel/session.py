@@ -49,6 +49,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder on any storage that Spark reaches. Callers pass only folders they made themselves."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_importable(spark: SparkSession) -> None:
     """Let Python workers import this package for the Python steps of a job.
 
