@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,7 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_dir
+from kestrel.session import shared_folder
+from kestrel.session import stored as durable
+
+__all__ = ["documents", "durable", "in_slices", "shared_folder", "whole_text"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,31 +26,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names.
-
-    Only a session on one machine without that setting gets a temporary folder instead.
-    """
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-checkpoints-"))
-        return checkpoint_dir(spark)
-
-
-def durable(frame: DataFrame) -> DataFrame:
-    """The frame, computed once and stored as Parquet in the shared folder.
-
-    It outlives any executor, and later steps read only the columns they need. The files stay until
-    the folder's owner clears it, since results that are not computed yet depend on them.
-    """
-    path = f"{shared_folder(frame.sparkSession)}/step-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def in_slices(batches: Iterable[pa.RecordBatch], text: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batches in slices whose column ``text`` holds about ``size`` bytes, one row at least.
 
