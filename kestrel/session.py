@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 #: Rows one ordered scan task should hold at most; see ``kestrel.operators.scan``.
 ROWS_PER_BUCKET_CONF = "kestrel.scan.rowsPerBucket"
@@ -49,6 +52,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder, or a temporary one for a session on one machine without that setting."""
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-checkpoints-"))
+        return checkpoint_dir(spark)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame, computed once and kept as Parquet in the shared folder, where it outlives any executor."""
+    path = f"{shared_folder(frame.sparkSession)}/step-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder on any storage that Spark reaches. Callers pass only folders they made themselves."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

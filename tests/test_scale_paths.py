@@ -6,6 +6,7 @@ frames are cut into blocks with copied halo rows.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.scan import BUCKET
 from kestrel.plans import alerts, keyed, windows, words
@@ -136,3 +137,15 @@ def test_rise_deadline_beyond_the_largest_time(spark):
     # Made-up readings at the largest bigint time.
     rows = spark.createDataFrame([(1, "s", 2**63 - 1, 5.0), (2, "s", 2**63 - 1, 6.0)], "seq long, id string, timestamp long, temperature double")
     assert [tuple(r) for r in rise_alerts(rows, "timestamp", 10, order="seq").collect()] == [(1, "s", None)]
+
+
+def test_buckets_of_several_levels_stay_small(spark):
+    from kestrel.operators.scan import BUCKET, Running, running, with_order_buckets
+
+    rows = spark.range(3000).selectExpr("id * id AS o", "IF(id % 3 = 0, 'hot', string(id % 40)) AS k", "id % 7 AS v")
+    cut = with_order_buckets(rows, "o", rows_per_bucket=20, max_cuts=5, children=4)
+    sizes = [r[0] for r in cut.groupBy(BUCKET).count().select("count").collect()]
+    assert len(sizes) > 100 and max(sizes) <= 40
+    sums = [Running("total", F.col("v"), "sum"), Running("top", F.struct("v", "o"), "max")]
+    for keys in ([], ["k"]):
+        same_rows(running(cut, keys, "o", sums).drop(BUCKET).collect(), running(rows, keys, "o", sums).collect())

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from kestrel.plans import alerts as alert_jobs
 from kestrel.streaming.alerts import AlertBatches
 from kestrel.streaming.jobs import SENSOR_LINE_SCHEMA
+from kestrel.streaming.sensors import SensorStateBatches
 from kestrel.streaming.state import Batch, StreamState
+from kestrel.streaming.timers import TimerBatches
+from kestrel.streaming.windows import WindowResultBatches
 from tests.helpers import close_rows, same_rows
 
 START = datetime.datetime(2026, 3, 1)
@@ -103,6 +106,75 @@ def test_alert_stream_survives_a_failure_at_every_write(spark, lines, table_dir,
     same_rows(alert_jobs.feed_rows(found).collect(), alert_jobs.alert_feed(spark, table_dir).collect())
 
 
+def parsed(rows):
+    """The valid readings of the lines above: position, arrival, id, timestamp, temperature."""
+    for line_id, _, at, value in rows:
+        if value.count(",") == 2:
+            sensor, timestamp, temperature = value.split(",")
+            yield line_id, at, sensor, int(timestamp), float(temperature)
+
+
+def rank(t):
+    """Order of temperatures, NaN above numbers."""
+    return (t != t, 0 if t != t else t)
+
+
+def test_sensor_state_stream(spark, lines, scratch_dir):
+    expected, seen = [], {}
+    for line_id, _, sensor, timestamp, t in parsed(sensor_lines()):
+        own = seen.setdefault(sensor, [])
+        own.append((line_id, t))
+        top = max(own, key=lambda r: (rank(r[1]), -r[0]))
+        last = [x for _, x in own[-10:]]
+        mean = sum(last) / len(last) if len(own) % 2 == 0 else None
+        expected.append((line_id, sensor, timestamp, t, len(own), own[-2][1] if len(own) > 1 else None, sum(x for _, x in own), *top, mean))
+    # Small buckets spread the hot sensor over many of them.
+    writer = SensorStateBatches(f"{scratch_dir}/stream", rows_per_bucket=12)
+    run_in_batches(writer, lines, [41, 42, 200])
+    close_rows(writer.states(spark).collect(), expected)
+
+
+def test_timer_stream(spark, lines, scratch_dir):
+    readings = list(parsed(sensor_lines()))
+    millis = lambda at: round((at - START).total_seconds() * 1000) + 1_772_323_200_000
+    timers = {}
+    for line_id, at, sensor, timestamp, _ in readings:
+        timers.setdefault(("processing_timer", sensor, millis(at) + 1000), line_id)
+        timers.setdefault(("event_timer", sensor, (timestamp + 10) * 1000), line_id)
+    expected = []
+    for (kind, sensor, fire), set_by in timers.items():
+        clock, fired_by = -(10**18), None
+        for line_id, at, _, timestamp, _ in readings:
+            clock = max(clock, millis(at) if kind == "processing_timer" else timestamp * 1000 - 2000)
+            if line_id >= set_by and clock >= fire:
+                fired_by = line_id
+                break
+        expected.append((kind, sensor, fire, set_by, fired_by))
+    assert {e[4] is None for e in expected} == {True, False}
+    writer = TimerBatches(f"{scratch_dir}/stream")
+    run_in_batches(writer, lines, [30, 31, 170])
+    same_rows(writer.timers(spark, at_end=True).collect(), expected)
+    same_rows(writer.timers(spark).collect(), [e for e in expected if e[4] is not None])
+
+
+def test_window_result_stream(spark, lines, scratch_dir):
+    windows = {}
+    for line_id, at, sensor, timestamp, t in parsed(sensor_lines()):
+        arrival = int((at - START).total_seconds()) + 1_772_323_200
+        starts = [("sum", arrival // 15 * 15), ("coldest", timestamp // 15 * 15)]
+        for result, start in [*starts, *(("sliding", timestamp // 5 * 5 - back) for back in (0, 5, 10))]:
+            windows.setdefault((result, sensor, start), []).append((line_id, timestamp, t))
+    expected = []
+    for (result, sensor, start), rows in windows.items():
+        coldest = min(rows, key=lambda r: (rank(r[2]), r[0]))
+        shown = {"sum": (*rows[0][:2], sum(r[2] for r in rows)), "coldest": coldest, "sliding": (None, None, None)}[result]
+        expected.append((result, sensor, start, start + 15, len(rows), *shown))
+    writer = WindowResultBatches(f"{scratch_dir}/stream")
+    run_in_batches(writer, lines, [60, 200])
+    close_rows(writer.results(spark, at_end=True).collect(), expected)
+    assert 0 < writer.results(spark).count() < len(expected)  # ended windows are written while the stream runs
+
+
 def test_state_tables_merge_changes(spark, scratch_dir):
     state, expected = StreamState(f"{scratch_dir}/state", compact_every=2), {}
     for number in range(7):
