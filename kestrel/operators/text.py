@@ -51,16 +51,19 @@ def approx_distinct_words(lines: DataFrame, value: str = "value", relative_sd: f
     )
 
 
-def running_word_count(lines: DataFrame, order: str = "line_id", value: str = "value") -> DataFrame:
+def running_word_count(
+    lines: DataFrame, order: str = "line_id", value: str = "value", carried: DataFrame | None = None
+) -> DataFrame:
     """At every token occurrence, the count of that word so far.
 
     Occurrences are ordered by ``order`` and then by position in the line. Columns:
     ``<order>, pos, word, count``. If ``lines`` carries order buckets
-    (``with_order_buckets``), a frequent word is spread over the buckets.
+    (``with_order_buckets``), a frequent word is spread over the buckets. ``carried`` holds the
+    counts that words had before these lines: ``word, count``.
     """
     keep = [order] + (["_order_bucket"] if "_order_bucket" in lines.columns else [])
     toks = tokens(lines, value, keep=keep).withColumn("_occ", F.struct(F.col(order), F.col("pos")))
-    counted = running(toks, ["word"], "_occ", [Running("count", F.lit(1).cast("bigint"), "sum")])
+    counted = running(toks, ["word"], "_occ", [Running("count", F.lit(1).cast("bigint"), "sum")], carried=carried)
     return counted.select(order, F.col("pos").cast("int").alias("pos"), "word", "count")
 
 

@@ -18,9 +18,15 @@ from pyspark.sql import types as T
 from kestrel.session import ensure_importable
 
 
-def _epoch_window(ts: str, size: int) -> tuple[F.Column, F.Column]:
-    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size))
-    return start, start + F.lit(size)
+def _slot(ts: str, size: int) -> F.Column:
+    """The number of the ``size``-second window that holds a time, counted from the epoch."""
+    number = F.call_function("div", F.col(ts), F.lit(size).cast("long"))
+    return number - F.when((F.col(ts) < 0) & (F.pmod(ts, F.lit(size)) != 0), F.lit(1)).otherwise(F.lit(0))
+
+
+def _bound(slot: F.Column | str, size: int) -> F.Column:
+    """Where a slot starts in epoch seconds; null if that does not fit a bigint."""
+    return F.try_multiply(slot, F.lit(size).cast("long"))
 
 
 def tumbling_count(rows: DataFrame, clock: str = "arrived_at", size: str = "15 seconds", key: str = "id") -> DataFrame:
@@ -111,15 +117,13 @@ def sliding_count(
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
-    pane = F.col(ts) - F.pmod(F.col(ts), F.lit(slide))
-    panes = rows.groupBy(key, pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
-    offsets = F.sequence(F.lit(0), F.lit(size - slide), F.lit(slide))
+    panes = rows.groupBy(key, _slot(ts, slide).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    length = size // slide
     return (
-        panes.select(key, "pane", "n", F.explode(offsets).alias("back"))
-        .select(key, "n", (F.col("pane") - F.col("back")).alias("window_start"))
-        .groupBy(key, "window_start")
+        panes.select(key, "n", F.explode(F.sequence(F.col("pane") - (length - 1), F.col("pane"))).alias("first"))
+        .groupBy(key, "first")
         .agg(F.sum("n").alias("count"))
-        .select(key, "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), "count")
+        .select(key, _bound("first", slide).alias("window_start"), _bound(F.col("first") + length, slide).alias("window_end"), "count")
     )
 
 
@@ -131,15 +135,14 @@ def coldest_per_window(
     Lowest temperature first, NaN above every number, then lowest ``order``, then earliest
     timestamp. Columns: ``id, window_start, window_end, <order>, timestamp, temperature``.
     """
-    start, end = _epoch_window(ts, size)
     coldest = F.min(F.struct(F.col("temperature").alias("t"), F.col(order).alias("o"), F.col(ts).alias("ts")))
     return (
-        rows.groupBy(key, start.alias("window_start"))
+        rows.groupBy(key, _slot(ts, size).alias("slot"))
         .agg(coldest.alias("c"))
         .select(
             key,
-            "window_start",
-            (F.col("window_start") + F.lit(size)).alias("window_end"),
+            _bound("slot", size).alias("window_start"),
+            _bound(F.col("slot") + 1, size).alias("window_end"),
             F.col("c.o").alias(order),
             F.col("c.ts").alias("timestamp"),
             F.col("c.t").alias("temperature"),
@@ -149,14 +152,42 @@ def coldest_per_window(
 
 def daily_stats(rows: DataFrame, ts: str = "timestamp", key: str = "id") -> DataFrame:
     """Per key and UTC day: readings, NaN readings, and min/max/mean over non-NaN temperatures."""
+    days = roll_up(partial_stats(rows, 86400, ts, key), 86400, key)
+    return days.select(key, F.date_from_unix_date((F.col("slot")).try_cast("int")).alias("day"), *STATISTICS)
+
+
+#: What ``roll_up`` gives for each key and window.
+STATISTICS = ["readings", "nan_readings", "min_temperature", "max_temperature", "avg_temperature"]
+
+
+def partial_stats(rows: DataFrame, size: int = 15, ts: str = "timestamp", key: str = "id") -> DataFrame:
+    """Mergeable statistics per key and ``size``-second window, for ``roll_up``.
+
+    Columns: ``<key>, start`` (the window's number times ``size``, as a decimal), ``readings, numbers``
+    (those that are not NaN), ``min_temperature, max_temperature, sum_temperature``.
+    """
     t = F.col("temperature")
     number = F.when(~F.isnan(t), t)
-    return rows.groupBy(key, F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int")).alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(F.isnan(t), F.lit(1))).alias("nan_readings"),
-        F.min(number).alias("min_temperature"),
-        F.max(number).alias("max_temperature"),
-        F.avg(number).alias("avg_temperature"),
+    partial = rows.groupBy(key, _slot(ts, size).alias("slot")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count(number).alias("numbers"), F.min(number).alias("min_temperature"),
+        F.max(number).alias("max_temperature"), F.sum(number).alias("sum_temperature"),
+    )
+    return partial.withColumn("start", (F.col("slot").cast("decimal(20,0)") * size).cast("decimal(20,0)")).drop("slot")
+
+
+def roll_up(partials: DataFrame, size: int = 3600, key: str = "id") -> DataFrame:
+    """Statistics per key and ``size``-second window, merged from shorter windows that divide it.
+
+    Columns: ``<key>, slot`` (the window's number from the epoch) and ``STATISTICS``. Every reading has the
+    same weight in the mean, and NaN counts only in ``readings`` and ``nan_readings``.
+    """
+    slot = F.floor(F.col("start") / F.lit(size).cast("decimal(10,0)")).cast("long")
+    return partials.groupBy(key, slot.alias("slot")).agg(
+        F.sum("readings").alias("readings"),
+        (F.sum("readings") - F.sum("numbers")).alias("nan_readings"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.try_divide(F.sum("sum_temperature"), F.sum("numbers")).alias("avg_temperature"),
     )
 
 
@@ -169,13 +200,12 @@ def window_quantiles(
     the default of 10,000 keeps it inside 1% of ``n`` with a wide margin, and windows of up
     to ``accuracy`` readings are exact. Columns: ``id, window_start, readings, p50, p95``.
     """
-    start, _ = _epoch_window(ts, size)
     return (
         rows.where(~F.isnan("temperature"))
-        .groupBy(key, start.alias("window_start"))
+        .groupBy(key, _slot(ts, size).alias("slot"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.percentile_approx("temperature", [0.5, 0.95], accuracy).alias("q"),
         )
-        .select(key, "window_start", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+        .select(key, _bound("slot", size).alias("window_start"), "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )

@@ -11,6 +11,7 @@ from kestrel.operators.delivery import tagged_lines
 from kestrel.operators.udf import average_aggregate, mergeable_aggregate
 from kestrel.plans.common import ordered_readings, valid_lines
 from kestrel.plans.ingest import VALID_SENSOR_LINES_SQL
+from kestrel.session import stored
 
 
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,17 @@ def window_avg_user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.withColumnRenamed("result", "avg_temperature")
 
 
+def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and temperature statistics per sensor and hour of event time.
+
+    Partial results per 15 s are written to a table first, and the hours are built from that table alone, as
+    any longer window can be.
+    """
+    partials = stored(windows.partial_stats(sources.readings(spark, data_dir)))
+    hours = windows.roll_up(partials, 3600)
+    return hours.select("id", F.try_multiply("slot", F.lit(3600).cast("long")).alias("window_start"), *windows.STATISTICS)
+
+
 def sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in 15 s event-time windows sliding by 5 s."""
     return windows.sliding_count(sources.readings(spark, data_dir), size=15, slide=5)
@@ -180,3 +192,13 @@ SELECT line_id, id, timestamp * 1000 AS event_time_ms,
          AS watermark_ms
 FROM ({VALID_SENSOR_LINES_SQL})
 """
+
+# DuckDB statement over ``readings``: hourly statistics straight from the readings.
+SENSOR_HOURLY_ROLLUP_SQL = """
+SELECT id, (CAST(floor(timestamp / 3600.0) AS BIGINT)) * 3600 AS window_start, count(*) AS readings,
+  count(*) FILTER (CAST(temperature AS VARCHAR) = 'nan') AS nan_readings,
+  min(temperature) FILTER (CAST(temperature AS VARCHAR) <> 'nan') AS min_temperature,
+  max(temperature) FILTER (CAST(temperature AS VARCHAR) <> 'nan') AS max_temperature,
+  avg(temperature) FILTER (CAST(temperature AS VARCHAR) <> 'nan') AS avg_temperature
+FROM readings GROUP BY ALL
+"""

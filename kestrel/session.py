@@ -70,10 +70,22 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _storage(spark: SparkSession, path: str):
+    """The storage that holds a path, and the path on it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, on any storage that Spark reaches."""
+    storage, place = _storage(spark, path)
+    return storage.exists(place)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder on any storage that Spark reaches. Callers pass only folders they made themselves."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    storage, place = _storage(spark, path)
+    storage.delete(place, True)
 
 
 def ensure_importable(spark: SparkSession) -> None:

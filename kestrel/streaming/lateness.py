@@ -8,24 +8,23 @@ Each micro-batch runs in ``foreachBatch`` with the batch form's rules (see
 * ``windows``: the open windows per sensor and window start: the coldest on-time
   reading, the coldest on-time or re-firing reading, and whether the window fired.
 
-A window fires (its on-time result is written) once the watermark after a batch reaches
-its end; it is dropped from the state once no reading can join it any more. Batch ``n``
-reads the state written by the latest earlier batch and overwrites only
-``<output>/batch=<n>`` and ``<state>/*/batch=<n>``, so a replayed batch writes the same
-rows. ``flush`` writes the on-time results of windows still open at the end of input.
+A window fires (its on-time result is written) once the watermark after a batch reaches its end; it is dropped
+from the state once no reading can join it any more.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kestrel.operators.lateness import LATE, ON_TIME, REFIRE
 from kestrel.operators.parse import parse_lines, valid_readings
 from kestrel.operators.scan import Running, running, with_order_buckets
+from kestrel.streaming.state import StreamState
 
 SHOWN = "struct<t:double,o:bigint,ts:bigint>"
+WINDOW_KEY = ["id", "window_start"]
+WINDOWS = f"id string, window_start decimal(20,0), best_on_time {SHOWN}, best_all {SHOWN}, fired boolean"
 OUTPUT_COLUMNS = ["tag", "id", "window_start", "trigger", "line_id", "timestamp", "temperature"]
 
 
@@ -52,46 +51,17 @@ def _rows(frame: DataFrame, tag: str, trigger: F.Column, best: str) -> DataFrame
 
 
 class LatenessWindowBatches:
-    """``foreachBatch`` writer of the lateness window job over a sensor-line stream."""
-
-    def __init__(
-        self,
-        output_dir: str,
-        state_dir: str,
-        size_s: int = 15,
-        delay_ms: int = 2000,
-        lateness_ms: int = 60_000,
-    ):
-        self.output_dir = output_dir.rstrip("/")
-        self.state_dir = state_dir.rstrip("/")
+    """``foreachBatch`` writer of the lateness window job below ``folder``; batches must come in arrival order."""
+
+    def __init__(self, folder: str, size_s: int = 15, delay_ms: int = 2000, lateness_ms: int = 60_000):
+        self.state = StreamState(folder)
         self.size_s = size_s
         self.delay_ms = delay_ms
         self.lateness_ms = lateness_ms
 
-    # -- state -------------------------------------------------------------------------
-    def _previous(self, spark: SparkSession, batch_id: int):
-        try:
-            tops = spark.read.parquet(f"{self.state_dir}/top").where(F.col("batch") < batch_id)
-        except AnalysisException:
-            return None, None
-        latest = tops.orderBy(F.col("batch").desc()).limit(1).collect()
-        if not latest:
-            return None, None
-        top, version = latest[0]["top"], latest[0]["batch"]
-        windows = spark.read.parquet(f"{self.state_dir}/windows/batch={version}")
-        return top, windows
-
-    def _empty_windows(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [], f"id string, window_start decimal(20,0), best_on_time {SHOWN}, best_all {SHOWN}, fired boolean"
-        )
-
-    # -- one micro-batch ---------------------------------------------------------------
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        top, windows = self._previous(spark, batch_id)
-        if windows is None:
-            windows = self._empty_windows(spark)
+        batch = self.state.open(lines.sparkSession, batch_id)
+        top, windows = batch.facts.get("top"), batch.table("windows", WINDOWS, WINDOW_KEY)
         rows = valid_readings(parse_lines(with_order_buckets(lines, "line_id")))
         marked = running(rows, [], "line_id", [Running("_before", F.col("timestamp"), "max")], exclusive=True)
         carried = F.lit(top).cast("bigint")
@@ -110,11 +80,10 @@ class LatenessWindowBatches:
             .otherwise(F.lit(LATE))
             .alias("class"),
         ).withColumn("shown", _shown())
-        # The classified batch feeds four outputs; keep it for the batch's duration. A lost
-        # copy is recomputed from the replayable source.
-        classified.persist()
+        # The classified batch feeds four outputs.
+        classified = batch.keep("classified", classified)
 
-        batch_top = rows.agg(F.max("timestamp")).collect()[0][0]
+        batch_top = classified.agg(F.max("timestamp")).collect()[0][0]
         seen = [v for v in (top, batch_top) if v is not None]
         new_top = max(seen) if seen else None
 
@@ -153,28 +122,21 @@ class LatenessWindowBatches:
             .unionByName(_rows(refired, "minTemp", F.col("line_id"), "best"))
             .unionByName(_rows(late, "late", F.col("line_id"), "best"))
         )
-        output.write.mode("overwrite").parquet(f"{self.output_dir}/batch={batch_id}")
+        batch.emit("windows", output)
 
         expired = wm_after.isNotNull() & (end_col - 1 + F.lit(self.lateness_ms) <= wm_after)
-        next_windows = merged.where(~expired).select(
-            "id", "window_start", "best_on_time", "best_all", (F.col("was_fired") | closes).alias("fired")
-        )
-        next_windows.write.mode("overwrite").parquet(f"{self.state_dir}/windows/batch={batch_id}")
-        spark.createDataFrame([(new_top,)], "top bigint").write.mode("overwrite").parquet(
-            f"{self.state_dir}/top/batch={batch_id}"
-        )
-        classified.unpersist()
-
-    # -- end of input ------------------------------------------------------------------
-    def flush(self, spark: SparkSession) -> DataFrame:
-        """On-time results of the windows still open after the last batch."""
-        _, windows = self._previous(spark, 1 << 62)
-        if windows is None:
-            windows = self._empty_windows(spark)
+        merged = merged.withColumn("fired", F.col("was_fired") | closes).drop("was_fired")
+        batch.change("windows", merged.where(~expired), WINDOW_KEY, gone=merged.where(expired))
+        batch.commit(top=new_top)
+
+    def results(self, spark: SparkSession, at_end: bool = False) -> DataFrame:
+        """All rows written so far, in the batch job's columns.
+
+        ``at_end`` adds the on-time results of the windows that are still open.
+        """
+        written = self.state.output(spark, "windows").select(*OUTPUT_COLUMNS)
+        if not at_end:
+            return written
+        windows = self.state.latest(spark).table("windows", WINDOWS, WINDOW_KEY)
         pending = windows.where(~F.col("fired") & F.col("best_on_time").isNotNull())
-        return _rows(pending, "minTemp", F.lit(None), "best_on_time")
-
-
-def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All rows written by ``LatenessWindowBatches``, in the batch job's columns."""
-    return spark.read.parquet(output_dir).select(*OUTPUT_COLUMNS)
+        return written.unionByName(_rows(pending, "minTemp", F.lit(None), "best_on_time"))

@@ -13,9 +13,9 @@ from kestrel.operators.parse import parse_lines, valid_readings
 from kestrel.operators.scan import BUCKET, Running, running, sliding_frame, with_order_buckets
 from kestrel.streaming.state import StreamState
 
-#: Readings that the mean covers, and after how many it is given.
+#: Readings that the mean and the history cover, and after how many the mean is given.
 RECENT, EVERY = 10, 2
-_TOTALS = "id string, readings bigint, temperature_sum double, hottest struct<t: double, earlier: bigint, o: bigint>"
+_TOTALS = "id string, readings bigint, temperature_sum double, hottest struct<t: double, earlier: bigint, o: bigint, ts: bigint>, latest double"
 
 
 class SensorStateBatches:
@@ -23,8 +23,9 @@ class SensorStateBatches:
 
     Each valid reading gives one row: ``line_id, id, timestamp, temperature`` and, over its sensor's
     readings up to it, ``readings`` (their number), ``previous_temperature``, ``temperature_sum``,
-    ``max_line_id, max_temperature`` (the hottest, NaN above numbers, the earlier of equal ones) and
-    ``recent_avg`` (the mean of the last ten, at every second reading).
+    ``max_line_id, max_timestamp, max_temperature`` (the hottest, NaN above numbers, the earlier of equal
+    ones), ``recent_avg`` (the mean of the last ten, at every second reading) and ``history`` (the last ten
+    temperatures before it, oldest first).
     """
 
     def __init__(self, folder: str, rows_per_bucket: int | None = None):
@@ -38,28 +39,32 @@ class SensorStateBatches:
         lines = with_order_buckets(lines, "line_id", self.rows_per_bucket)
         rows = valid_readings(parse_lines(lines), keep=["line_id", BUCKET])
         t = F.col("temperature")
-        hottest = F.struct(t.alias("t"), F.bitwise_not("line_id").alias("earlier"), F.col("line_id").alias("o"))
+        hottest = F.struct(t.alias("t"), F.bitwise_not("line_id").alias("earlier"), F.col("line_id").alias("o"), F.col("timestamp").alias("ts"))
         so_far = running(
             rows, ["id"], "line_id",
             [Running("readings", F.lit(1).cast("long"), "sum"), Running("temperature_sum", t, "sum"), Running("hottest", hottest, "max")],
             carried=totals,
         )
-        last = F.collect_list("temperature")
         framed = sliding_frame(
-            so_far, ["id"], "readings", RECENT - 1, {"_last": last}, block_rows=self.rows_per_bucket, carried=recent.drop("slot")
+            so_far, ["id"], "readings", RECENT, {"history": F.collect_list("temperature")}, include_current=False,
+            block_rows=self.rows_per_bucket, carried=recent.drop("slot"),
         )
-        mean = F.aggregate("_last", F.lit(0.0), lambda total, x: total + x) / F.size("_last")
+        last = F.slice("history", F.greatest(F.size("history") - (RECENT - 2), F.lit(1)), RECENT - 1)
+        mean = F.aggregate(last, t, lambda total, x: total + x) / (F.size(last) + 1)
         written = batch.emit(
             "states",
             framed.select(
                 "line_id", "id", "timestamp", "temperature", "readings",
-                F.try_element_at("_last", F.lit(-2)).alias("previous_temperature"), "temperature_sum",
-                F.col("hottest.o").alias("max_line_id"), F.col("hottest.t").alias("max_temperature"),
-                F.when(F.col("readings") % EVERY == 0, mean).alias("recent_avg"),
+                F.try_element_at("history", F.lit(-1)).alias("previous_temperature"), "temperature_sum",
+                F.col("hottest.o").alias("max_line_id"), F.col("hottest.ts").alias("max_timestamp"), F.col("hottest.t").alias("max_temperature"),
+                F.when(F.col("readings") % EVERY == 0, mean).alias("recent_avg"), "history",
             ),
         )
-        hottest = F.struct(F.col("max_temperature").alias("t"), F.bitwise_not("max_line_id").alias("earlier"), F.col("max_line_id").alias("o"))
-        newest = F.max_by(F.struct("readings", "temperature_sum", hottest.alias("hottest")), "readings")
+        hottest = F.struct(
+            F.col("max_temperature").alias("t"), F.bitwise_not("max_line_id").alias("earlier"), F.col("max_line_id").alias("o"),
+            F.col("max_timestamp").alias("ts"),
+        )
+        newest = F.max_by(F.struct("readings", "temperature_sum", hottest.alias("hottest"), t.alias("latest")), "readings")
         batch.change("totals", written.groupBy("id").agg(newest.alias("s")).select("id", "s.*"), ["id"])
         slots = written.groupBy("id", (F.col("readings") % RECENT).alias("slot")).agg(F.max(F.struct("readings", "temperature")).alias("s"))
         batch.change("recent", slots.select("id", "slot", "s.*"), ["id", "slot"])
@@ -68,3 +73,8 @@ class SensorStateBatches:
     def states(self, spark: SparkSession) -> DataFrame:
         """All rows written so far."""
         return self.state.output(spark, "states").drop("batch")
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """Per sensor, the map from its id to its latest temperature: ``id, latest``."""
+        totals = self.state.latest(spark).table("totals", _TOTALS, ["id"])
+        return totals.select("id", F.create_map("id", "latest").alias("latest"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kestrel import sources
-from kestrel.operators.delivery import upsert
+from kestrel.operators.delivery import hash_fields, upsert
 from kestrel.plans import delivery
 from kestrel.sinks import stores
 from kestrel.streaming import deliveries, jobs
@@ -113,6 +113,29 @@ def test_table_holds_latest_temperatures(spark, sf001, landing, scratch_dir):
     same_rows(versions[-1].collect(), delivery.upsert_latest_temp_sql(spark, sf001).collect())
 
 
+def test_one_stream_into_several_stores(spark, scratch_dir):
+    def batch(*rows):  # positions and temperatures made up for this test
+        return spark.createDataFrame([(i, f"s{i % 2},{i},{t}") for i, t in rows], "line_id long, value string")
+
+    calls, broken = [], [True]
+
+    def second(lines, batch_id):
+        calls.append(("second", batch_id))
+        if batch_id == 1 and broken:
+            broken.pop()
+            raise RuntimeError("made-up failure for the test")
+
+    table = deliveries.TableStore(f"{scratch_dir}/table", "field string, value string", ["field"], hash_fields)
+    first = lambda lines, batch_id: (calls.append(("first", batch_id)), table(lines, batch_id))
+    writer = deliveries.StoreBatches(f"{scratch_dir}/taken", {"first": first, "second": second})
+    writer(batch((1, 1.5), (2, 2.5)), 0)
+    with pytest.raises(RuntimeError):
+        writer(batch((3, 3.5)), 1)
+    writer(batch((3, 3.5)), 1)
+    assert calls == [("first", 0), ("second", 0), ("first", 1), ("second", 1), ("second", 1)]
+    assert {tuple(r) for r in table.rows(spark).collect()} == {("s1", "3.5"), ("s0", "2.5")}
+
+
 def test_topic_records_name_their_input(spark, sf001):
     messages = delivery.topic_to_topic(spark, sf001)
     expected = [

@@ -2,7 +2,10 @@
 
 from kestrel.operators.alerts import timer_rows
 from kestrel.operators.lateness import classify_lateness, coldest_with_lateness, with_watermark_column
-from kestrel.streaming.lateness import LatenessWindowBatches, read_output
+from kestrel.operators.windows import coldest_per_window, daily_stats, sliding_count, window_quantiles
+from kestrel.streaming.lateness import LatenessWindowBatches
+from kestrel.streaming.timers import TimerBatches
+from kestrel.streaming.windows import WindowResultBatches
 from tests.helpers import same_rows
 
 LOW, HIGH = -(2**63), 2**63 - 1
@@ -29,8 +32,31 @@ def test_timers(spark):
 
 def test_lateness_stream_equals_batch(spark, tmp_path):
     lines = readings(spark).selectExpr("line_id", "concat_ws(',', id, timestamp, temperature) AS value")
-    writer = LatenessWindowBatches(str(tmp_path / "out"), str(tmp_path / "state"))
+    writer = LatenessWindowBatches(str(tmp_path))
     writer(lines.where("line_id <= 2"), 0)
     writer(lines.where("line_id > 2"), 1)
-    got = read_output(spark, writer.output_dir).unionByName(writer.flush(spark))
-    same_rows(got.collect(), coldest_with_lateness(classify_lateness(readings(spark), "line_id")).collect())
+    same_rows(writer.results(spark, at_end=True).collect(), coldest_with_lateness(classify_lateness(readings(spark), "line_id")).collect())
+
+
+def test_windows_at_the_ends_of_the_range(spark):
+    coldest = coldest_per_window(readings(spark), order="line_id")
+    # The first window starts below the range, and the last one ends above it.
+    expected = {(90, 105, 1), (120, 135, 3), (None, LOW // 15 * 15 + 15, 4), (HIGH // 15 * 15, None, 2)}
+    assert {(r.window_start, r.window_end, r.line_id) for r in coldest.collect()} == expected
+    bounds = {(r.window_start, r.window_end) for r in sliding_count(readings(spark)).collect()}
+    assert {(90, 105), (95, 110), (100, 115), (HIGH // 5 * 5, None), (None, LOW // 5 * 5 + 5)} <= bounds
+    assert daily_stats(readings(spark)).agg({"readings": "sum"}).first()[0] == 4
+    assert window_quantiles(readings(spark)).agg({"readings": "sum"}).first()[0] == 4
+
+
+def test_streams_take_any_time(spark, tmp_path):
+    lines = readings(spark).selectExpr("line_id", "timestamp'2026-03-01 00:00:00' AS arrived_at", "concat_ws(',', id, timestamp, temperature) AS value")
+    timers, results = TimerBatches(str(tmp_path / "timers")), WindowResultBatches(str(tmp_path / "windows"))
+    for writer in (timers, results):
+        writer(lines.where("line_id <= 2"), 0)
+        writer(lines.where("line_id > 2"), 1)
+    event = timers.timers(spark, at_end=True).where("kind = 'event_timer'").drop("kind", "id")
+    # Reading 2 moves the clock past all timers but its own.
+    same_rows(event.collect(), [(110_000, 1, 2), (None, 2, None), (140_000, 3, 3), (None, 4, 4)])
+    coldest = results.results(spark, at_end=True).where("result = 'coldest'").select("window_start", "window_end", "line_id")
+    same_rows(coldest.collect(), [(90, 105, 1), (120, 135, 3), (None, LOW // 15 * 15 + 15, 4), (HIGH // 15 * 15, None, 2)])

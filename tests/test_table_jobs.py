@@ -34,6 +34,7 @@ ORACLES = [
     (windows.event_window_min_by, windows.EVENT_WINDOW_MIN_BY_SQL),
     (windows.daily_window_stats, windows.DAILY_WINDOW_STATS_SQL),
     (windows.sliding_count, windows.SLIDING_COUNT_SQL),
+    (windows.sensor_hourly_rollup, windows.SENSOR_HOURLY_ROLLUP_SQL),
     (windows.watermark_ascending_check, windows.WATERMARK_ASCENDING_CHECK_SQL),
     (windows.lateness_class_per_row, windows.LATENESS_CLASS_PER_ROW_SQL),
     (keyed.keyed_reducing_sum, keyed.KEYED_REDUCING_SUM_SQL),
