@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.session import shared_folder
 from kestrel.session import stored as durable
 
-__all__ = ["documents", "durable", "in_slices", "shared_folder", "whole_text"]
+__all__ = ["documents", "durable", "in_slices", "shared_folder", "whole_text", "with_groups"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,25 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+#: A group with more than this share of all rows is common; there are fewer such groups than this.
+COMMON = 1000
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: list[str], spread_by: str) -> DataFrame:
+    """The rows with the columns of their group; ``groups`` has one row per ``key``, with its ``group_size``.
+
+    The rows of a common group meet it where they are, since so few groups can be common, and are then spread
+    by the column ``spread_by``. Only the others are brought to their group.
+    """
+    values = [c for c in groups.columns if c not in key]
+    is_common = F.col("group_size") > rows.count() // COMMON
+    common = groups.where(is_common).select(*key, *[F.col(c).alias(f"_{c}") for c in values], F.lit(True).alias("_common"))
+    marked = rows.join(F.broadcast(common), key, "left").withColumn("_spread", F.when(F.col("_common"), F.xxhash64(spread_by)))
+    marked = marked.withColumn("_spread", F.coalesce("_spread", F.lit(0)))
+    found = marked.join(groups.where(~is_common).withColumn("_spread", F.lit(0).cast("long")), [*key, "_spread"], "left")
+    return found.select(*rows.columns, *[F.when(F.col("_common"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in values])
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], text: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batches in slices whose column ``text`` holds about ``size`` bytes, one row at least.
 

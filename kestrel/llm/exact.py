@@ -3,18 +3,17 @@
 The snapshot's text digests lie in shards, each with a static binary fuse filter. Digests of the
 incoming batch are first grouped among themselves, then screened by the filter of their shard.
 Only those that pass are joined with the snapshot's digests, and for each match the two texts
-are compared byte by byte.
+are compared byte by byte. An incoming group joins a group of the snapshot only if it passes all of this.
 """
 
 from __future__ import annotations
 
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm import fuse
-from kestrel.llm.corpus import whole_text
+from kestrel.llm.corpus import durable, whole_text, with_groups
 from kestrel.session import ensure_importable
 
 #: Snapshot documents for each filter shard, about.
@@ -39,21 +38,19 @@ def find_copies(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:
         .join(new.select("text_sha256", F.col("last_id").alias("new_id")), "text_sha256")
         .join(known.select("text_sha256", F.col("last_id").alias("known_id")), "text_sha256")
     )
-    confirmed = _same_bytes(matches, incoming, snapshot)
-    apart = confirmed.where(~F.col("same"))
-    groups = (
+    # Only what the filters let pass and the byte check confirmed is one group on both sides.
+    same = _same_bytes(matches, incoming, snapshot).where("same").select("text_sha256", F.lit(True).alias("merged"))
+    both = (
         new.withColumn("side", F.lit(1)).unionByName(known.withColumn("side", F.lit(0)))
-        .join(apart.select("text_sha256", F.lit(True).alias("apart")), "text_sha256", "left")
-        # A digest shared by different texts stays two groups, one of each side.
-        .groupBy("text_sha256", F.when(F.col("apart"), F.col("side")).alias("only_side"))
+        .join(same, "text_sha256", "left")
+        .groupBy("text_sha256", F.when(F.col("merged").isNull(), F.col("side")).alias("only_side"))
         .agg(F.max("last_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     )
+    sides = F.when(F.col("only_side").isNull(), F.array(F.lit(0), F.lit(1))).otherwise(F.array("only_side"))
+    groups = durable(both.select("text_sha256", F.explode(sides).alias("side"), "keep_id", "group_size"))
     rows = _digests(incoming).withColumn("side", F.lit(1)).unionByName(_digests(snapshot).withColumn("side", F.lit(0)))
-    own_side = F.col("only_side").isNull() | (F.col("only_side") == F.col("side"))
-    return (
-        rows.alias("r").join(groups.alias("g"), (F.col("r.text_sha256") == F.col("g.text_sha256")) & own_side)
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "r.text_sha256")
-    )
+    found = with_groups(rows, groups, ["text_sha256", "side"], spread_by="doc_id")
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def _digests(documents: DataFrame) -> DataFrame:
