@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.scan import BUCKET
 from kestrel.plans import alerts, keyed, windows, words
 from kestrel.session import ROWS_PER_BUCKET_CONF
-from tests.helpers import close_rows
+from tests.helpers import close_rows, same_rows
 
 JOBS = [
     keyed.rolling_max_reading,
@@ -140,10 +140,11 @@ def test_rise_deadline_beyond_the_largest_time(spark):
 
 
 def test_buckets_of_several_levels_stay_small(spark):
-    from kestrel.operators.scan import BUCKET, Running, running, with_order_buckets
+    from kestrel.operators.scan import Running, running, with_order_buckets
 
     rows = spark.range(3000).selectExpr("id * id AS o", "IF(id % 3 = 0, 'hot', string(id % 40)) AS k", "id % 7 AS v")
     cut = with_order_buckets(rows, "o", rows_per_bucket=20, max_cuts=5, children=4)
+    assert cut.schema[BUCKET].metadata["kestrel.levels"] == 3
     sizes = [r[0] for r in cut.groupBy(BUCKET).count().select("count").collect()]
     assert len(sizes) > 100 and max(sizes) <= 40
     sums = [Running("total", F.col("v"), "sum"), Running("top", F.struct("v", "o"), "max")]
