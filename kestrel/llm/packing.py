@@ -106,7 +106,7 @@ class PieceEncoder:
     """
 
     #: Memory for known words, about; they are forgotten beyond it.
-    KNOWN_BYTES = 48 << 20
+    KNOWN_BYTES = 96 << 20
     #: Characters that are encoded at a time, about.
     STRETCH = 1 << 18
     END_OF_TEXT = "<|endoftext|>"
@@ -148,7 +148,8 @@ class PieceEncoder:
             known.clear()
             self._known_bytes = 0
         for word in [w for w in {*words} if w not in known]:
-            known[word] = ids = self._encode(f" {word}")
+            ids = array("I", self._encoding.encode_ordinary(f" {word}")).tobytes() if len(word) < 1000 else self._encode(f" {word}")
+            known[word] = ids
             self._known_bytes += 200 + len(word) + len(ids)
         return b"".join(map(known.__getitem__, words))
 
