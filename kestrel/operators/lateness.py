@@ -148,6 +148,46 @@ def coldest_with_lateness(classified: DataFrame, order: str = "line_id", key: st
     )
 
 
+def late_corrections(classified: DataFrame, order: str = "line_id", key: str = "id") -> DataFrame:
+    """What late readings change in the results of ``coldest_with_lateness``: one row per window that has any.
+
+    ``written_<order>`` and ``written_temperature`` are the window's last result, null if it has none;
+    ``<order>, timestamp, temperature`` are the coldest of all its readings. ``changed`` tells whether they differ.
+    Everything is combined before the shuffle, so a hot key's windows cost one row per task.
+    """
+    shown = F.struct(F.col("temperature").alias("t"), F.col(order).alias("o"), F.col("timestamp").alias("ts"))
+    late = F.col("class") == LATE
+    windows = classified.groupBy(key, "window_start").agg(
+        F.count_if(late).alias("late_readings"), F.min(F.when(~late, shown)).alias("written"), F.min(shown).alias("best")
+    )
+    return windows.where("late_readings > 0").select(
+        key,
+        "window_start",
+        "late_readings",
+        F.col("written.o").alias(f"written_{order}"),
+        F.col("written.t").alias("written_temperature"),
+        F.col("best.o").alias(order),
+        F.col("best.ts").alias("timestamp"),
+        F.col("best.t").alias("temperature"),
+        (~F.col("best.o").eqNullSafe(F.col("written.o"))).alias("changed"),
+    )
+
+
+def corrected(results: DataFrame, corrections: DataFrame, order: str = "line_id", key: str = "id") -> DataFrame:
+    """The last result of every window with the corrections applied: ``<key>, window_start, <order>, timestamp, temperature``.
+
+    ``results`` are rows of ``coldest_with_lateness`` or of this function, so a rerun changes nothing more.
+    """
+    reading = [order, "timestamp", "temperature"]
+    # A window's later results, corrections included, are as cold as the ones before or colder.
+    if "tag" in results.columns:
+        results = results.where("tag = 'minTemp'")
+    columns = [key, "window_start", F.struct("temperature", *reading[:2]).alias("cold")]
+    both = results.select(*columns).unionByName(corrections.select(*columns))
+    coldest = both.groupBy(key, "window_start").agg(F.min("cold").alias("cold"))
+    return coldest.select(key, "window_start", *[F.col(f"cold.{c}").alias(c) for c in reading])
+
+
 def late_rate(classified: DataFrame, by: str = "source") -> DataFrame:
     """Per ``by`` value: ``readings``, ``late`` and ``late_share`` (late / readings)."""
     return (

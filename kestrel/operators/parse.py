@@ -20,6 +20,15 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return with_reading_fields(lines, value)
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """``parse_lines`` of topic messages with text bodies; a null body is rejected as ``body``.
+
+    The broker time is kept as ``broker_ts``; ``timestamp`` is the reading's own.
+    """
+    parsed = parse_lines(messages.withColumnRenamed("timestamp", "broker_ts"))
+    return parsed.withColumn("reason", F.when(F.col("value").isNull(), F.lit("body")).otherwise(F.col("reason")))
+
+
 def rows_where(parsed: DataFrame, condition: F.Column, columns: list[str]) -> DataFrame:
     """``columns`` of the rows of ``parsed`` where ``condition`` holds.
 

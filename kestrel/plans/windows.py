@@ -128,6 +128,11 @@ def late_rate_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_rate(_classified_lines(spark, data_dir), "source")
 
 
+def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each window with late readings, the coldest reading that ``event_window_min_late`` wrote and the right one."""
+    return lateness.late_corrections(_classified_lines(spark, data_dir))
+
+
 def tagged_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lateness window job's rows as tagged text lines: ``tag, id, window_start, trigger, line``."""
     return tagged_lines(event_window_min_late(spark, data_dir)).select(

@@ -7,12 +7,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.offsets import copy_changes, offset_ranges
+from kestrel.operators.windows import count_rows_per_window
 from kestrel.plans import alerts as alert_jobs
+from kestrel.plans.windows import tumbling_apply
 from kestrel.streaming.alerts import AlertBatches
-from kestrel.streaming.jobs import SENSOR_LINE_SCHEMA
+from kestrel.streaming.jobs import MESSAGE_SCHEMA, SENSOR_LINE_SCHEMA
 from kestrel.streaming.sensors import SensorStateBatches
 from kestrel.streaming.state import Batch, StreamState
 from kestrel.streaming.timers import TimerBatches
+from kestrel.streaming.topic import TopicIngestBatches
+from kestrel.streaming.window_functions import WindowFunctionBatches
 from kestrel.streaming.windows import WindowResultBatches
 from tests.helpers import close_rows, same_rows
 
@@ -193,3 +198,56 @@ def test_state_tables_merge_changes(spark, scratch_dir):
 def test_missing_state_stops_a_stream(spark, scratch_dir):
     with pytest.raises(Exception, match="(?i)path"):
         StreamState(f"{scratch_dir}/none").open(spark, 3)
+
+
+def counting_windows(folder):
+    return WindowFunctionBatches(folder, count_rows_per_window, "id string, window_end_ms bigint, count int", ["line_id"])
+
+
+def test_window_functions_see_each_window_once_and_whole(spark, lines, table_dir):
+    writer = counting_windows(f"{table_dir}/stream")
+    run_in_batches(writer, lines, [7, 8, 90, 200, 200])
+    expected = tumbling_apply(spark, table_dir)
+    same_rows(writer.results(spark, at_end=True).collect(), expected.collect())
+    last = lines.agg(F.max(F.unix_millis("arrived_at"))).first()[0]
+    same_rows(writer.results(spark).collect(), expected.where(F.col("window_end_ms") <= last).collect())
+    assert writer.late(spark).count() == 0
+
+
+def test_window_functions_survive_a_failure_at_every_write(spark, lines, table_dir, monkeypatch):
+    run_with_failures(monkeypatch, lambda: counting_windows(f"{table_dir}/stream"), lines, [150])
+    same_rows(counting_windows(f"{table_dir}/stream").results(spark, at_end=True).collect(), tumbling_apply(spark, table_dir).collect())
+
+
+def test_readings_of_a_complete_window_are_kept_as_late(spark, scratch_dir):
+    def batch(*rows):  # made up for this test: position and second of arrival, with a clock that is set back
+        return spark.createDataFrame([(i, "f", START + datetime.timedelta(seconds=s), "a,1,20.0") for i, s in rows], SENSOR_LINE_SCHEMA)
+
+    writer = counting_windows(f"{scratch_dir}/stream")
+    writer(batch(), 0)
+    writer(batch((1, 1), (2, 14), (3, 15)), 1)
+    writer(batch((4, 3), (5, 16)), 2)
+    assert sorted(r["count"] for r in writer.results(spark).collect()) == [2]
+    assert [r.line_id for r in writer.late(spark).collect()] == [4]
+    assert sorted(r["count"] for r in writer.results(spark, at_end=True).collect()) == [2, 2]
+
+
+def test_offset_ledger_takes_landings_in_any_order(spark, scratch_dir):
+    rng = random.Random(5)
+    landed = [(rng.choice(["t", "u"]), rng.choice([0, 0, 0, 1]), rng.randrange(40)) for _ in range(90)]
+    messages = [(*m, START, None, b"s,100,1.5") for m in landed]  # bodies made up for this test
+    writer = TopicIngestBatches(f"{scratch_dir}/topic")
+    for number, start in enumerate((0, 10, 11, 60)):
+        writer(spark.createDataFrame(messages[start : (10, 11, 60, 90)[number]], MESSAGE_SCHEMA), number)
+    expected = []
+    for key in {m[:2] for m in landed}:
+        offsets = [m[2] for m in landed if m[:2] == key]
+        for offset in range(min(offsets), max(offsets) + 1):
+            copies = offsets.count(offset)
+            if offset > min(offsets) and expected[-1][4] == copies:
+                expected[-1] = (*expected[-1][:3], offset, copies)
+            else:
+                expected.append((*key, offset, offset, copies))
+    same_rows(writer.ledger(spark).collect(), expected)
+    same_rows(offset_ranges(copy_changes(spark.createDataFrame(messages, MESSAGE_SCHEMA))).collect(), expected)
+    same_rows(writer.readings(spark).select("topic", "partition", "offset").collect(), set(landed))

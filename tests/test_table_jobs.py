@@ -40,6 +40,9 @@ ORACLES = [
     (keyed.keyed_reducing_sum, keyed.KEYED_REDUCING_SUM_SQL),
     (keyed.keyed_list_history, keyed.KEYED_LIST_HISTORY_SQL),
     (keyed.keyed_map_latest, keyed.KEYED_MAP_LATEST_SQL),
+    (delivery.topic_offset_ledger, delivery.TOPIC_OFFSET_LEDGER_SQL),
+    (delivery.sensor_temp_history, delivery.SENSOR_TEMP_HISTORY_SQL),
+    (delivery.sensor_temp_audit, delivery.SENSOR_TEMP_AUDIT_SQL),
     (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
     (words.stream_word_count, words.STREAM_WORD_COUNT_SQL),
 ]
