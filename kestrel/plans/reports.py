@@ -26,11 +26,7 @@ def sensor_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are parsed and put in arrival order once, for the lateness classes and the alerts.
     """
     rows = valid_lines(spark, data_dir, ordered=True, keep=("line_id", "arrived_at"))
-    marks = {f.name: f.metadata for f in rows.schema}
     rows = stored(rows.withColumn("_clock_us", F.unix_micros("arrived_at")).drop("arrived_at"))
-    for name, mark in marks.items():
-        if mark and name in rows.columns:
-            rows = rows.withMetadata(name, mark)
     classified = lateness.classify_lateness(rows, "line_id")
     number = F.when(~F.isnan("temperature"), F.col("temperature"))
     readings = classified.groupBy("id", _utc_day(F.col("_clock_us")).alias("day")).agg(
