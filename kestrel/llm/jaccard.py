@@ -2,9 +2,10 @@
 
 Documents with equal sets are one node. Each node's MinHash signature is cut into bands; nodes that
 share a band are linked. All bands have the greatest length at which pairs at the threshold still
-meet with the wanted recall. Each connected group of
-candidates is then verified exactly. Groups are dealt into blocks, and one task compares one pair of
-blocks, so a group of any size spreads over many tasks and no list of all its pairs is ever made.
+meet with the wanted recall. Candidates are then verified exactly. Each connected group of them is
+dealt into blocks, and one task compares one pair of blocks, so a group of any size spreads over many
+tasks and no list of all its pairs is ever made. A node goes only to the blocks in which another node
+shares a band with it, so a large group of loosely linked nodes is not compared all with all.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from kestrel.llm.corpus import durable, in_slices, whole_text
 from kestrel.session import ensure_importable
 
 SHINGLE_WORDS = 5
-TREES, TREE_DEPTH = 20, 8
+TREES, TREE_DEPTH = 32, 8
 #: Nodes of a candidate group that one block holds, about.
 BLOCK_NODES = 512
 #: Shingles whose minima are taken at a time, and columns of a block's matrix.
@@ -156,15 +157,15 @@ def _verified(texts: DataFrame, nodes: DataFrame, groups: DataFrame, threshold:
     """
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = durable(groups.join(sizes, "root").select("node", F.col("root").alias("group"), "blocks", block.alias("block")))
     members = (
-        groups.join(sizes, "root").withColumn("block", block).join(nodes.select("node", "copies"), "node")
-        .select(F.col("node").alias("doc_id"), F.col("root").alias("group"), "blocks", "block", "copies")
+        dealt.join(nodes.select("node", "copies"), "node").join(_partner_blocks(dealt.where("blocks > 1"), nodes), "node", "left")
+        .select(F.col("node").alias("doc_id"), "group", F.coalesce("others", F.array("block")).alias("others"), "block", "copies")
     )
-    held = texts.join(members, "doc_id").select("doc_id", "group", "blocks", "block", "copies", "text")
-    columns = "doc_id long, group long, blocks int, block int, copies long, shingles binary, signature binary"
+    held = texts.join(members, "doc_id").select("doc_id", "group", "others", "block", "copies", "text")
+    columns = "doc_id long, group long, others array<int>, block int, copies long, shingles binary, signature binary"
     sets = held.mapInArrow(lambda rows: _with_sets(rows, depth), columns)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = sets.select("*", other).select(
+    cells = sets.select("*", F.explode("others").alias("other")).select(
         "doc_id", "group", "block", "copies", "shingles", "signature",
         F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
     )
@@ -173,6 +174,14 @@ def _verified(texts: DataFrame, nodes: DataFrame, groups: DataFrame, threshold:
     )
 
 
+def _partner_blocks(dealt: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows ``node, others``: the blocks in which another node shares a prefix with the node."""
+    leaves = dealt.select("node", "block").join(nodes.select("node", F.explode("prefixes").alias("prefix")), "node")
+    held = leaves.groupBy("prefix", F.col("block").alias("other")).agg(F.count("*").alias("n"))
+    met = leaves.join(held, "prefix").where("other <> block OR n > 1")
+    return met.groupBy("node").agg(F.collect_set("other").alias("others"))
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 5):
         shingles, sizes = shingle_sets(batch.column(5).to_pylist())
@@ -183,7 +192,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Rec
         sets = [shingles[e - n : e].tobytes() for e, n in zip(ends.tolist(), sizes.tolist())]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:5], pa.array(sets, pa.binary()), pa.array([m.tobytes() for m in minima], pa.binary())],
-            names=["doc_id", "group", "blocks", "block", "copies", "shingles", "signature"],
+            names=["doc_id", "group", "others", "block", "copies", "shingles", "signature"],
         )
 
 

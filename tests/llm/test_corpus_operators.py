@@ -135,6 +135,29 @@ def test_near_duplicates(docs, texts, nothing):
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 5)
+    rng, texts = random.Random(3), []
+    for seed in range(2):
+        base = words(700 + seed, 150)
+        for _ in range(40):
+            copy = base.copy()
+            for at in rng.sample(range(150), rng.randint(0, 4)):
+                copy[at] = f"new{rng.random()}"
+            texts.append(copy)
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in jaccard.near_duplicates(rows).collect()} == dict(enumerate(links))
+
+
+def test_nodes_go_only_to_blocks_of_partners(spark):
+    chain = spark.createDataFrame([(i, [i, i + 1]) for i in range(50)], "node long, prefixes array<long>")
+    dealt = chain.select("node", F.col("node").cast("int").alias("block"))
+    found = {r.node: set(r.others) for r in jaccard._partner_blocks(dealt, chain).collect()}
+    assert found == {i: {j for j in (i - 1, i + 1) if 0 <= j < 50} for i in range(50)}
+
+
 def test_repeated_strings(docs, texts, nothing):
     size = 80
     raw = {i: t.encode() for i, t in texts.items()}
