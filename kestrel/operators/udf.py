@@ -73,20 +73,35 @@ class Aggregate:
     result: Callable[[Any], Any]
 
 
+#: Accumulators that one task of ``mergeable_aggregate`` holds at most.
+MAX_ACCUMULATORS = 50_000
+
+
 def mergeable_aggregate(
-    rows: DataFrame, keys: list[str], columns: list[str], agg: Aggregate, result_type: str
+    rows: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    agg: Aggregate,
+    result_type: str,
+    max_accumulators: int = MAX_ACCUMULATORS,
 ) -> DataFrame:
     """Apply ``agg`` per group of ``keys``; one row per group: ``keys`` and ``result``.
 
-    Phase one folds each task's rows into one pickled accumulator per key (a partial
-    aggregate, like Spark's own map-side combine). Phase two shuffles only these
-    accumulators by key, gathers them per key (at most one per input task) and merges
-    them, many keys per Arrow batch, so no key's rows are ever gathered in one place.
+    Phase one folds each task's rows into pickled accumulators per key (a partial
+    aggregate, like Spark's own map-side combine). A task passes them on whenever it holds
+    ``max_accumulators``, so its memory does not grow with the number of keys. Phase two
+    shuffles only these accumulators by key, gathers them per key and merges them, many
+    keys per Arrow batch, so no key's rows are ever gathered in one place.
     """
     key_schema = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
 
     names = list(dict.fromkeys([*keys, *columns]))
 
+    def packed(accs: dict[tuple, Any]) -> pd.DataFrame:
+        out = {c: [k[i] for k in accs] for i, c in enumerate(keys)}
+        out["acc"] = [pickle.dumps(a) for a in accs.values()]
+        return pd.DataFrame(out, columns=[*keys, "acc"])
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for batch in batches:
@@ -95,9 +110,11 @@ def mergeable_aggregate(
                 k = values[: len(keys)]
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, record)
-        out = {c: [k[i] for k in accs] for i, c in enumerate(keys)}
-        out["acc"] = [pickle.dumps(a) for a in accs.values()]
-        yield pd.DataFrame(out, columns=[*keys, "acc"])
+                if len(accs) >= max_accumulators:
+                    yield packed(accs)
+                    accs = {}
+        if accs:
+            yield packed(accs)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.windows import apply_window_function, count_rows_per_window, tumbling_count
 from kestrel.operators import delivery
 from kestrel.operators.parse import parse_lines
-from kestrel.operators.udf import average_aggregate, id_length_batch, mergeable_aggregate, rich_map
+from kestrel.operators.udf import Aggregate, average_aggregate, id_length_batch, mergeable_aggregate, rich_map
 from kestrel.plans import keyed, windows
 from kestrel.plans.common import valid_lines
 from kestrel.sinks import files, stores
@@ -139,6 +139,13 @@ def test_mergeable_aggregate_equals_builtin_mean(spark, sf001):
     close_rows(got.collect(), expected.collect())
 
 
+def test_mergeable_aggregate_passes_accumulators_on_before_they_pile_up(spark):
+    rows = spark.createDataFrame([(k, 1) for _ in range(3) for k in "ab"], "id string, n int").coalesce(1)
+    parts = Aggregate(create=lambda: 1, add=lambda acc, row: acc, merge=lambda a, b: a + b, result=lambda acc: acc)
+    got = mergeable_aggregate(rows, ["id"], ["n"], parts, "int", max_accumulators=2)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 3), ("b", 3)]
+
+
 def test_text_sources_keep_lines_and_order(spark, sf001, scratch_dir):
     import pyarrow.parquet as pq
 
