@@ -1,13 +1,14 @@
 """Time windows over readings: tumbling, sliding, whole-window functions and statistics.
 
 Windows are half-open, aligned to the epoch, and only emitted when they hold a row.
-Every aggregate here is mergeable (counts, sums, min/max of structs, quantile sketches),
-so Spark combines rows map-side before the shuffle and a hot sensor costs one partial
-row per task and window.
+Aggregates are mergeable (counts, sums, min/max of structs, quantile sketches), so Spark
+combines rows map-side before the shuffle and a hot sensor costs one partial row per task
+and window. Sliding counts spread rows by sensor and time instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -107,22 +108,36 @@ def count_rows_per_window(windows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+#: Readings that one task of ``sliding_count`` gets on average.
+SLIDING_ROWS_PER_TASK = 250_000
+
+
 def sliding_count(
     rows: DataFrame, size: int = 15, slide: int = 5, ts: str = "timestamp", key: str = "id"
 ) -> DataFrame:
     """Rows per key in windows ``[s, s + size)`` for every ``s`` divisible by ``slide`` (seconds).
 
-    Rows are first counted per ``slide``-long pane, then every pane count is added to the
-    ``size / slide`` windows that contain it, so the row-level fan-out never happens.
+    Each key's time is cut into blocks of many windows, and a row is sent to the block of its
+    windows; the few whose windows reach into the block before are sent there too. A block's
+    windows are then counted where it lies. The number of tasks follows the number of rows, so
+    the memory of one does not grow with the input, and a busy key is spread over many.
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
-    panes = rows.groupBy(key, _slot(ts, slide).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
     length = size // slide
+    per_block = F.lit(32 * length).cast("long")
+    block_of = lambda slot: F.floor(slot / per_block.cast("decimal(10,0)")).cast("long")
+    last = F.col("last")
+    tasks = max(1, math.ceil(rows.count() / SLIDING_ROWS_PER_TASK))
+    slots = rows.select(key, _slot(ts, slide).alias("last"))
+    blocks = F.sequence(block_of(last - (length - 1)), block_of(last))
+    held = slots.select(key, "last", F.explode(blocks).alias("block")).repartition(tasks, key, "block")
+    start = F.col("block") * per_block
+    firsts = F.sequence(F.greatest(last - (length - 1), start), F.least(last, start + (per_block - 1)))
     return (
-        panes.select(key, "n", F.explode(F.sequence(F.col("pane") - (length - 1), F.col("pane"))).alias("first"))
-        .groupBy(key, "first")
-        .agg(F.sum("n").alias("count"))
+        held.select(key, "block", F.explode(firsts).alias("first"))
+        .groupBy(key, "block", "first")
+        .agg(F.count(F.lit(1)).alias("count"))
         .select(key, _bound("first", slide).alias("window_start"), _bound(F.col("first") + length, slide).alias("window_end"), "count")
     )
 

@@ -150,3 +150,19 @@ def test_buckets_of_several_levels_stay_small(spark):
     sums = [Running("total", F.col("v"), "sum"), Running("top", F.struct("v", "o"), "max")]
     for keys in ([], ["k"]):
         same_rows(running(cut, keys, "o", sums).drop(BUCKET).collect(), running(rows, keys, "o", sums).collect())
+
+
+def test_sliding_count_spreads_a_busy_sensor_over_tasks_of_bounded_size(spark, monkeypatch):
+    from kestrel.operators import windows
+
+    monkeypatch.setattr(windows, "SLIDING_ROWS_PER_TASK", 500)
+    # Made-up readings of one sensor, one a second, from before the epoch on.
+    rows = spark.range(-5000, 15_000).selectExpr("concat('s', id % 1) AS id", "id AS timestamp")
+    got = windows.sliding_count(rows).withColumn("task", F.spark_partition_id()).collect()
+    expected = {}
+    for second in range(-5000, 15_000):
+        for start in range(second // 5 * 5 - 10, second + 1, 5):
+            expected[start] = expected.get(start, 0) + 1
+    assert sorted((r.window_start, r.window_end, r["count"]) for r in got) == sorted((s, s + 15, n) for s, n in expected.items())
+    per_task = [sum(r.task == task for r in got) for task in {r.task for r in got}]
+    assert len(per_task) > 20 and max(per_task) < 1000
