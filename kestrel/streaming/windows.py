@@ -54,23 +54,26 @@ class WindowResultBatches:
         tops = {r["clock"]: str(max(int(r["high"]), int(batch.facts.get(r["clock"], r["high"])))) for r in span}
         tops = {**batch.facts, **tops}
 
-        # Windows to write: those that this batch changed and those left open, as far as the clock has passed them.
-        opened = batch.table("open", _WINDOW, _WINDOW_KEY)
-        changed = new.select("id", F.explode(_windows_of_pane()).alias("w")).select("w.result", "id", "w.start").distinct()
-        candidates = batch.keep("candidates", changed.unionByName(opened).distinct())
-        lowest = candidates.agg(F.min("start")).first()[0]
-        # Older panes are not read.
-        stored = batch.table("panes", _PANE, _PANE_KEY).where(F.col("pane") >= F.lit(lowest))
-        touched = stored.join(new.select(*_PANE_KEY), _PANE_KEY, "left_semi")
-        batch.change("panes", _merged(new.unionByName(touched), _PANE_KEY), _PANE_KEY)
-
         ended = F.lit(False)
         for result, (clock, _) in RESULTS.items():
             if clock in tops:
                 ended = ended | ((F.col("result") == result) & (F.col("start") + SIZE_S <= F.lit(tops[clock]).cast("decimal(20,0)")))
-        panes = stored.unionByName(new)
-        batch.emit("windows", _results(candidates.where(ended), panes))
-        batch.change("open", candidates.where(~ended), _WINDOW_KEY, gone=opened.join(candidates.where(ended), _WINDOW_KEY, "left_semi"))
+
+        # Older panes than those of changed and open windows are not read.
+        opened = batch.table("open", _WINDOW, _WINDOW_KEY)
+        lows = [r["low"] - SIZE_S for r in span] + [opened.agg(F.min("start")).first()[0]]
+        stored = batch.table("panes", _PANE, _PANE_KEY).where(F.col("pane") >= F.lit(min((low for low in lows if low is not None), default=None)))
+        touched = stored.join(new.select(*_PANE_KEY), _PANE_KEY, "left_semi")
+        batch.change("panes", _merged(new.unionByName(touched), _PANE_KEY), _PANE_KEY)
+
+        # Windows to write: those that this batch changed and those left open, as far as the clock has passed them.
+        near = batch.keep("near", _near(stored, new, opened))
+        panes = new.withColumn("changed", F.lit(True)).unionByName(near.withColumn("changed", F.lit(False)))
+        batch.emit("windows", _results(panes, opened, ended))
+        waiting = opened
+        for result in RESULTS:
+            waiting = waiting.unionByName(_in_windows(new, result).select(*_WINDOW_KEY))
+        batch.change("open", waiting.where(~ended).distinct(), _WINDOW_KEY, gone=opened.where(ended))
         batch.commit(**tops)
 
     def results(self, spark: SparkSession, at_end: bool = False) -> DataFrame:
@@ -85,7 +88,9 @@ class WindowResultBatches:
         if at_end:
             state = self.state.latest(spark)
             opened = state.table("open", _WINDOW, _WINDOW_KEY)
-            rows = rows.unionByName(_results(opened, state.table("panes", _PANE, _PANE_KEY)))
+            lowest = opened.agg(F.min("start")).first()[0]
+            panes = state.table("panes", _PANE, _PANE_KEY).where(F.col("pane") >= F.lit(lowest))
+            rows = rows.unionByName(_results(panes.withColumn("changed", F.lit(False)), opened, F.lit(True)))
         bounds = [F.col("start").try_cast("bigint").alias("window_start"), (F.col("start") + SIZE_S).try_cast("bigint").alias("window_end")]
         return rows.select("result", "id", *bounds, "readings", "line_id", "timestamp", "temperature")
 
@@ -96,27 +101,40 @@ def _merged(panes: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _windows_of_pane() -> Column:
-    """The windows of all results that hold a pane."""
-    found = []
-    for result, (clock, every) in RESULTS.items():
-        for back in range(0, SIZE_S, SLIDE_S):
-            start = (F.col("pane") - back).cast("decimal(20,0)")
-            holds = (F.col("clock") == clock) & (F.pmod(start, F.lit(every).cast("decimal(20,0)")) == 0)
-            found.append(F.when(holds, F.struct(F.lit(result).alias("result"), start.alias("start"))))
-    return F.filter(F.array(*found), lambda w: w.isNotNull())
+def _in_windows(panes: DataFrame, result: str) -> DataFrame:
+    """The panes that count for a result, once for each of its windows that hold them."""
+    clock, every = RESULTS[result]
+    last = F.col("pane") - F.pmod("pane", F.lit(every).cast("decimal(20,0)"))
+    starts = F.array(*[(last - back).cast("decimal(20,0)") for back in range(0, SIZE_S, every)])
+    return panes.where(F.col("clock") == clock).select("*", F.lit(result).alias("result"), F.explode(starts).alias("start"))
 
 
-def _results(windows: DataFrame, panes: DataFrame) -> DataFrame:
-    """The windows' rows, from the panes that they hold."""
+def _near(stored: DataFrame, new: DataFrame, opened: DataFrame) -> DataFrame:
+    """The stored panes within a minute or so of new panes and open windows of their sensor."""
+    minute = lambda time: (time - F.pmod(time, F.lit(60).cast("decimal(20,0)"))).cast("decimal(20,0)")
+    around = lambda time: F.explode(F.array_distinct(F.array(*[minute((time + by).cast("decimal(20,0)")) for by in (-SIZE_S, SIZE_S)]))).alias("minute")
     clock = F.lit(None).cast("string")
     for result, (name, _) in RESULTS.items():
         clock = F.when(F.col("result") == result, name).otherwise(clock)
-    parts = F.explode(F.array(*[(F.col("start") + ahead).cast("decimal(20,0)") for ahead in range(0, SIZE_S, SLIDE_S)]))
-    held = windows.select("*", clock.alias("clock"), parts.alias("pane")).join(panes, _PANE_KEY)
-    is_sum, is_coldest = F.col("result") == "sum", F.col("result") == "coldest"
-    pick = lambda first, coldest: F.when(is_sum, first).when(is_coldest, coldest)
-    return _merged(held, _WINDOW_KEY).select(
-        *_WINDOW_KEY, F.col("n").alias("readings"), pick(F.col("first.o"), F.col("coldest.o")).alias("line_id"),
-        pick(F.col("first.ts"), F.col("coldest.ts")).alias("timestamp"), pick(F.col("total"), F.col("coldest.t")).alias("temperature"),
-    )
+    places = new.select("clock", "id", around(F.col("pane"))).unionByName(opened.select(clock.alias("clock"), "id", around(F.col("start"))))
+    return stored.withColumn("minute", minute(F.col("pane"))).join(places, ["clock", "id", "minute"], "left_semi").select(*stored.columns)
+
+
+def _results(panes: DataFrame, opened: DataFrame, wanted: Column) -> DataFrame:
+    """The rows of the ``wanted`` windows that are open or hold a pane marked as ``changed``."""
+    none = F.lit(None)
+    shown = {
+        "sum": (F.min("first.o"), F.min_by("first.ts", "first.o"), F.sum("total")),
+        "sliding": (none, none, none),
+        "coldest": (F.min("coldest")["o"], F.min("coldest")["ts"], F.min("coldest")["t"]),
+    }
+    found = []
+    for result, (line_id, timestamp, temperature) in shown.items():
+        marks = opened.where(F.col("result") == result).withColumn("changed", F.lit(True))
+        held = _in_windows(panes, result).drop(*["clock", "pane"]).unionByName(marks, allowMissingColumns=True).where(wanted)
+        rows = held.groupBy(*_WINDOW_KEY).agg(
+            F.sum("n").alias("readings"), line_id.cast("bigint").alias("line_id"), timestamp.cast("bigint").alias("timestamp"),
+            temperature.cast("double").alias("temperature"), F.max("changed").alias("changed"),
+        )
+        found.append(rows.where("changed").drop("changed"))
+    return found[0].unionByName(found[1]).unionByName(found[2])

@@ -180,6 +180,20 @@ def test_window_result_stream(spark, lines, scratch_dir):
     assert 0 < writer.results(spark).count() < len(expected)  # ended windows are written while the stream runs
 
 
+def test_window_results_are_summed_without_a_join(spark):
+    from kestrel.streaming import windows
+
+    # Made-up panes of one sensor: the late one changes a window that an older pane shares.
+    panes = spark.createDataFrame(
+        [("event", "s", 15, 2, 3.0, (1, 16), (1.0, 1, 16), False), ("event", "s", 20, 1, 0.5, (9, 21), (0.5, 9, 21), True), ("event", "s", 60, 1, 7.0, (3, 61), (7.0, 3, 61), False)],
+        "clock string, id string, pane int, n long, total double, first struct<o: long, ts: long>, coldest struct<t: double, o: long, ts: long>, changed boolean",
+    ).withColumn("pane", F.col("pane").cast("decimal(20,0)"))
+    got = windows._results(panes, spark.createDataFrame([], windows._WINDOW), F.lit(True))
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    rows = {(r["result"], int(r.start), r.readings, r.line_id, r.temperature) for r in got.collect()}
+    assert rows == {("coldest", 15, 3, 9, 0.5), ("sliding", 10, 3, None, None), ("sliding", 15, 3, None, None), ("sliding", 20, 1, None, None)}
+
+
 def test_state_tables_merge_changes(spark, scratch_dir):
     state, expected = StreamState(f"{scratch_dir}/state", compact_every=2), {}
     for number in range(7):
