@@ -162,6 +162,19 @@ def test_timer_stream(spark, lines, scratch_dir):
     same_rows(writer.timers(spark).collect(), [e for e in expected if e[4] is not None])
 
 
+def test_timer_stream_puts_each_reading_aside_once(spark, lines, scratch_dir, monkeypatch):
+    keep, kept = Batch.keep, []
+
+    def counting(batch, name, rows):
+        stored = keep(batch, name, rows)
+        kept.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Batch, "keep", counting)
+    TimerBatches(f"{scratch_dir}/stream")(lines, 0)
+    assert sum(kept) == len(list(parsed(sensor_lines())))
+
+
 def test_window_result_stream(spark, lines, scratch_dir):
     windows = {}
     for line_id, at, sensor, timestamp, t in parsed(sensor_lines()):
