@@ -3,18 +3,19 @@
 Each micro-batch runs in ``foreachBatch`` with the batch form's rules (see
 ``kestrel.operators.lateness``) and two pieces of state carried from earlier batches:
 
-* ``top``: the highest event time (s) seen so far, from which every reading's watermark
-  is the larger of it and the batch's own earlier readings, less the delay;
-* ``windows``: the open windows per sensor and window start: the coldest on-time
+* ``top``: the highest event time (s) seen so far, which the watermark trails;
+* ``windows``: the windows per sensor and window start that readings can still join: the coldest on-time
   reading, the coldest on-time or re-firing reading, and whether the window fired.
 
-A window fires (its on-time result is written) once the watermark after a batch reaches its end; it is dropped
-from the state once no reading can join it any more.
+The watermark is the same for all sensors, so it passes a window's end at one reading, whatever the sensor. Those
+readings are found per window start, which is a small table, and every reading's class follows from its
+position. A window fires (its on-time result is written) once the watermark after a batch reaches its end; it is
+dropped from the state once no reading can join it any more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.lateness import LATE, ON_TIME, REFIRE
@@ -28,19 +29,15 @@ WINDOWS = f"id string, window_start decimal(20,0), best_on_time {SHOWN}, best_al
 OUTPUT_COLUMNS = ["tag", "id", "window_start", "trigger", "line_id", "timestamp", "temperature"]
 
 
-def _shown() -> F.Column:
+def _shown() -> Column:
     return F.struct(
         F.col("temperature").alias("t"), F.col("line_id").alias("o"), F.col("timestamp").alias("ts")
     )
 
 
-def _millis(seconds: F.Column) -> F.Column:
-    return seconds.cast("decimal(21,0)") * F.lit(1000)
-
-
-def _rows(frame: DataFrame, tag: str, trigger: F.Column, best: str) -> DataFrame:
+def _rows(frame: DataFrame, tag: Column, trigger: Column, best: str) -> DataFrame:
     return frame.select(
-        F.lit(tag).alias("tag"),
+        tag.alias("tag"),
         "id",
         F.col("window_start").try_cast("bigint").alias("window_start"),
         trigger.cast("bigint").alias("trigger"),
@@ -59,74 +56,73 @@ class LatenessWindowBatches:
         self.delay_ms = delay_ms
         self.lateness_ms = lateness_ms
 
+    def _number(self, before_s: int = 0) -> Column:
+        """The number of the window, counted from the epoch, that holds ``before_s`` seconds before a reading's time."""
+        rest = F.pmod("timestamp", F.lit(self.size_s))
+        whole = F.expr(f"timestamp div {self.size_s}") - F.when(F.col("timestamp") % self.size_s < 0, 1).otherwise(0)
+        return (whole + F.floor((rest - before_s) / self.size_s)).cast("bigint")
+
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         batch = self.state.open(lines.sparkSession, batch_id)
         top, windows = batch.facts.get("top"), batch.table("windows", WINDOWS, WINDOW_KEY)
-        rows = valid_readings(parse_lines(with_order_buckets(lines, "line_id")))
-        marked = running(rows, [], "line_id", [Running("_before", F.col("timestamp"), "max")], exclusive=True)
-        carried = F.lit(top).cast("bigint")
-        # Milliseconds are decimals, since those of a valid timestamp may not fit a bigint.
-        wm = _millis(F.greatest(F.col("_before"), carried)) - F.lit(self.delay_ms)
-        start = F.col("timestamp").cast("decimal(20,0)") - F.pmod(F.col("timestamp"), F.lit(self.size_s))
-        end_ms = _millis(start + F.lit(self.size_s))
-        classified = marked.select(
-            "line_id",
-            "id",
-            "timestamp",
-            "temperature",
-            start.cast("decimal(20,0)").alias("window_start"),
-            F.when(wm.isNull() | (wm < end_ms - 1), F.lit(ON_TIME))
-            .when(wm < end_ms - 1 + F.lit(self.lateness_ms), F.lit(REFIRE))
-            .otherwise(F.lit(LATE))
-            .alias("class"),
-        ).withColumn("shown", _shown())
-        # The classified batch feeds four outputs.
-        classified = batch.keep("classified", classified)
-
-        batch_top = classified.agg(F.max("timestamp")).collect()[0][0]
-        seen = [v for v in (top, batch_top) if v is not None]
-        new_top = max(seen) if seen else None
-
-        # Re-firing rows: coldest of the window's earlier state and this batch's rows so far.
-        kept = classified.where(F.col("class") != LATE)
-        so_far = Window.partitionBy("id", "window_start").orderBy("line_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        rows = batch.keep("readings", valid_readings(parse_lines(lines), keep=["line_id"]))
+        batch_top = rows.agg(F.max("timestamp")).first()[0]
+        new_top = max((v for v in (top, batch_top) if v is not None), default=None)
+
+        # A reading ends all windows up to a number, and closes those up to a lower one to re-firing readings.
+        ends_after = self.size_s - (1 - self.delay_ms) // 1000
+        closes_after = self.size_s - (1 - self.delay_ms - self.lateness_ms) // 1000
+        passed = lambda time, after: F.lit(False) if time is None else F.col("n") <= F.lit((time - after) // self.size_s)
+        none = F.lit(None).cast("bigint")
+        marks = F.array(*[
+            F.struct(number.alias("n"), ended.alias("ended_by"), closed.alias("closed_by"))
+            for number, ended, closed in (
+                (self._number(), none, none), (self._number(ends_after), F.col("line_id"), none), (self._number(closes_after), none, F.col("line_id"))
+            )
+        ])
+        ends = batch.keep("marks", rows.select(F.inline(marks)).groupBy("n").agg(F.min("ended_by").alias("ended_by"), F.min("closed_by").alias("closed_by")))
+        latest_first = with_order_buckets(ends.withColumn("back", F.bitwise_not("n")), "back")
+        first = [Running(f"first_{name}", F.col(name), "min") for name in ("ended_by", "closed_by")]
+        ends = batch.keep("ends", running(latest_first, [], "back", first).select("n", "first_ended_by", "first_closed_by"))
+
+        earlier = lambda mark: F.coalesce(F.col(mark) < F.col("line_id"), F.lit(False))
+        reading_class = (
+            F.when(passed(top, closes_after) | earlier("first_closed_by"), F.lit(LATE))
+            .when(passed(top, ends_after) | earlier("first_ended_by"), F.lit(REFIRE))
+            .otherwise(F.lit(ON_TIME))
         )
-        prior = windows.select("id", "window_start", F.col("best_all").alias("prior_all"))
-        refired = (
-            kept.withColumn("batch_best", F.min("shown").over(so_far))
-            .where(F.col("class") == REFIRE)
-            .join(prior, ["id", "window_start"], "left")
-            .withColumn("best", F.least(F.col("batch_best"), F.col("prior_all")))
+        readings = rows.withColumn("n", self._number()).join(ends, "n")
+        readings = readings.select("n", "id", "line_id", reading_class.alias("class"), _shown().alias("shown"))
+
+        # A window's earlier readings count as one before all others. Its on-time readings come before the re-firing ones,
+        # so the coldest up to the last of them is the window's on-time result.
+        number = F.expr(f"window_start div {self.size_s}").alias("n")
+        carried = windows.select(number, "id", none.alias("line_id"), F.when(F.col("fired"), F.lit(None)).otherwise(F.lit(ON_TIME)).alias("class"), F.col("best_all").alias("shown"))
+        in_order = Window.partitionBy("n", "id").orderBy("line_id")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        is_late = F.col("class").eqNullSafe(LATE)
+        scored = readings.unionByName(carried).select(
+            "*", F.min(F.when(~is_late, F.col("shown"))).over(so_far).alias("so_far"), F.lead("class").over(in_order).alias("next")
         )
-        late = classified.where(F.col("class") == LATE).withColumn("best", F.col("shown"))
-
-        # New window state.
-        contributions = kept.groupBy("id", "window_start").agg(
-            F.min(F.when(F.col("class") == ON_TIME, F.col("shown"))).alias("on_time_batch"),
-            F.min("shown").alias("all_batch"),
-        )
-        merged = windows.join(contributions, ["id", "window_start"], "full_outer").select(
+        result = (F.col("class") == ON_TIME) & ~F.col("next").eqNullSafe(ON_TIME) & passed(new_top, ends_after)
+        written = scored.where(result | F.col("class").isin(REFIRE, LATE)).select(
             "id",
-            "window_start",
-            F.least("best_on_time", "on_time_batch").alias("best_on_time"),
-            F.least("best_all", "all_batch").alias("best_all"),
-            F.coalesce(F.col("fired"), F.lit(False)).alias("was_fired"),
+            "class",
+            (F.col("n").cast("decimal(20,0)") * self.size_s).alias("window_start"),
+            F.when(F.col("class") != ON_TIME, F.col("line_id")).alias("trigger"),
+            F.when(is_late, F.col("shown")).otherwise(F.col("so_far")).alias("best"),
         )
-        end_col = _millis(F.col("window_start") + F.lit(self.size_s))
-        wm_after = _millis(F.lit(new_top)) - F.lit(self.delay_ms)
-        closes = wm_after.isNotNull() & (end_col - 1 <= wm_after)
-        fired_now = merged.where(~F.col("was_fired") & closes & F.col("best_on_time").isNotNull())
-        output = (
-            _rows(fired_now, "minTemp", F.lit(None), "best_on_time")
-            .unionByName(_rows(refired, "minTemp", F.col("line_id"), "best"))
-            .unionByName(_rows(late, "late", F.col("line_id"), "best"))
-        )
-        batch.emit("windows", output)
-
-        expired = wm_after.isNotNull() & (end_col - 1 + F.lit(self.lateness_ms) <= wm_after)
-        merged = merged.withColumn("fired", F.col("was_fired") | closes).drop("was_fired")
-        batch.change("windows", merged.where(~expired), WINDOW_KEY, gone=merged.where(expired))
+        tag = F.when(is_late, F.lit("late")).otherwise(F.lit("minTemp"))
+        batch.emit("windows", _rows(written, tag, F.col("trigger"), "best"))
+
+        # Only windows that readings can still join are kept, and none of their readings was late.
+        expired = passed(new_top, closes_after)
+        joined = rows.withColumn("n", self._number()).select("n", "id", _shown().alias("shown")).unionByName(carried.select("n", "id", "shown"))
+        joined = joined.where(~expired).groupBy("n", "id").agg(F.min("shown").alias("best_all"))
+        fired = passed(new_top, ends_after)
+        start = (F.col("n").cast("decimal(20,0)") * self.size_s).cast("decimal(20,0)").alias("window_start")
+        kept = joined.select("id", start, F.when(~fired, F.col("best_all")).alias("best_on_time"), "best_all", fired.alias("fired"))
+        batch.change("windows", kept, WINDOW_KEY, gone=windows.withColumn("n", number).where(expired))
         batch.commit(top=new_top)
 
     def results(self, spark: SparkSession, at_end: bool = False) -> DataFrame:
@@ -139,4 +135,4 @@ class LatenessWindowBatches:
             return written
         windows = self.state.latest(spark).table("windows", WINDOWS, WINDOW_KEY)
         pending = windows.where(~F.col("fired") & F.col("best_on_time").isNotNull())
-        return written.unionByName(_rows(pending, "minTemp", F.lit(None), "best_on_time"))
+        return written.unionByName(_rows(pending, F.lit("minTemp"), F.lit(None), "best_on_time"))

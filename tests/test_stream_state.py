@@ -7,12 +7,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.lateness import classify_lateness, coldest_with_lateness
 from kestrel.operators.offsets import copy_changes, offset_ranges
 from kestrel.operators.windows import count_rows_per_window
 from kestrel.plans import alerts as alert_jobs
+from kestrel.plans.common import valid_lines
 from kestrel.plans.windows import tumbling_apply
 from kestrel.streaming.alerts import AlertBatches
 from kestrel.streaming.jobs import MESSAGE_SCHEMA, SENSOR_LINE_SCHEMA
+from kestrel.streaming.lateness import LatenessWindowBatches
 from kestrel.streaming.sensors import SensorStateBatches
 from kestrel.streaming.state import Batch, StreamState
 from kestrel.streaming.timers import TimerBatches
@@ -175,6 +178,19 @@ def test_timer_stream_puts_each_reading_aside_once(spark, lines, scratch_dir, mo
     assert sum(kept) == len(list(parsed(sensor_lines())))
 
 
+def test_lateness_stream_takes_any_settings_and_keeps_only_open_windows(spark, lines, table_dir):
+    # Times that do not fit into each other: windows of 7 s, a delay of 1.5 s and 45.3 s of lateness.
+    writer = LatenessWindowBatches(f"{table_dir}/stream", 7, 1500, 45_300)
+    run_in_batches(writer, lines, [30, 31, 170])
+    expected = coldest_with_lateness(classify_lateness(valid_lines(spark, table_dir), "line_id", 7, 1500, 45_300))
+    same_rows(writer.results(spark, at_end=True).collect(), expected.select("tag", "id", "window_start", "trigger", "line_id", "timestamp", "temperature").collect())
+    assert {(r.tag, r.trigger is None) for r in expected.collect()} == {("minTemp", True), ("minTemp", False), ("late", False)}
+    # The first batch has no older windows to remove, so it stores those that later readings can join.
+    stored = spark.read.parquet(f"{table_dir}/stream/tables/windows/change=0")
+    top = max(r[3] for r in parsed(sensor_lines()) if r[0] < 30)
+    assert all(1000 * (int(r.window_start) + 7) - 1 + 45_300 > 1000 * top - 1500 for r in stored.collect())
+
+
 def test_window_result_stream(spark, lines, scratch_dir):
     windows = {}
     for line_id, at, sensor, timestamp, t in parsed(sensor_lines()):
