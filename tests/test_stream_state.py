@@ -131,11 +131,11 @@ def test_sensor_state_stream(spark, lines, scratch_dir):
     expected, seen = [], {}
     for line_id, _, sensor, timestamp, t in parsed(sensor_lines()):
         own = seen.setdefault(sensor, [])
-        own.append((line_id, t))
-        top = max(own, key=lambda r: (rank(r[1]), -r[0]))
-        last = [x for _, x in own[-10:]]
+        own.append((line_id, timestamp, t))
+        top = max(own, key=lambda r: (rank(r[2]), -r[0]))
+        last = [x for *_, x in own[-10:]]
         mean = sum(last) / len(last) if len(own) % 2 == 0 else None
-        expected.append((line_id, sensor, timestamp, t, len(own), own[-2][1] if len(own) > 1 else None, sum(x for _, x in own), *top, mean))
+        expected.append((line_id, sensor, timestamp, t, len(own), own[-2][2] if len(own) > 1 else None, sum(x for *_, x in own), *top, mean, [x for *_, x in own[-11:-1]]))
     # Small buckets spread the hot sensor over many of them.
     writer = SensorStateBatches(f"{scratch_dir}/stream", rows_per_bucket=12)
     run_in_batches(writer, lines, [41, 42, 200])
