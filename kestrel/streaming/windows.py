@@ -2,7 +2,8 @@
 
 A batch is reduced to panes, partial results of 5 seconds that can be merged, and added to the panes that are
 stored. A window is written once the clock has passed its end. If a late reading changes one of its panes
-afterwards, the window is computed from them again and written anew; the newest row of a window counts.
+afterwards, the window is computed from them again and written anew; the newest row of a window counts. The
+windows written anew are also listed on their own, so that reading the results only has to look for those.
 """
 
 from __future__ import annotations
@@ -63,13 +64,13 @@ class WindowResultBatches:
         opened = batch.table("open", _WINDOW, _WINDOW_KEY)
         lows = [r["low"] - SIZE_S for r in span] + [opened.agg(F.min("start")).first()[0]]
         stored = batch.table("panes", _PANE, _PANE_KEY).where(F.col("pane") >= F.lit(min((low for low in lows if low is not None), default=None)))
-        touched = stored.join(new.select(*_PANE_KEY), _PANE_KEY, "left_semi")
-        batch.change("panes", _merged(new.unionByName(touched), _PANE_KEY), _PANE_KEY)
+        batch.change("panes", _merged(new, stored), _PANE_KEY)
 
         # Windows to write: those that this batch changed and those left open, as far as the clock has passed them.
         near = batch.keep("near", _near(stored, new, opened))
         panes = new.withColumn("changed", F.lit(True)).unionByName(near.withColumn("changed", F.lit(False)))
-        batch.emit("windows", _results(panes, opened, ended))
+        written = batch.emit("windows", _results(panes, opened, ended))
+        batch.emit("corrected", written.where("again").select(*_WINDOW_KEY))
         waiting = opened
         for result in RESULTS:
             waiting = waiting.unionByName(_in_windows(new, result).select(*_WINDOW_KEY))
@@ -82,9 +83,9 @@ class WindowResultBatches:
         Columns ``result, id, window_start, window_end, readings, line_id, timestamp, temperature``; a bound
         that does not fit a bigint is null.
         """
-        written = self.state.output(spark, "windows")
-        newest = F.max_by(F.struct(*[c for c in written.columns if c not in (*_WINDOW_KEY, "batch")]), "batch")
-        rows = written.groupBy(*_WINDOW_KEY).agg(newest.alias("r")).select(*_WINDOW_KEY, "r.*")
+        written, corrected = self.state.output(spark, "windows").alias("w"), self.state.output(spark, "corrected").alias("c")
+        later = [F.col(f"w.{c}") == F.col(f"c.{c}") for c in _WINDOW_KEY] + [F.col("c.batch") > F.col("w.batch")]
+        rows = written.join(corrected, later, "left_anti").drop("batch")
         if at_end:
             state = self.state.latest(spark)
             opened = state.table("open", _WINDOW, _WINDOW_KEY)
@@ -95,9 +96,12 @@ class WindowResultBatches:
         return rows.select("result", "id", *bounds, "readings", "line_id", "timestamp", "temperature")
 
 
-def _merged(panes: DataFrame, key: list[str]) -> DataFrame:
-    return panes.groupBy(*key).agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("first").alias("first"), F.min("coldest").alias("coldest")
+def _merged(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new panes, each with what is stored of it; either side has a pane once."""
+    both = lambda c: F.col(f"new.{c}") + F.coalesce(F.col(f"stored.{c}"), F.lit(0))
+    least = lambda c: F.least(f"new.{c}", f"stored.{c}")
+    return new.alias("new").join(stored.alias("stored"), _PANE_KEY, "left").select(
+        *_PANE_KEY, both("n").alias("n"), both("total").alias("total"), least("first").alias("first"), least("coldest").alias("coldest")
     )
 
 
@@ -121,7 +125,10 @@ def _near(stored: DataFrame, new: DataFrame, opened: DataFrame) -> DataFrame:
 
 
 def _results(panes: DataFrame, opened: DataFrame, wanted: Column) -> DataFrame:
-    """The rows of the ``wanted`` windows that are open or hold a pane marked as ``changed``."""
+    """The rows of the ``wanted`` windows that are open or hold a pane marked as ``changed``.
+
+    ``again`` marks those that were written before: they hold an older pane and are not open.
+    """
     none = F.lit(None)
     shown = {
         "sum": (F.min("first.o"), F.min_by("first.ts", "first.o"), F.sum("total")),
@@ -135,6 +142,7 @@ def _results(panes: DataFrame, opened: DataFrame, wanted: Column) -> DataFrame:
         rows = held.groupBy(*_WINDOW_KEY).agg(
             F.sum("n").alias("readings"), line_id.cast("bigint").alias("line_id"), timestamp.cast("bigint").alias("timestamp"),
             temperature.cast("double").alias("temperature"), F.max("changed").alias("changed"),
+            (F.max(~F.col("changed")) & ~F.max(F.col("n").isNull())).alias("again"),
         )
         found.append(rows.where("changed").drop("changed"))
     return found[0].unionByName(found[1]).unionByName(found[2])

@@ -209,6 +209,23 @@ def test_window_result_stream(spark, lines, scratch_dir):
     assert 0 < writer.results(spark).count() < len(expected)  # ended windows are written while the stream runs
 
 
+def test_window_results_show_only_the_last_of_several_corrections(spark, scratch_dir):
+    def batch(*rows):  # made up for this test: position, second of arrival, line
+        return spark.createDataFrame([(i, "f", START + datetime.timedelta(seconds=s), v) for i, s, v in rows], SENSOR_LINE_SCHEMA)
+
+    writer = WindowResultBatches(f"{scratch_dir}/stream")
+    writer(batch((1, 0, "a,3,20.0"), (2, 1, ",3,NaN"), (3, 60, "a,60,1.0")), 0)
+    writer(batch((4, 61, "a,4,19.0"), (5, 62, "late,4,7.0")), 1)  # corrects one ended window and begins another
+    writer(batch(), 2)
+    writer(batch((6, 63, "a,5,18.0"), (7, 63, ",4,NaN"), (8, 64, "late,3,7.0")), 3)
+    found = writer.results(spark)
+    rows = sorted((r.id, r.readings, r.line_id, repr(r.temperature)) for r in found.where("result = 'coldest' AND window_start = 0").collect())
+    assert rows == [("", 2, 2, "nan"), ("a", 3, 6, "18.0"), ("late", 2, 5, "7.0")]
+    # Windows that were written once are passed on as they lie: neither shuffled nor sorted.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+
+
 def test_window_results_are_summed_without_a_join(spark):
     from kestrel.streaming import windows
 
