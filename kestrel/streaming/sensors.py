@@ -33,6 +33,8 @@ class SensorStateBatches:
         self.rows_per_bucket = rows_per_bucket
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        if self.state.has(lines.sparkSession, batch_id):
+            return  # the stream stopped after the commit and before its own checkpoint, and gives the batch again
         batch = self.state.open(lines.sparkSession, batch_id)
         totals = batch.table("totals", _TOTALS, ["id"])
         recent = batch.table("recent", "id string, slot bigint, readings bigint, temperature double", ["id", "slot"])

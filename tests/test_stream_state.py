@@ -142,6 +142,24 @@ def test_sensor_state_stream(spark, lines, scratch_dir):
     close_rows(writer.states(spark).collect(), expected)
 
 
+def test_sensor_states_of_a_committed_batch_are_not_computed_again(spark, lines, scratch_dir, monkeypatch):
+    write, written = Batch.write, []
+    monkeypatch.setattr(Batch, "write", lambda batch, rows, path: (written.append(path), write(batch, rows, path)))
+    run_in_batches(SensorStateBatches(f"{scratch_dir}/stream"), lines, [150])
+    first, states = len(written), SensorStateBatches(f"{scratch_dir}/stream").states(spark).collect()
+    restarted = SensorStateBatches(f"{scratch_dir}/stream")
+    restarted(lines.where("line_id >= 150"), 1)
+    assert len(written) == first
+    same_rows(restarted.states(spark).collect(), states)
+
+
+def test_sensor_states_survive_a_failure_at_every_write(spark, lines, scratch_dir, monkeypatch):
+    run_with_failures(monkeypatch, lambda: SensorStateBatches(f"{scratch_dir}/killed"), lines, [150])
+    writer = SensorStateBatches(f"{scratch_dir}/whole")
+    run_in_batches(writer, lines, [150])
+    same_rows(SensorStateBatches(f"{scratch_dir}/killed").states(spark).collect(), writer.states(spark).collect())
+
+
 def test_timer_stream(spark, lines, scratch_dir):
     readings = list(parsed(sensor_lines()))
     millis = lambda at: round((at - START).total_seconds() * 1000) + 1_772_323_200_000
