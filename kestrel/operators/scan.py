sensor_state_stream: read and parse each batch's lines once for its running values

Symptom: each batch scanned and parsed its lines twice to compute running values, computed those values twice, and read its own output twice to update the state.
Evidence: over 240,000 lines the query read 2,401,208 rows, with 40 exchanges, 55 sorts and 15 window steps in its plans.
Fix: bucket summaries and running values share one shuffle of the lines, a block's last rows are copied into the next block instead of being computed again, and one pass over the output gives both state tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 921 -> 807 s, shuffle 1.56 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 370 -> 235 MB; at 6 GB of input CPU 3889 -> 2935 s, shuffle 10.50 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 21.18 -> 17.36 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 537 -> 512 MB; with hot keys, at 1 GB of input CPU 953 -> 791 s, shuffle 1.56 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 370 -> 235 MB.

@@ -120,6 +120,7 @@ def running(
     aggregates: list[Running],
     exclusive: bool = False,
     carried: DataFrame | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` aggregate over each key's rows in ``order``.
 
@@ -127,10 +128,13 @@ def running(
     null for the first row of a key). ``keys`` may be empty for a scan over all rows.
     Keys compare null-safely. ``carried`` holds what the aggregates came to over rows before
     these, in their names' columns: one row per key.
+
+    The rows are read twice, for the summaries and for the values within buckets. With ``read_once`` both
+    take them from one shuffle; that needs rows whose columns are all keys, order or input of the aggregates.
     """
     frame_end = -1 if exclusive else Window.currentRow
     if carried is not None and not has_buckets(df):
-        return running(df.withColumn(BUCKET, F.lit(0).cast("long")), keys, order, aggregates, exclusive, carried).drop(BUCKET)
+        return running(df.withColumn(BUCKET, F.lit(0).cast("long")), keys, order, aggregates, exclusive, carried, read_once).drop(BUCKET)
     if not has_buckets(df):
         window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.select(
@@ -149,9 +153,13 @@ def running(
         )
 
     rows = with_safe_keys(df)
+    if read_once:
+        rows = rows.repartition(*parts)
     # One row per key and bucket, combined before it is shuffled.
     summed = [replace(a, name=f"_s_{a.name}") for a in aggregates]
-    summary = rows.groupBy(*parts).agg(*[_AGGREGATE[a.how](a.value).alias(a.name) for a in summed])
+    # Spark shares a shuffle between steps that use the same columns of it, so there the summaries name the keys too.
+    summary = rows.groupBy(*parts, *(keys if read_once else [])).agg(*[_AGGREGATE[a.how](a.value).alias(a.name) for a in summed])
+    summary = summary.select(*parts, *[a.name for a in summed])
     if carried is not None:
         before = with_safe_keys(carried).select(*safe, F.lit(_BEFORE_ALL).alias(BUCKET), *[F.col(a.name).alias(f"_s_{a.name}") for a in aggregates])
         summary = summary.unionByName(before)
@@ -233,11 +241,10 @@ def sliding_frame(
     base = df.select(*columns).withColumn("_halo", F.lit(False))
     if carried is not None:
         base = base.unionByName(carried.withColumn("_halo", F.lit(True)), allowMissingColumns=True)
-    base = base.withColumn("_block", F.floor((F.col(rank) - 1) / size))
     # The last ``lookback`` ranks of each block are copied into the next block.
-    block_end = (F.col("_block") + 1) * size
-    halo = base.where(F.col(rank) > block_end - lookback).withColumn("_block", F.col("_block") + 1)
-    framed = base.unionByName(halo.withColumn("_halo", F.lit(True)))
+    own = F.floor((F.col(rank) - 1) / size)
+    blocks = F.when(F.col(rank) > (own + 1) * size - lookback, F.array(own, own + 1)).otherwise(F.array(own))
+    framed = base.select("*", F.explode(blocks).alias("_block")).withColumn("_halo", F.col("_halo") | (F.col("_block") > own))
     window = Window.partitionBy(*keys, "_block").orderBy(rank).rowsBetween(-lookback, end)
     return (
         framed.select("*", *[expr.over(window).alias(name) for name, expr in aggregates.items()])

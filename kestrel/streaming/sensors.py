@@ -45,14 +45,14 @@ class SensorStateBatches:
         so_far = running(
             rows, ["id"], "line_id",
             [Running("readings", F.lit(1).cast("long"), "sum"), Running("temperature_sum", t, "sum"), Running("hottest", hottest, "max")],
-            carried=totals,
+            carried=totals, read_once=True,
         )
         framed = sliding_frame(
             so_far, ["id"], "readings", RECENT, {"history": F.collect_list("temperature")}, include_current=False,
             block_rows=self.rows_per_bucket, carried=recent.drop("slot"),
         )
-        last = F.slice("history", F.greatest(F.size("history") - (RECENT - 2), F.lit(1)), RECENT - 1)
-        mean = F.aggregate(last, t, lambda total, x: total + x) / (F.size(last) + 1)
+        before = F.slice("history", F.greatest(F.size("history") - (RECENT - 2), F.lit(1)), RECENT - 1)
+        mean = F.aggregate(before, t, lambda total, x: total + x) / (F.size(before) + 1)
         written = batch.emit(
             "states",
             framed.select(
@@ -62,14 +62,21 @@ class SensorStateBatches:
                 F.when(F.col("readings") % EVERY == 0, mean).alias("recent_avg"), "history",
             ),
         )
+        # Both tables come from each sensor's last readings, which are found in one pass.
+        shown = ["temperature", "temperature_sum", "max_line_id", "max_timestamp", "max_temperature"]
+        last = batch.keep(
+            "last",
+            written.groupBy("id", (F.col("readings") % RECENT).alias("slot")).agg(
+                *[F.max_by(c, "readings").alias(c) for c in shown], F.max("readings").alias("readings")
+            ),
+        )
         hottest = F.struct(
             F.col("max_temperature").alias("t"), F.bitwise_not("max_line_id").alias("earlier"), F.col("max_line_id").alias("o"),
             F.col("max_timestamp").alias("ts"),
         )
         newest = F.max_by(F.struct("readings", "temperature_sum", hottest.alias("hottest"), t.alias("latest")), "readings")
-        batch.change("totals", written.groupBy("id").agg(newest.alias("s")).select("id", "s.*"), ["id"])
-        slots = written.groupBy("id", (F.col("readings") % RECENT).alias("slot")).agg(F.max(F.struct("readings", "temperature")).alias("s"))
-        batch.change("recent", slots.select("id", "slot", "s.*"), ["id", "slot"])
+        batch.change("totals", last.groupBy("id").agg(newest.alias("s")).select("id", "s.*"), ["id"])
+        batch.change("recent", last.select("id", "slot", "readings", "temperature"), ["id", "slot"])
         batch.commit()
 
     def states(self, spark: SparkSession) -> DataFrame:

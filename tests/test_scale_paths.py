@@ -46,6 +46,19 @@ def test_bucketed_scan_equals_plain_scan(spark, sf001, job):
     close_rows(bucketed, plain)
 
 
+def test_rows_read_once_give_the_same_running_values(spark):
+    from kestrel.operators.scan import Running, running
+
+    # Made-up readings with a null key, an empty one and a null value.
+    rows = [(i, i // 4, (None, "", "a")[i % 3], None if i == 7 else float(i % 5)) for i in range(40)]
+    rows = spark.createDataFrame(rows, f"o long, {BUCKET} long, id string, t double")
+    carried = spark.createDataFrame([(None, 100.0, 9.0), ("b", 1.0, 1.0)], "id string, total double, top double")
+    wanted = [Running("total", F.col("t"), "sum"), Running("top", F.col("t"), "max")]
+    once, twice = (running(rows, ["id"], "o", wanted, carried=carried, read_once=flag).collect() for flag in (True, False))
+    assert len(once) == 40
+    close_rows(once, twice)
+
+
 def test_buckets_follow_order(spark, sf001):
     from kestrel import sources
     from kestrel.operators.scan import with_order_buckets

@@ -142,6 +142,23 @@ def test_sensor_state_stream(spark, lines, scratch_dir):
     close_rows(writer.states(spark).collect(), expected)
 
 
+def test_sensor_state_stream_reads_lines_and_states_once(spark, table_dir, monkeypatch):
+    write, written = Batch.write, {}
+
+    def noting(batch, rows, path):
+        written[path.split("/")[-2]] = (rows._jdf.queryExecution().executedPlan().toString().count("Scan parquet"), rows.inputFiles())
+        write(batch, rows, path)
+
+    monkeypatch.setattr(Batch, "write", noting)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that plans show shared shuffles before they run
+    try:
+        SensorStateBatches(f"{table_dir}/stream", rows_per_bucket=12)(spark.read.parquet(f"{table_dir}/sensor_lines.parquet"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert written["states"][0] == 1
+    assert [name for name, (_, files) in written.items() if any("/output/states/" in f for f in files)] == ["last"]
+
+
 def test_sensor_states_of_a_committed_batch_are_not_computed_again(spark, lines, scratch_dir, monkeypatch):
     write, written = Batch.write, []
     monkeypatch.setattr(Batch, "write", lambda batch, rows, path: (written.append(path), write(batch, rows, path)))
